@@ -20,11 +20,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
                    ascending: bool = False) -> DataFrame:
     """Keep one row per key: the greatest (or, with ``ascending``, least) by ``order``.
 
-    ``order`` must be a total order within a key.  The ``row_number() = 1`` shape lets
-    Spark insert a partial window group limit before the shuffle, so a hot key is cut
-    down map-side instead of arriving whole at one task.
+    ``order`` must be a total order within a key.  Names sort descending (ascending with
+    ``ascending``); Column items are used as given, so callers may pass explicit sort
+    orders such as ``col("goals").desc_nulls_last()``.  The ``row_number() = 1`` shape
+    lets Spark insert a partial window group limit before the shuffle, so a hot key is
+    cut down map-side instead of arriving whole at one task.
     """
-    cols = [_col(c).asc() if ascending else _col(c).desc() for c in order]
+    cols = [c if not isinstance(c, str) else (F.col(c).asc() if ascending else F.col(c).desc())
+            for c in order]
     w = Window.partitionBy(*keys).orderBy(*cols)
     return df.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
 
