@@ -149,24 +149,35 @@ def read_silver(wh: Warehouse, name: str) -> DataFrame:
 
 
 def refresh_gold(wh: Warehouse, build_ts: dt.datetime | None = None) -> None:
-    """Recompute dimensions and facts from the silver history and publish them."""
+    """Recompute dimensions and facts from the silver history and publish them.
+
+    Tables whose silver inputs do not exist yet (a first run that has loaded only some
+    feeds) are left as they are.
+    """
     ts = F.lit(build_ts or dt.datetime.now(dt.timezone.utc))
     wh.ensure("dim_clubs_scd1", schemas.DIM_CLUBS)
     wh.ensure("dim_season_scd1", schemas.DIM_SEASON)
     wh.ensure("dim_managers_scd2", schemas.DIM_MANAGERS)
     wh.ensure("dim_players_scd2", schemas.DIM_PLAYERS)
-    wh.publish(gold.dim_clubs(read_silver(wh, "silver_clubs")), "dim_clubs_scd1")
-    wh.publish(gold.dim_season(read_silver(wh, "silver_season")), "dim_season_scd1")
-    wh.publish(gold.dim_managers(read_silver(wh, "silver_managers")), "dim_managers_scd2")
-    wh.publish(gold.dim_players(read_silver(wh, "silver_players")), "dim_players_scd2",
-               cluster_by="player_id")
+    have = {name for name in SILVER_TABLES if wh.exists(wh.path(name))}
+    if "silver_clubs" in have:
+        wh.publish(gold.dim_clubs(read_silver(wh, "silver_clubs")), "dim_clubs_scd1")
+    if "silver_season" in have:
+        wh.publish(gold.dim_season(read_silver(wh, "silver_season")), "dim_season_scd1")
+    if "silver_managers" in have:
+        wh.publish(gold.dim_managers(read_silver(wh, "silver_managers")), "dim_managers_scd2")
+    if "silver_players" in have:
+        wh.publish(gold.dim_players(read_silver(wh, "silver_players")), "dim_players_scd2",
+                   cluster_by="player_id")
     players = wh.read("dim_players_scd2")
-    wh.publish(gold.fact_standings(read_silver(wh, "silver_standings"), players,
-                                   wh.read("dim_managers_scd2"), ts), "fact_standings")
-    scorer_files = wh.read(REGISTRY).where(F.col("feed") == "scorers").select(
-        "file_path", "competition_id", "ingestion_ts")
-    wh.publish(gold.fact_scorers(read_silver(wh, "silver_scorers"), scorer_files, players, ts),
-               "fact_scorers")
+    if "silver_standings" in have:
+        wh.publish(gold.fact_standings(read_silver(wh, "silver_standings"), players,
+                                       wh.read("dim_managers_scd2"), ts), "fact_standings")
+    if "silver_scorers" in have:
+        scorer_files = wh.read(REGISTRY).where(F.col("feed") == "scorers").select(
+            "file_path", "competition_id", "ingestion_ts")
+        wh.publish(gold.fact_scorers(read_silver(wh, "silver_scorers"), scorer_files, players, ts),
+                   "fact_scorers")
 
 
 class WarehouseGold(gold.Gold):

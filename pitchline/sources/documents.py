@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchline import schemas
+from pitchline.session import ensure_utc
 
 
 def table_path(root: str, table: str) -> str:
@@ -17,7 +18,12 @@ def table_path(root: str, table: str) -> str:
 
 
 def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """Read the landed documents of one feed (``teams``, ``standings`` or ``scorers``)."""
+    """Read the landed documents of one feed (``teams``, ``standings`` or ``scorers``).
+
+    The warehouse is defined in UTC (batch dates, day arithmetic), so reading a feed pins
+    the session time zone to UTC.
+    """
+    ensure_utc(spark)
     table, schema = schemas.FEEDS[feed]
     return spark.read.schema(schema).parquet(table_path(root, table))
 
