@@ -448,7 +448,8 @@ SELECT b.competition_id, b.season_id, {norm('b.section')} AS section, count(*) A
 FROM bs b JOIN (SELECT competition_id, season.id AS season_id, file_path FROM scorer_docs
                 QUALIFY row_number() OVER (PARTITION BY competition_id, season.id
                                            ORDER BY fetched_at DESC, file_path DESC) = 1) l
-  ON b.competition_id = l.competition_id AND b.season_id = l.season_id AND b.file_path = l.file_path
+  ON b.competition_id = l.competition_id AND b.season_id IS NOT DISTINCT FROM l.season_id
+    AND b.file_path = l.file_path
 GROUP BY ALL"""
 
 MANAGER_CHANGES = cte(**SILVER) + """

@@ -24,8 +24,11 @@ def table_order() -> list:
 
 def _rows_of_files(rows: DataFrame, files: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the chosen files; ``files`` holds one small row per key, so Spark may
-    broadcast it once its measured size allows."""
-    return rows.join(files, [*keys, "file_path"], "left_semi")
+    broadcast it once its measured size allows.  Keys match null-safely: a NULL season
+    is a group of its own."""
+    f = files.select(*[F.col(c).alias(f"_f_{c}") for c in [*keys, "file_path"]])
+    cond = [rows[c].eqNullSafe(f[f"_f_{c}"]) for c in [*keys, "file_path"]]
+    return rows.join(f, cond, "left_semi")
 
 
 def _numbered(rows: DataFrame, by: list[str], name: str) -> DataFrame:
@@ -95,7 +98,7 @@ def goals_by_section(scorer_docs: DataFrame) -> DataFrame:
     files = (scorer_docs.select("file_path", "competition_id", F.col("season.id").alias("season_id"),
                                 F.col("fetched_at").alias("ingestion_ts")))
     latest = latest_file_per(files, ["competition_id", "season_id"])
-    rows = bronze.scorers(scorer_docs).join(latest, ["competition_id", "season_id", "file_path"], "left_semi")
+    rows = _rows_of_files(bronze.scorers(scorer_docs), latest, ["competition_id", "season_id"])
     return rows.groupBy("competition_id", "season_id", normalize_text(F.col("section")).alias("section")).agg(
         F.count(F.lit(1)).alias("scorers"),
         F.coalesce(F.sum("goals"), F.lit(0)).cast("bigint").alias("goals"))
@@ -231,10 +234,9 @@ def approx_goal_quantiles(scorer_docs: DataFrame, accuracy: int = 10000) -> Data
     files = scorer_docs.select("file_path", "competition_id", F.col("season.id").alias("season_id"),
                                F.col("fetched_at").alias("ingestion_ts"))
     latest = latest_file_per(files, ["competition_id", "season_id"])
-    docs = (scorer_docs.select("file_path", "competition_id", F.col("season.id").alias("season_id"),
-                               "filters", "scorers")
-            .join(latest, ["competition_id", "season_id", "file_path"], "left_semi")
-            .dropDuplicates(["file_path"]))
+    docs = _rows_of_files(
+        scorer_docs.select("file_path", "competition_id", F.col("season.id").alias("season_id"),
+                           "filters", "scorers"), latest, ["competition_id", "season_id"]).dropDuplicates(["file_path"])
     goals = docs.select(whole_number(F.col("filters.season")).alias("season_year"),
                         F.explode("scorers.goals").alias("goals")).where(F.col("goals").isNotNull())
     q = F.percentile_approx("goals", [0.5, 0.9], accuracy)
