@@ -20,24 +20,42 @@ def batch_id():
     return F.date_format("ingestion_ts", "yyyyMMdd").cast("int").alias("batch_id")
 
 
-def _files(docs: DataFrame, *fields: str) -> DataFrame:
-    base = ["file_path", "competition_id", "fetched_at", *fields]
-    return distinct_files(docs.select(*base)).withColumnRenamed("fetched_at", "ingestion_ts")
-
-
-def _teams(docs: DataFrame, *team_fields: str) -> DataFrame:
+# Nested fields each extractor reads; pass them to ``read_feed`` to prune the scan.
+CLUB_FIELDS = ["teams.id", "teams.name", "teams.shortName", "teams.tla", "teams.crest", "teams.address",
+               "teams.website", "teams.founded", "teams.clubColors", "teams.venue",
+               "teams.runningCompetitions.name"]
+MANAGER_FIELDS = ["teams.id", "teams.coach"]
+PLAYER_FIELDS = ["teams.id", "teams.name", "teams.squad"]
+SEASON_FIELDS = ["filters.season", "competition.name", "season"]
+STANDING_FIELDS = ["filters.season", "season.id", "standings.type", "standings.table"]
+SCORER_FIELDS = ["season.id", "scorers.player.id", "scorers.player.name", "scorers.player.section",
+                 "scorers.team", "scorers.playedMatches", "scorers.goals", "scorers.assists",
+                 "scorers.penalties"]
+
+
+def _files(docs: DataFrame, *fields: str, dedupe: bool = True) -> DataFrame:
+    """Landing columns plus ``fields``, one row per landed file unless ``dedupe`` is off.
+
+    Jobs that deduplicate per (file, key) anyway, or whose result cannot change with
+    copies (latest picks, distinct counts), skip the file-level shuffle.
+    """
+    base = docs.select("file_path", "competition_id", "fetched_at", *fields)
+    return (distinct_files(base) if dedupe else base).withColumnRenamed("fetched_at", "ingestion_ts")
+
+
+def _teams(docs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per (file, teams element) with its 0-based index; NULL/empty lists give none."""
-    files = _files(docs, "teams")
+    files = _files(docs, "teams", dedupe=dedupe)
     return files.select(
         "file_path", "ingestion_ts", "competition_id",
         F.posexplode("teams").alias("team_index", "team"),
     )
 
 
-def clubs(team_docs: DataFrame) -> DataFrame:
+def clubs(team_docs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per file and club with the sorted distinct running competition names."""
     names = F.transform(F.coalesce(F.col("team.runningCompetitions"), F.array()), lambda x: x["name"])
-    return _teams(team_docs).select(
+    return _teams(team_docs, dedupe).select(
         "file_path", "ingestion_ts", "competition_id",
         F.col("team.id").alias("club_id"),
         F.col("team.name").alias("name"),
@@ -54,9 +72,9 @@ def clubs(team_docs: DataFrame) -> DataFrame:
     )
 
 
-def managers(team_docs: DataFrame) -> DataFrame:
+def managers(team_docs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per file and club with its coach and contract; a NULL coach keeps the row."""
-    return _teams(team_docs).select(
+    return _teams(team_docs, dedupe).select(
         "file_path", "ingestion_ts", "competition_id",
         F.col("team.id").alias("club_id"),
         F.col("team.coach.id").alias("manager_id"),
@@ -68,9 +86,9 @@ def managers(team_docs: DataFrame) -> DataFrame:
     )
 
 
-def players(team_docs: DataFrame) -> DataFrame:
+def players(team_docs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per file, club and squad member; a NULL or empty squad gives no rows."""
-    teams = _teams(team_docs)
+    teams = _teams(team_docs, dedupe)
     return teams.select(
         "file_path", "ingestion_ts", "competition_id",
         F.col("team.id").alias("club_id"),
@@ -86,9 +104,9 @@ def players(team_docs: DataFrame) -> DataFrame:
     )
 
 
-def season(team_docs: DataFrame) -> DataFrame:
+def season(team_docs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per team document: season id, competition name, year text, dates, winner."""
-    files = _files(team_docs, "filters", "competition", "season")
+    files = _files(team_docs, "filters", "competition", "season", dedupe=dedupe)
     return files.select(
         "file_path", "ingestion_ts", "competition_id",
         F.col("season.id").alias("season_id"),
@@ -101,9 +119,9 @@ def season(team_docs: DataFrame) -> DataFrame:
     )
 
 
-def standings(standing_docs: DataFrame) -> DataFrame:
+def standings(standing_docs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per file, standings group and table entry; the group index is kept."""
-    files = _files(standing_docs, "filters", "season", "standings")
+    files = _files(standing_docs, "filters", "season", "standings", dedupe=dedupe)
     groups = files.select(
         "file_path", "ingestion_ts", "competition_id",
         F.col("season.id").alias("season_id"),
@@ -135,9 +153,9 @@ def standings(standing_docs: DataFrame) -> DataFrame:
     )
 
 
-def scorers(scorer_docs: DataFrame, with_index: bool = False) -> DataFrame:
+def scorers(scorer_docs: DataFrame, with_index: bool = False, dedupe: bool = True) -> DataFrame:
     """One row per file and listed scorer; ``item_index`` keeps the list position."""
-    files = _files(scorer_docs, "season", "scorers")
+    files = _files(scorer_docs, "season", "scorers", dedupe=dedupe)
     items = files.select(
         "file_path", "ingestion_ts", "competition_id",
         F.col("season.id").alias("season_id"),
@@ -164,29 +182,29 @@ def scorers(scorer_docs: DataFrame, with_index: bool = False) -> DataFrame:
 
 def bronze_clubs(spark: SparkSession, root: str) -> DataFrame:
     """Bronze clubs: one row per landed team document and club."""
-    return clubs(read_feed(spark, root, "teams"))
+    return clubs(read_feed(spark, root, "teams", CLUB_FIELDS))
 
 
 def bronze_managers(spark: SparkSession, root: str) -> DataFrame:
     """Bronze managers: one row per landed team document and club, coach or not."""
-    return managers(read_feed(spark, root, "teams"))
+    return managers(read_feed(spark, root, "teams", MANAGER_FIELDS))
 
 
 def bronze_players(spark: SparkSession, root: str) -> DataFrame:
     """Bronze players: one row per landed team document, club and squad member."""
-    return players(read_feed(spark, root, "teams"))
+    return players(read_feed(spark, root, "teams", PLAYER_FIELDS))
 
 
 def bronze_season(spark: SparkSession, root: str) -> DataFrame:
     """Bronze season: one row per landed team document."""
-    return season(read_feed(spark, root, "teams"))
+    return season(read_feed(spark, root, "teams", SEASON_FIELDS))
 
 
 def bronze_standings(spark: SparkSession, root: str) -> DataFrame:
     """Bronze standings: one row per landed file, standings group and table entry."""
-    return standings(read_feed(spark, root, "standings"))
+    return standings(read_feed(spark, root, "standings", STANDING_FIELDS))
 
 
 def bronze_scorers(spark: SparkSession, root: str) -> DataFrame:
     """Bronze scorers: one row per landed scorer file and listed scorer."""
-    return scorers(read_feed(spark, root, "scorers"))
+    return scorers(read_feed(spark, root, "scorers", SCORER_FIELDS))

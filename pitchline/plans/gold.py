@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchline.operators import scd1_fold, scd2_versions, with_sequence_number
+from pitchline.operators import latest_per_key, scd1_fold, scd2_versions, with_sequence_number
 from pitchline.operators.scd import next_batch_of_group
-from pitchline.plans import silver
+from pitchline.plans import bronze, silver
 from pitchline.sources import read_feed
 
 CLUB_ATTRS = ["football_club", "club_abbreviation", "club_logo", "club_address",
@@ -87,15 +87,25 @@ def latest_file_per(files: DataFrame, keys: list[str], ts: str = "ingestion_ts")
             .select(*keys, F.col("_l.file_path").alias("file_path")))
 
 
+def snapshots_with_players(silver_standings: DataFrame, players: DataFrame) -> DataFrame:
+    """Standings snapshots of clubs with at least one player (any version or listing).
+
+    The club list is one small row per club, so Spark may broadcast it once its
+    measured size allows, and otherwise runs a shuffled semi-join.
+    """
+    with_players = players.where(F.col("club_id").isNotNull()).select("club_id").distinct()
+    return silver_standings.join(with_players, "club_id", "left_semi")
+
+
 def fact_standings(silver_standings: DataFrame, players: DataFrame, managers: DataFrame,
                    build_ts: Column | None = None) -> DataFrame:
     """Periodic snapshot fact: one row per standings snapshot of a club that has players.
 
-    The manager is the club's version valid at the snapshot time (highest key if several);
-    a snapshot is never repeated per manager or player version.
+    ``players`` may be the player dimension or the silver player rows: both carry the
+    same set of clubs.  The manager is the club's version valid at the snapshot time
+    (highest key if several); a snapshot is never repeated per manager or player version.
     """
-    with_players = players.where(F.col("club_id").isNotNull()).select("club_id").distinct()
-    snaps = silver_standings.join(with_players, "club_id", "left_semi")
+    snaps = snapshots_with_players(silver_standings, players)
     m = managers.select(F.col("club_id").alias("m_club_id"), "manager_sk",
                         F.col("valid_from").alias("m_from"), F.col("valid_to").alias("m_to"))
     in_post = ((F.col("club_id") == F.col("m_club_id")) & (F.col("m_from") <= F.col("ingestion_ts"))
@@ -111,14 +121,30 @@ def fact_standings(silver_standings: DataFrame, players: DataFrame, managers: Da
     )
 
 
+def current_players(silver_players: DataFrame) -> DataFrame:
+    """Each player's current version without its surrogate key.
+
+    Player versions are never closed from outside, so the current version carries the
+    tracked values of the player's latest squad row: a latest-row pick, which Spark
+    reduces map-side before the shuffle.
+    """
+    latest = latest_per_key(silver_players, ["player_id"], ["ingestion_ts", "file_path"])
+    return latest.select("player_id", *PLAYER_TRACKED, F.lit(True).alias("is_current"))
+
+
+def scorer_lines(silver_scorers: DataFrame, scorer_files: DataFrame, players: DataFrame) -> DataFrame:
+    """Rows of each competition's latest scorer list whose player has a current version."""
+    latest = latest_file_per(scorer_files, ["competition_id"])
+    rows = silver_scorers.join(latest, ["competition_id", "file_path"], "left_semi")
+    current = players.where("is_current").select("player_id", *([c for c in ["player_sk"] if c in players.columns]))
+    return rows.join(current, "player_id")
+
+
 def fact_scorers(silver_scorers: DataFrame, scorer_files: DataFrame, players: DataFrame,
                  build_ts: Column | None = None) -> DataFrame:
     """Current-state scorer fact: each competition's latest scorer list, keyed to the
     player's current version; scorers without one drop out."""
-    latest = latest_file_per(scorer_files, ["competition_id"])
-    rows = silver_scorers.join(latest, ["competition_id", "file_path"], "left_semi")
-    current = players.where("is_current").select("player_id", "player_sk")
-    return rows.join(current, "player_id").select(
+    return scorer_lines(silver_scorers, scorer_files, players).select(
         "player_sk", "player_id", "club_id", "competition_id", "season_id",
         "total_matches_played", "goals", "assists", "penalties",
         (build_ts if build_ts is not None else F.current_timestamp()).alias("updated_at"),
@@ -144,26 +170,47 @@ class Gold:
             self._cache[name] = build()
         return self._cache[name]
 
-    def docs(self, feed: str) -> DataFrame:
-        return self._get(f"docs_{feed}", lambda: read_feed(self.spark, self.root, feed))
+    def docs(self, feed: str, fields: list[str] | None = None) -> DataFrame:
+        """Landed documents of a feed, read with only ``fields`` (all when None)."""
+        key = f"docs_{feed}_{','.join(fields) if fields is not None else '*'}"
+        return self._get(key, lambda: read_feed(self.spark, self.root, feed, fields))
 
     def silver_standings(self) -> DataFrame:
-        return self._get("s_standings", lambda: silver.standings_from_docs(self.docs("standings")))
+        return self._get("s_standings", lambda: silver.standings_from_docs(
+            self.docs("standings", bronze.STANDING_FIELDS)))
 
     def silver_scorers(self) -> DataFrame:
-        return self._get("s_scorers", lambda: silver.scorers_from_docs(self.docs("scorers")))
+        return self._get("s_scorers", lambda: silver.scorers_from_docs(self.docs("scorers", bronze.SCORER_FIELDS)))
 
     def silver_managers(self) -> DataFrame:
-        return self._get("s_managers", lambda: silver.managers_from_docs(self.docs("teams")))
+        return self._get("s_managers", lambda: silver.managers_from_docs(
+            self.docs("teams", bronze.MANAGER_FIELDS)))
 
     def silver_players(self) -> DataFrame:
-        return self._get("s_players", lambda: silver.players_from_docs(self.docs("teams")))
+        return self._get("s_players", lambda: silver.players_from_docs(self.docs("teams", bronze.PLAYER_FIELDS)))
 
     def dim_clubs(self) -> DataFrame:
-        return self._get("clubs", lambda: dim_clubs(silver.clubs_from_docs(self.docs("teams"))))
+        # Copies of a file cannot change a type 1 fold, so no file-level deduplication.
+        return self._get("clubs", lambda: dim_clubs(
+            silver.clubs_from_docs(self.docs("teams", bronze.CLUB_FIELDS), dedupe=False)))
 
     def dim_season(self) -> DataFrame:
-        return self._get("season", lambda: dim_season(silver.season_from_docs(self.docs("teams"))))
+        return self._get("season", lambda: dim_season(
+            silver.season_from_docs(self.docs("teams", bronze.SEASON_FIELDS), dedupe=False)))
+
+    def current_players(self) -> DataFrame:
+        return self._get("current_players", lambda: current_players(self.silver_players()))
+
+    def scorer_lines(self) -> DataFrame:
+        """The scorer fact's rows without surrogate key and build time."""
+        return self._get("scorer_lines", lambda: scorer_lines(
+            self.silver_scorers(), files_of(self.docs("scorers", [])), self.current_players()))
+
+    def club_snapshots(self) -> DataFrame:
+        """Standings snapshots of clubs that have players: the fact's rows without the
+        manager key, for readers that need only the measures."""
+        return self._get("snapshots", lambda: snapshots_with_players(
+            self.silver_standings(), self.silver_players()))
 
     def dim_players(self) -> DataFrame:
         return self._get("players", lambda: dim_players(self.silver_players()))
@@ -172,12 +219,14 @@ class Gold:
         return self._get("managers", lambda: dim_managers(self.silver_managers()))
 
     def fact_standings(self) -> DataFrame:
+        # The clubs of all player versions are the clubs of all silver player rows, so the
+        # club filter does not wait for the versioned dimension.
         return self._get("f_standings", lambda: fact_standings(
-            self.silver_standings(), self.dim_players(), self.dim_managers()))
+            self.silver_standings(), self.silver_players(), self.dim_managers()))
 
     def fact_scorers(self) -> DataFrame:
         return self._get("f_scorers", lambda: fact_scorers(
-            self.silver_scorers(), files_of(self.docs("scorers")), self.dim_players()))
+            self.silver_scorers(), files_of(self.docs("scorers", [])), self.dim_players()))
 
 
 # -- queries over a folder of landed document tables --

@@ -205,6 +205,15 @@ class WarehouseGold(gold.Gold):
     def fact_scorers(self):
         return self.wh.read("fact_scorers")
 
+    def club_snapshots(self):
+        return self.wh.read("fact_standings")
+
+    def current_players(self):
+        return self.wh.read("dim_players_scd2").where("is_current")
+
+    def scorer_lines(self):
+        return self.wh.read("fact_scorers")
+
 
 def register_warehouse_views(wh: Warehouse) -> dict[str, DataFrame]:
     """Register the six KPI views over the published gold tables."""
@@ -227,6 +236,15 @@ def table_counts(wh: Warehouse, names: Iterable[str] | None = None) -> DataFrame
     return wh.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def materialize_features(wh: Warehouse) -> None:
+    """Store the club features used by segmentation as a table."""
+    from pitchline.plans import segmentation
+
+    if wh.has("fact_standings") and wh.has("dim_clubs_scd1"):
+        wh.publish(segmentation.club_features(wh.read("fact_standings"), wh.read("dim_clubs_scd1")),
+                   "club_features", files=1)
+
+
 def run_batch(spark: SparkSession, root: str, warehouse: str,
               build_ts: dt.datetime | None = None) -> DataFrame:
     """Take every enabled manifest entry's landed files through all layers."""
@@ -234,6 +252,7 @@ def run_batch(spark: SparkSession, root: str, warehouse: str,
     ingest(spark, root, wh)
     refresh_silver(wh)
     refresh_gold(wh, build_ts)
+    materialize_features(wh)
     register_warehouse_views(wh)
     return table_counts(wh)
 
@@ -243,7 +262,9 @@ def ingest(spark: SparkSession, root: str, wh: Warehouse) -> None:
     manifest = read_table(spark, root, "landing_manifest")
     for feed in schemas.FEEDS:
         enabled = manifest.where(F.col("enabled") & (F.col("folder") == feed)).select("competition_id").distinct()
-        docs = read_feed(spark, root, feed).join(F.broadcast(enabled), "competition_id", "left_semi")
+        # The manifest grows with the number of competitions; Spark broadcasts it only
+        # when its measured size allows.
+        docs = read_feed(spark, root, feed).join(enabled, "competition_id", "left_semi")
         load_bronze(wh, feed, docs)
 
 

@@ -180,8 +180,8 @@ def scorer_club_name_key(scorer_docs: DataFrame) -> DataFrame:
 
 # -- queries over a folder of landed document tables --
 
-def _feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {feed: read_feed(spark, root, feed) for feed in FEED_NAMES}
+def _feeds(spark: SparkSession, root: str, fields: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    return {feed: read_feed(spark, root, feed, (fields or {}).get(feed, [])) for feed in FEED_NAMES}
 
 
 def landing_inventory_query(spark: SparkSession, root: str) -> DataFrame:
@@ -196,33 +196,37 @@ def late_landing_report_query(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_standings_query(spark: SparkSession, root: str) -> DataFrame:
     """Standings entries failing a league rule."""
-    return validate_standings(bronze.standings(read_feed(spark, root, "standings")))
+    return validate_standings(bronze.standings(read_feed(spark, root, "standings", bronze.STANDING_FIELDS)))
 
 
 def reject_null_keys_query(spark: SparkSession, root: str) -> DataFrame:
     """Feed items with a missing business key."""
-    f = _feeds(spark, root)
+    f = _feeds(spark, root, {"teams": ["teams.id", "teams.coach.id", "teams.squad.id"],
+                             "standings": ["standings.table.team.id"],
+                             "scorers": ["scorers.player.id", "scorers.team.id"]})
     return reject_null_keys(f["teams"], f["standings"], f["scorers"])
 
 
 def invalid_dates_report_query(spark: SparkSession, root: str) -> DataFrame:
     """Unreadable raw date strings."""
-    f = _feeds(spark, root)
+    f = _feeds(spark, root, {"teams": ["teams.squad.dateOfBirth", "teams.coach.dateOfBirth", "teams.coach.contract"],
+                             "scorers": ["scorers.player.dateOfBirth"]})
     return invalid_dates_report(f["teams"], f["scorers"])
 
 
 def club_name_variants_query(spark: SparkSession, root: str) -> DataFrame:
     """Naming drift of clubs across feeds."""
-    f = _feeds(spark, root)
+    f = _feeds(spark, root, {"teams": ["teams.id", "teams.name"], "standings": ["standings.table.team"],
+                             "scorers": ["scorers.team"]})
     return club_name_variants(f["teams"], f["standings"], f["scorers"])
 
 
 def scorer_squad_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
     """Scorers who appear in no squad of their competition and season."""
-    f = _feeds(spark, root)
+    f = _feeds(spark, root, {"teams": ["season.id", "teams.squad.id"], "scorers": bronze.SCORER_FIELDS})
     return scorer_squad_reconciliation(f["scorers"], f["teams"])
 
 
 def scorer_club_name_key_query(spark: SparkSession, root: str) -> DataFrame:
     """Comparable keys of raw scorer-feed club names."""
-    return scorer_club_name_key(read_feed(spark, root, "scorers"))
+    return scorer_club_name_key(read_feed(spark, root, "scorers", ["scorers.team"]))

@@ -270,12 +270,12 @@ def club_form_28_days_query(spark: SparkSession, root: str) -> DataFrame:
 
 def scorer_leaderboard_query(spark: SparkSession, root: str) -> DataFrame:
     """Top 100 scorers of the current scorer fact."""
-    return scorer_leaderboard(Gold(spark, root).fact_scorers())
+    return scorer_leaderboard(Gold(spark, root).scorer_lines())
 
 
 def goals_by_section_query(spark: SparkSession, root: str) -> DataFrame:
     """Goals by playing section in each season's latest scorer list."""
-    return goals_by_section(Gold(spark, root).docs("scorers"))
+    return goals_by_section(Gold(spark, root).docs("scorers", bronze.SCORER_FIELDS))
 
 
 def manager_changes_query(spark: SparkSession, root: str) -> DataFrame:
@@ -296,12 +296,12 @@ def player_transfers_query(spark: SparkSession, root: str) -> DataFrame:
 
 def squad_profile_query(spark: SparkSession, root: str) -> DataFrame:
     """Squad profile of every club in its competition's latest squad list."""
-    return squad_profile(Gold(spark, root).docs("teams"))
+    return squad_profile(Gold(spark, root).docs("teams", ["teams.id", "teams.squad"]))
 
 
 def squad_roster_outer_query(spark: SparkSession, root: str) -> DataFrame:
     """Current rosters, keeping clubs whose squad is missing."""
-    return squad_roster_outer(Gold(spark, root).docs("teams"))
+    return squad_roster_outer(Gold(spark, root).docs("teams", ["teams.id", "teams.squad"]))
 
 
 def competition_summary_query(spark: SparkSession, root: str) -> DataFrame:
@@ -311,7 +311,7 @@ def competition_summary_query(spark: SparkSession, root: str) -> DataFrame:
 
 def first_seen_players_query(spark: SparkSession, root: str) -> DataFrame:
     """First listing of every player."""
-    return first_seen_players(bronze.players(Gold(spark, root).docs("teams")))
+    return first_seen_players(bronze.players(Gold(spark, root).docs("teams", bronze.PLAYER_FIELDS), dedupe=False))
 
 
 def changed_players_between_fetches_query(spark: SparkSession, root: str) -> DataFrame:
@@ -321,9 +321,9 @@ def changed_players_between_fetches_query(spark: SparkSession, root: str) -> Dat
 
 def approx_distinct_players_query(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct squad players per competition."""
-    return approx_distinct_players(Gold(spark, root).docs("teams"))
+    return approx_distinct_players(Gold(spark, root).docs("teams", ["teams.squad.id"]))
 
 
 def approx_goal_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
     """Approximate goal quantiles per season year."""
-    return approx_goal_quantiles(Gold(spark, root).docs("scorers"))
+    return approx_goal_quantiles(Gold(spark, root).docs("scorers", ["filters.season", "season.id", "scorers.goals"]))

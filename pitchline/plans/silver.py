@@ -130,58 +130,63 @@ def scorers(bronze_scorers_indexed: DataFrame) -> DataFrame:
 
 
 # -- built straight from the landed documents --
+#
+# The per-(file, key) deduplication of managers, players, standings and scorers also
+# removes copies of a landed file, so those skip the file-level shuffle.  Clubs and
+# seasons keep one row per bronze row and therefore deduplicate files first, unless the
+# caller only folds them (``dedupe=False``), where copies cannot change the result.
 
-def clubs_from_docs(team_docs: DataFrame) -> DataFrame:
-    return clubs(bronze.clubs(team_docs))
+def clubs_from_docs(team_docs: DataFrame, dedupe: bool = True) -> DataFrame:
+    return clubs(bronze.clubs(team_docs, dedupe))
 
 
 def managers_from_docs(team_docs: DataFrame) -> DataFrame:
-    return managers(bronze.managers(team_docs))
+    return managers(bronze.managers(team_docs, dedupe=False))
 
 
 def players_from_docs(team_docs: DataFrame) -> DataFrame:
-    return players(bronze.players(team_docs))
+    return players(bronze.players(team_docs, dedupe=False))
 
 
-def season_from_docs(team_docs: DataFrame) -> DataFrame:
-    return season(bronze.season(team_docs))
+def season_from_docs(team_docs: DataFrame, dedupe: bool = True) -> DataFrame:
+    return season(bronze.season(team_docs, dedupe))
 
 
 def standings_from_docs(standing_docs: DataFrame) -> DataFrame:
-    return standings(bronze.standings(standing_docs))
+    return standings(bronze.standings(standing_docs, dedupe=False))
 
 
 def scorers_from_docs(scorer_docs: DataFrame) -> DataFrame:
-    return scorers(bronze.scorers(scorer_docs, with_index=True))
+    return scorers(bronze.scorers(scorer_docs, with_index=True, dedupe=False))
 
 
 # -- queries over a folder of landed document tables --
 
 def silver_clubs(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned club rows, one per landed file and club."""
-    return clubs_from_docs(read_feed(spark, root, "teams"))
+    return clubs_from_docs(read_feed(spark, root, "teams", bronze.CLUB_FIELDS))
 
 
 def silver_managers(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, hashed manager candidates, one per landed file and manager."""
-    return managers_from_docs(read_feed(spark, root, "teams"))
+    return managers_from_docs(read_feed(spark, root, "teams", bronze.MANAGER_FIELDS))
 
 
 def silver_players(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, hashed player candidates, one per landed file and player."""
-    return players_from_docs(read_feed(spark, root, "teams"))
+    return players_from_docs(read_feed(spark, root, "teams", bronze.PLAYER_FIELDS))
 
 
 def silver_season(spark: SparkSession, root: str) -> DataFrame:
     """Typed season rows, one per landed team document."""
-    return season_from_docs(read_feed(spark, root, "teams"))
+    return season_from_docs(read_feed(spark, root, "teams", bronze.SEASON_FIELDS))
 
 
 def silver_standings(spark: SparkSession, root: str) -> DataFrame:
     """Season-to-date club totals from the first standings group of every file."""
-    return standings_from_docs(read_feed(spark, root, "standings"))
+    return standings_from_docs(read_feed(spark, root, "standings", bronze.STANDING_FIELDS))
 
 
 def silver_scorers(spark: SparkSession, root: str) -> DataFrame:
     """Scorer lines, one per landed scorer file and player."""
-    return scorers_from_docs(read_feed(spark, root, "scorers"))
+    return scorers_from_docs(read_feed(spark, root, "scorers", bronze.SCORER_FIELDS))

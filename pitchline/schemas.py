@@ -148,3 +148,35 @@ DIM_PLAYERS = _flat(
     "date_of_birth date, player_nationality string, valid_from timestamp, valid_to timestamp, "
     "is_current boolean, ingestion_ts timestamp, source string, record_hash string"
 )
+
+
+def prune(schema: T.StructType, paths: list[str]) -> T.StructType:
+    """The part of ``schema`` reached by dotted ``paths`` (arrays are walked through).
+
+    Reading Parquet with a pruned schema reads only those leaf columns, so an extractor
+    that needs player ids never reads crests or addresses.  A path ending at a struct
+    keeps the whole struct.
+    """
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        parts = path.split(".")
+        for i, part in enumerate(parts):
+            if node.get(part) is True:
+                break
+            if i == len(parts) - 1:
+                node[part] = True
+            else:
+                node = node.setdefault(part, {})
+
+    def build(dtype: T.DataType, node) -> T.DataType:
+        if node is True:
+            return dtype
+        if isinstance(dtype, T.ArrayType):
+            return T.ArrayType(build(dtype.elementType, node), dtype.containsNull)
+        if isinstance(dtype, T.StructType):
+            return T.StructType([T.StructField(f.name, build(f.dataType, node[f.name]), f.nullable)
+                                 for f in dtype.fields if f.name in node])
+        raise ValueError(f"cannot select nested fields {sorted(node)} of {dtype.simpleString()}")
+
+    return build(schema, tree)

@@ -17,14 +17,18 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
+def read_feed(spark: SparkSession, root: str, feed: str, fields: list[str] | None = None) -> DataFrame:
     """Read the landed documents of one feed (``teams``, ``standings`` or ``scorers``).
 
-    The warehouse is defined in UTC (batch dates, day arithmetic), so reading a feed pins
-    the session time zone to UTC.
+    ``fields`` (dotted paths) narrows the declared schema so that only those nested
+    columns are read; the landing columns are always included.  The warehouse is
+    defined in UTC (batch dates, day arithmetic), so reading a feed pins the session
+    time zone to UTC.
     """
     ensure_utc(spark)
     table, schema = schemas.FEEDS[feed]
+    if fields is not None:
+        schema = schemas.prune(schema, [name for name, _ in schemas.LANDING_FIELDS] + list(fields))
     return spark.read.schema(schema).parquet(table_path(root, table))
 
 

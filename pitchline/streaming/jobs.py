@@ -20,18 +20,25 @@ LATEST = ["fetched_at", "file_path"]
 def feed_stream(spark: SparkSession, source: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one feed's landed documents, read with the declared schema.
 
-    ``source`` is either a folder of landed Parquet files of that feed, or a folder of
-    document tables in which the feed's table is ``<table>.parquet``.
+    ``source`` is a folder of document tables (``<table>.parquet`` files or folders, or
+    ``<table>/`` folders of landed files, e.g. ``team_docs/``), or a folder holding only
+    this feed's landed Parquet files.
     """
     table, schema = schemas.FEEDS[feed]
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source.rstrip('/')}/{table}.parquet")
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(fs_path) and fs.getFileStatus(fs_path).isFile():
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
-    return reader.load(source)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = source.rstrip("/")
+    for candidate in (f"{base}/{table}.parquet", f"{base}/{table}"):
+        path = jvm.org.apache.hadoop.fs.Path(candidate)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            if fs.getFileStatus(path).isFile():
+                return reader.option("pathGlobFilter", f"{table}.parquet").load(base)
+            return reader.load(candidate)
+    return reader.load(base)
 
 
 def run_feed_stream(spark: SparkSession, source: str, feed: str, state_dir: str,
