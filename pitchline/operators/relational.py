@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchline.session import checkpoint_root
+from pitchline.session import scratch_path
 
 ColumnOrName = Column | str
 
@@ -70,27 +70,129 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "rank"
     return head.withColumn(rank_col, F.row_number().over(w))
 
 
-def with_sequence_number(df: DataFrame, order: Sequence[ColumnOrName], name: str,
-                         offset: int = 0) -> DataFrame:
-    """Number rows 1, 2, ... (plus ``offset``) in a total ``order``, without one global task.
+def range_partitioned(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Rows range-partitioned on a total ``order``, tagged with their partition number.
 
-    Rows are range-partitioned on the order, and the assignment is checkpointed so a
-    lost executor cannot re-sample different ranges.  Each partition numbers its rows
-    locally; the per-partition counts (one row per partition, so their size is bounded
-    by the partition count) are prefix-summed and broadcast as base offsets.  The result
-    equals ``offset + row_number() OVER (ORDER BY order)``.
+    Range partitioning splits even a single hot key across partitions, because the
+    ranges are cut on the whole order.  The assignment is written once as a table under
+    the shared checkpoint folder and read back, so a lost executor cannot re-sample
+    different ranges, and the input is computed only once.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    order_cols = [_col(c) for c in order]
-    ranged = (df.repartitionByRange(parts, *order_cols)
-              .withColumn("_seq_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    before = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (ranged.groupBy("_seq_part").count()
-             .select("_seq_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_seq_base")))
-    local = Window.partitionBy("_seq_part").orderBy(*order_cols)
+    path = scratch_path(spark, "ranged")
+    (df.repartitionByRange(parts, *[_col(c) for c in order])
+     .withColumn("_seq_part", F.spark_partition_id())
+     .write.parquet(path))
+    return spark.read.parquet(path)
+
+
+def running_sum(ranged: DataFrame, order: Sequence[ColumnOrName], value: ColumnOrName, name: str,
+                offset: int = 0) -> DataFrame:
+    """Global running sum of ``value`` in ``order`` over a :func:`range_partitioned` frame.
+
+    Each partition sums locally; the per-partition totals (one row per partition, so
+    their size is bounded by the partition count) are prefix-summed on the driver and
+    broadcast back as base offsets.
+    """
+    spark = ranged.sparkSession
+    totals = sorted(ranged.groupBy("_seq_part").agg(F.sum(_col(value)).alias("t")).collect())
+    bases_rows, running = [], 0
+    for part, total in totals:
+        bases_rows.append((int(part), int(running)))
+        running += int(total or 0)
+    bases = spark.createDataFrame(bases_rows or [(0, 0)], "_seq_part int, _seq_base bigint")
+    local = (Window.partitionBy("_seq_part").orderBy(*[_col(c) for c in order])
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (ranged.join(F.broadcast(bases), "_seq_part")
-            .withColumn(name, (F.col("_seq_base") + F.row_number().over(local) + F.lit(offset)).cast("bigint"))
-            .drop("_seq_part", "_seq_base"))
+            .withColumn(name, (F.col("_seq_base") + F.sum(_col(value)).over(local) + F.lit(offset)).cast("bigint"))
+            .drop("_seq_base"))
+
+
+def with_sequence_number(df: DataFrame, order: Sequence[ColumnOrName], name: str,
+                         offset: int = 0, keep_part: bool = False) -> DataFrame:
+    """Number rows 1, 2, ... (plus ``offset``) in a total ``order``, without one global task.
+
+    The result equals ``offset + row_number() OVER (ORDER BY order)``.  With
+    ``keep_part`` the ``_seq_part`` column stays: partition p holds a contiguous range of
+    numbers, so later running sums in the same order can reuse it.
+    """
+    ranged = range_partitioned(df, order)
+    out = running_sum(ranged, order, F.lit(1), name, offset)
+    return out if keep_part else out.drop("_seq_part")
+
+
+MAX_KEY_ROWS_CONF = "spark.pitchline.maxRowsPerKeyTask"
+
+
+def spread_keys(df: DataFrame, keys: Sequence[str], strategy: str = "auto") -> bool:
+    """Whether per-key sequences must be spread over tasks instead of windowed.
+
+    ``"window"`` and ``"spread"`` force a choice.  ``"auto"`` measures the largest key
+    group with a partially aggregated count (a small job) and spreads only when it
+    exceeds ``spark.pitchline.maxRowsPerKeyTask`` rows (default 4,000,000), i.e. when a
+    hot key would make one task sort more than it comfortably can.
+    """
+    if strategy in ("window", "spread"):
+        return strategy == "spread"
+    limit = int(df.sparkSession.conf.get(MAX_KEY_ROWS_CONF, "4000000"))
+    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return (largest or 0) > limit
+
+
+def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName],
+                    previous: Sequence[str] = (), following: Sequence[str] = (),
+                    prev_prefix: str = "prev_", next_prefix: str = "next_",
+                    strategy: str = "auto") -> DataFrame:
+    """Add the previous and next row's values within each key, in ``order``.
+
+    Adds ``_first`` (the key's first row) and ``_pos`` (a position increasing in order
+    within each key).  With small key groups this is ``lag``/``lead`` over a window
+    partitioned by key.  When a key is too hot for one task (see :func:`spread_keys`),
+    rows instead get an exact global position in (keys, order) and neighbours are
+    equi-joins on position ± 1, checked for the same key, so no task holds a whole key;
+    ``_seq_part`` then carries the range partition for :func:`running_sum`.
+    """
+    order_cols = [_col(c) for c in order]
+    if not spread_keys(df, keys, strategy):
+        w = Window.partitionBy(*keys).orderBy(*order_cols)
+        cols = [F.col(c) for c in df.columns]
+        cols += [F.lag(c).over(w).alias(f"{prev_prefix}{c}") for c in previous]
+        cols += [F.lead(c).over(w).alias(f"{next_prefix}{c}") for c in following]
+        pos = F.row_number().over(w)
+        return df.select(*cols, (pos == 1).alias("_first"), pos.cast("bigint").alias("_pos"))
+
+    numbered = with_sequence_number(df, [*[F.col(k) for k in keys], *order_cols], "_pos", keep_part=True)
+    out = numbered
+    same_prev = same_next = F.lit(True)
+
+    def shifted(delta: int, cols: Sequence[str], prefix: str, tag: str) -> DataFrame:
+        return numbered.select((F.col("_pos") + F.lit(delta)).alias("_pos"),
+                               *[F.col(k).alias(f"_{tag}_k_{k}") for k in keys],
+                               F.lit(True).alias(f"_{tag}_hit"),
+                               *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+
+    out = out.join(shifted(1, previous, prev_prefix, "p"), "_pos", "left")
+    for k in keys:
+        same_prev = same_prev & F.col(k).eqNullSafe(F.col(f"_p_k_{k}"))
+    same_prev = same_prev & F.col("_p_hit").isNotNull()
+    if following:
+        out = out.join(shifted(-1, following, next_prefix, "n"), "_pos", "left")
+        for k in keys:
+            same_next = same_next & F.col(k).eqNullSafe(F.col(f"_n_k_{k}"))
+        same_next = same_next & F.col("_n_hit").isNotNull()
+    cols = [F.col(c) for c in df.columns]
+    cols += [F.when(same_prev, F.col(f"{prev_prefix}{c}")).alias(f"{prev_prefix}{c}") for c in previous]
+    cols += [F.when(same_next, F.col(f"{next_prefix}{c}")).alias(f"{next_prefix}{c}") for c in following]
+    cols += [(~same_prev).alias("_first"), F.col("_pos"), F.col("_seq_part")]
+    return out.select(*cols)
+
+
+def running_count_within(nb: DataFrame, keys: Sequence[str], flag: str, name: str) -> DataFrame:
+    """Running sum of ``flag`` in ``_pos`` order within each key of a :func:`with_neighbours`
+    result.  In the spread layout it is a global running sum, which is still increasing
+    and gap-free within a key, so (key, value) identifies the same runs."""
+    if "_seq_part" in nb.columns:
+        return running_sum(nb, ["_pos"], flag, name).drop("_seq_part")
+    w = Window.partitionBy(*keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return nb.withColumn(name, F.sum(flag).over(w).cast("bigint"))

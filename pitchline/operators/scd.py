@@ -19,10 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.operators.relational import any_changed
+from pitchline.operators.relational import any_changed, running_count_within, with_neighbours
 
 
 def scd1_fold(rows: DataFrame, key: str, attrs: Sequence[str], ts: str = "ingestion_ts",
@@ -51,37 +51,52 @@ def scd1_fold(rows: DataFrame, key: str, attrs: Sequence[str], ts: str = "ingest
 
 def scd2_versions(rows: DataFrame, key: str, tracked: Sequence[str], carry: Sequence[str],
                   ts: str = "ingestion_ts", batch: str = "file_path",
-                  closed_at: Column | None = None) -> DataFrame:
+                  closed_by: tuple[str, str] | None = None, strategy: str = "auto") -> DataFrame:
     """Type 2 versions from one row per (batch, key), in the order of batch application.
 
-    ``closed_at``, if given, is a per-row column holding the time at which the version
-    current after that row was closed by something other than a new row of the key (for
-    example a club's batch that no longer lists its manager); NULL when it stayed open
-    until the key's next row.  Returns one row per version with ``valid_from``,
-    ``valid_to`` (NULL while open), ``is_current``, ``ingestion_ts`` (the open time, or
-    the close time once closed) and the opening batch in ``_open_batch``.
+    ``closed_by`` optionally names two columns holding the time and batch of an outside
+    event that closes the version current after a row (for example the club's next batch,
+    which closes a manager it no longer lists), effective only if it comes before the
+    key's own next row.  Returns one row per version with ``valid_from``, ``valid_to``
+    (NULL while open), ``is_current``, ``ingestion_ts`` (the open time, or the close time
+    once closed) and the opening batch in ``_open_batch``.
+
+    Neighbouring rows come from :func:`with_neighbours`, which spreads a hot key (a
+    player listed in every file of a heavily polled competition) over many tasks; the
+    grouping by version and the link to the next version are keyed by (key, version),
+    so they spread too.
     """
-    w = Window.partitionBy(key).orderBy(F.col(ts), F.col(batch))
-    first = F.lag(F.lit(1)).over(w).isNull()
-    changed = any_changed([F.lag(c).over(w) for c in tracked], [F.col(c) for c in tracked])
-    staged = rows.withColumn("_closed_at", closed_at if closed_at is not None else F.lit(None).cast("timestamp"))
-    reopened = F.lag("_closed_at").over(w).isNotNull()
-    staged = staged.withColumn("_is_new", (first | changed | reopened).cast("int"))
-    staged = staged.withColumn(
-        "_version", F.sum("_is_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    payload = [key, *tracked, *carry, ts, batch]
+    previous = list(tracked) + (list(closed_by) if closed_by else [])
+    following = [ts, batch] if closed_by else []
+    nb = with_neighbours(rows, [key], [F.col(ts), F.col(batch)], previous=previous, following=following,
+                         strategy=strategy)
+    changed = any_changed([F.col(f"prev_{c}") for c in tracked], [F.col(c) for c in tracked])
+    if closed_by:
+        close_ts, close_batch = closed_by
+        reopened = F.col(f"prev_{close_ts}").isNotNull() & (
+            F.struct(F.col(f"prev_{close_ts}"), F.col(f"prev_{close_batch}")) < F.struct(F.col(ts), F.col(batch)))
+        closes = F.col(close_ts).isNotNull() & (
+            F.col(f"next_{ts}").isNull()
+            | (F.struct(F.col(close_ts), F.col(close_batch)) < F.struct(F.col(f"next_{ts}"), F.col(f"next_{batch}"))))
+        closed_at = F.when(closes, F.col(close_ts))
+    else:
+        reopened = F.lit(False)
+        closed_at = F.lit(None).cast("timestamp")
+    staged = nb.withColumns({"_is_new": (F.col("_first") | changed | reopened).cast("int"), "_closed_at": closed_at})
+    staged = running_count_within(staged, [key], "_is_new", "_version")
+    payload = [*tracked, *carry, ts, batch]
     versions = staged.groupBy(key, "_version").agg(
-        F.min_by(F.struct(*[F.col(c) for c in payload if c != key]), F.struct(F.col(ts), F.col(batch)))
-        .alias("_open"),
+        F.min_by(F.struct(*[F.col(c) for c in payload]), F.col("_pos")).alias("_open"),
         F.max("_closed_at").alias("_closed_at"),
     )
-    next_start = F.lead(f"_open.{ts}").over(Window.partitionBy(key).orderBy("_version"))
-    valid_to = F.coalesce(F.col("_closed_at"), next_start)
-    out = versions.select(
+    following_version = versions.select(
+        key, (F.col("_version") - 1).alias("_version"), F.col(f"_open.{ts}").alias("_next_start"))
+    linked = versions.join(following_version, [key, "_version"], "left")
+    out = linked.select(
         key,
         *[F.col(f"_open.{c}").alias(c) for c in [*tracked, *carry]],
         F.col(f"_open.{ts}").alias("valid_from"),
-        valid_to.alias("valid_to"),
+        F.coalesce(F.col("_closed_at"), F.col("_next_start")).alias("valid_to"),
         F.col(f"_open.{batch}").alias("_open_batch"),
     )
     return out.withColumns({
@@ -91,12 +106,13 @@ def scd2_versions(rows: DataFrame, key: str, tracked: Sequence[str], carry: Sequ
 
 
 def next_batch_of_group(rows: DataFrame, group: str, ts: str = "ingestion_ts",
-                        batch: str = "file_path") -> DataFrame:
-    """For each (group, batch) present, the group's next batch time and id (NULL if last)."""
+                        batch: str = "file_path", strategy: str = "auto") -> DataFrame:
+    """For each (group, batch) present, the group's next batch time and id (NULL if last).
+
+    A group present in very many batches is spread over tasks (see
+    :func:`~pitchline.operators.relational.with_neighbours`).
+    """
     present = rows.where(F.col(group).isNotNull()).select(group, ts, batch).distinct()
-    w = Window.partitionBy(group).orderBy(F.col(ts), F.col(batch))
-    return present.select(
-        group, ts, batch,
-        F.lead(ts).over(w).alias("_group_next_ts"),
-        F.lead(batch).over(w).alias("_group_next_batch"),
-    )
+    nb = with_neighbours(present, [group], [F.col(ts), F.col(batch)], following=[ts, batch], strategy=strategy)
+    return nb.select(group, ts, batch, F.col(f"next_{ts}").alias("_group_next_ts"),
+                     F.col(f"next_{batch}").alias("_group_next_batch"))

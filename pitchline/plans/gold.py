@@ -42,37 +42,27 @@ def dim_season(silver_season: DataFrame) -> DataFrame:
     return scd1_fold(rows, "season_id", SEASON_ATTRS)
 
 
-def dim_players(silver_players: DataFrame, sk_offset: int = 0) -> DataFrame:
+def dim_players(silver_players: DataFrame, sk_offset: int = 0, strategy: str = "auto") -> DataFrame:
     """Type 2 player dimension: a new version whenever a tracked attribute changes."""
-    versions = scd2_versions(silver_players, "player_id", PLAYER_TRACKED, ["source", "record_hash"])
+    versions = scd2_versions(silver_players, "player_id", PLAYER_TRACKED, ["source", "record_hash"],
+                             strategy=strategy)
     keyed = with_sequence_number(versions, ["valid_from", "_open_batch", "player_id"], "player_sk",
                                  offset=sk_offset)
     return keyed.select(*DIM_PLAYER_COLS)
 
 
-def manager_closures(silver_managers: DataFrame) -> tuple[DataFrame, Column]:
-    """Rows joined with their club's next batch, and the time each version was closed.
+def dim_managers(silver_managers: DataFrame, sk_offset: int = 0, strategy: str = "auto") -> DataFrame:
+    """Type 2 manager dimension; replaced managers of clubs in a batch are closed.
 
-    A manager's version is closed by the first later batch that lists the manager's
-    club but not the manager.  Every batch strictly between two rows of one manager
-    lacks that manager, so the closing batch is simply the club's next batch, if it
-    comes before the manager's own next row.
+    A manager's version is closed by the first later batch that lists the manager's club
+    but not the manager.  Every batch strictly between two rows of one manager lacks
+    that manager, so the closing batch is simply the club's next batch, if it comes
+    before the manager's own next row.
     """
-    nxt = next_batch_of_group(silver_managers, "club_id")
+    nxt = next_batch_of_group(silver_managers, "club_id", strategy=strategy)
     rows = silver_managers.join(nxt, ["club_id", "ingestion_ts", "file_path"], "left")
-    w = Window.partitionBy("manager_id").orderBy("ingestion_ts", "file_path")
-    own_next = F.struct(F.lead("ingestion_ts").over(w), F.lead("file_path").over(w))
-    club_next = F.struct(F.col("_group_next_ts"), F.col("_group_next_batch"))
-    closes = F.col("_group_next_ts").isNotNull() & (
-        F.lead("ingestion_ts").over(w).isNull() | (club_next < own_next))
-    return rows, F.when(closes, F.col("_group_next_ts"))
-
-
-def dim_managers(silver_managers: DataFrame, sk_offset: int = 0) -> DataFrame:
-    """Type 2 manager dimension; replaced managers of clubs in a batch are closed."""
-    rows, closed_at = manager_closures(silver_managers)
     versions = scd2_versions(rows, "manager_id", MANAGER_TRACKED, ["source", "record_hash"],
-                             closed_at=closed_at)
+                             closed_by=("_group_next_ts", "_group_next_batch"), strategy=strategy)
     keyed = with_sequence_number(versions, ["valid_from", "_open_batch", "manager_id"], "manager_sk",
                                  offset=sk_offset)
     return keyed.select(*DIM_MANAGER_COLS)

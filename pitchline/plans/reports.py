@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions import normalize_text, parse_loose_date, percent, ratio_2dp, whole_number
-from pitchline.operators import changed_columns, earliest_per_key, latest_per_key, top_n
+from pitchline.operators import (
+    changed_columns,
+    earliest_per_key,
+    latest_per_key,
+    top_n,
+    with_neighbours,
+)
+from pitchline.operators.relational import running_count_within
 from pitchline.plans import bronze
 from pitchline.plans.gold import PLAYER_TRACKED, Gold, files_of, latest_file_per
 
@@ -106,11 +113,11 @@ def goals_by_section(scorer_docs: DataFrame) -> DataFrame:
 
 def manager_changes(managers: DataFrame) -> DataFrame:
     """Every change of manager at every club, in fetch order."""
-    rows = managers.where(F.col("club_id").isNotNull())
-    w = Window.partitionBy("club_id").orderBy(*ORDER)
-    prev = F.lag("manager_id").over(w)
-    return (rows.select("club_id", "file_path", F.col("ingestion_ts").alias("changed_at"),
-                        prev.alias("previous_manager_id"), F.col("manager_id").alias("new_manager_id"))
+    rows = managers.where(F.col("club_id").isNotNull()).select("club_id", "file_path", "ingestion_ts", "manager_id")
+    nb = with_neighbours(rows, ["club_id"], ORDER, previous=["manager_id"])
+    return (nb.select("club_id", "file_path", F.col("ingestion_ts").alias("changed_at"),
+                      F.col("prev_manager_id").alias("previous_manager_id"),
+                      F.col("manager_id").alias("new_manager_id"))
             .where(F.col("previous_manager_id").isNotNull()
                    & (F.col("previous_manager_id") != F.col("new_manager_id"))))
 
@@ -118,13 +125,14 @@ def manager_changes(managers: DataFrame) -> DataFrame:
 def manager_spell_record(fact: DataFrame, managers: DataFrame) -> DataFrame:
     """Each manager's own record during every spell at a club in a season."""
     measures = ["total_games_played", "won", "draw", "lost"]
-    rows = fact.join(managers.select("manager_sk", "manager_id"), "manager_sk", "left")
-    w = Window.partitionBy("club_id", "season_id").orderBy(*ORDER)
-    staged = rows.select(
-        "club_id", "season_id", "manager_id", *ORDER, *measures,
-        (~F.col("manager_id").eqNullSafe(F.lag("manager_id").over(w))).cast("int").alias("_start"),
-        F.lag(F.struct(*measures)).over(w).alias("_before"),
-    ).withColumn("_spell", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = fact.join(managers.select("manager_sk", "manager_id"), "manager_sk", "left").select(
+        "club_id", "season_id", "manager_id", *ORDER, *measures, F.struct(*measures).alias("_m"))
+    key = ["club_id", "season_id"]
+    nb = with_neighbours(rows, key, ORDER, previous=["manager_id", "_m"])
+    nb = nb.withColumns({
+        "_start": (F.col("_first") | ~F.col("manager_id").eqNullSafe(F.col("prev_manager_id"))).cast("int"),
+        "_before": F.col("prev__m")})
+    staged = running_count_within(nb, key, "_start", "_spell")
     order = F.struct(*[F.col(c) for c in ORDER])
     spells = staged.where(F.col("manager_id").isNotNull()).groupBy("club_id", "season_id", "_spell").agg(
         F.first("manager_id").alias("manager_id"),
@@ -142,14 +150,11 @@ def manager_spell_record(fact: DataFrame, managers: DataFrame) -> DataFrame:
 
 def player_transfers(players: DataFrame) -> DataFrame:
     """Every club change of every player across successive squad lists."""
-    w = Window.partitionBy("player_id").orderBy(*ORDER)
-    prev = F.lag("club_id").over(w)
-    first = F.lag(F.lit(1)).over(w).isNull()
-    return (players.select("player_id", "file_path", F.col("ingestion_ts").alias("moved_at"),
-                           prev.alias("from_club_id"), F.col("club_id").alias("to_club_id"),
-                           first.alias("_first"))
-            .where(~F.col("_first") & ~F.col("from_club_id").eqNullSafe(F.col("to_club_id")))
-            .drop("_first"))
+    rows = players.select("player_id", "file_path", "ingestion_ts", "club_id")
+    nb = with_neighbours(rows, ["player_id"], ORDER, previous=["club_id"])
+    return (nb.where(~F.col("_first") & ~F.col("prev_club_id").eqNullSafe(F.col("club_id")))
+            .select("player_id", "file_path", F.col("ingestion_ts").alias("moved_at"),
+                    F.col("prev_club_id").alias("from_club_id"), F.col("club_id").alias("to_club_id")))
 
 
 def _latest_team_docs(team_docs: DataFrame) -> DataFrame:
@@ -208,11 +213,11 @@ def first_seen_players(bronze_players: DataFrame) -> DataFrame:
 
 def changed_players_between_fetches(players: DataFrame) -> DataFrame:
     """Player rows that differ from the player's previous squad listing, with the columns."""
-    w = Window.partitionBy("player_id").orderBy(*ORDER)
-    prev = {c: F.lag(c).over(w) for c in PLAYER_TRACKED}
-    staged = players.select(
-        "player_id", "file_path", F.col("ingestion_ts").alias("changed_at"),
-        F.lag(F.lit(1)).over(w).isNull().alias("_first"),
+    rows = players.select("player_id", "file_path", "ingestion_ts", *PLAYER_TRACKED)
+    nb = with_neighbours(rows, ["player_id"], ORDER, previous=PLAYER_TRACKED)
+    prev = {c: F.col(f"prev_{c}") for c in PLAYER_TRACKED}
+    staged = nb.select(
+        "player_id", "file_path", F.col("ingestion_ts").alias("changed_at"), "_first",
         changed_columns(prev, {c: F.col(c) for c in PLAYER_TRACKED}).alias("changed_columns"))
     return staged.where(~F.col("_first") & (F.size("changed_columns") > 0)).drop("_first")
 

@@ -1,8 +1,10 @@
 """Week-by-week trend tables over standings and scorer snapshot history.
 
 All of them compare a row with the same entity's previous snapshot in
-``(ingestion_ts, file_path)`` order, so they are windows partitioned by the entity key:
-one shuffle, and each task holds only whole entities.
+``(ingestion_ts, file_path)`` order.  The previous row comes from
+:func:`~pitchline.operators.with_neighbours`: a window partitioned by the entity key
+when entities are small, spread over tasks by exact global positions when one entity
+(a club of a heavily polled competition) is too large for a task.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions import percent, ratio_2dp
+from pitchline.operators import with_neighbours
 from pitchline.plans.gold import Gold
 
 ORDER = ["ingestion_ts", "file_path"]
@@ -22,10 +25,10 @@ def standing_movement(standings: DataFrame) -> DataFrame:
     per_file = Window.partitionBy("file_path").orderBy(
         F.col("points").desc(), F.col("goal_difference").desc(), F.col("total_goals_scored").desc())
     ranked = standings.withColumn("rank", F.rank().over(per_file).cast("int"))
-    prev = F.lag("rank").over(Window.partitionBy("club_id", "season_id").orderBy(*ORDER))
-    return ranked.select(
+    nb = with_neighbours(ranked, ["club_id", "season_id"], ORDER, previous=["rank"])
+    return nb.select(
         "file_path", "ingestion_ts", "competition_id", "season_id", "club_id", "points", "rank",
-        prev.cast("int").alias("previous_rank"),
+        F.col("prev_rank").cast("int").alias("previous_rank"),
     ).withColumn("places_gained", (F.col("previous_rank") - F.col("rank")).cast("int"))
 
 
@@ -34,11 +37,11 @@ def manager_win_trend(fact: DataFrame, managers: DataFrame) -> DataFrame:
     rows = fact.where(F.col("manager_sk").isNotNull()).join(
         managers.select("manager_sk", "manager_id"), "manager_sk")
     rate = percent(F.col("won"), F.col("total_games_played"))
-    w = Window.partitionBy("manager_sk", "season_id").orderBy(*ORDER)
-    return rows.select(
-        "manager_sk", "manager_id", "club_id", "season_id", "file_path", "ingestion_ts",
-        rate.alias("win_rate_percent"),
-    ).withColumn("win_rate_change", F.col("win_rate_percent") - F.lag("win_rate_percent").over(w))
+    rated = rows.select("manager_sk", "manager_id", "club_id", "season_id", "file_path", "ingestion_ts",
+                        rate.alias("win_rate_percent"))
+    nb = with_neighbours(rated, ["manager_sk", "season_id"], ORDER, previous=["win_rate_percent"])
+    return nb.select(*rated.columns,
+                     (F.col("win_rate_percent") - F.col("prev_win_rate_percent")).alias("win_rate_change"))
 
 
 def player_consistency(scorers: DataFrame) -> DataFrame:
@@ -46,9 +49,9 @@ def player_consistency(scorers: DataFrame) -> DataFrame:
     snapshots = scorers.groupBy("competition_id", "season_id").agg(
         F.countDistinct("file_path").alias("snapshots"))
     contribution = F.coalesce(F.col("goals"), F.lit(0)) + F.coalesce(F.col("assists"), F.lit(0))
-    w = Window.partitionBy("competition_id", "season_id", "player_id").orderBy(*ORDER)
     rows = scorers.select("competition_id", "season_id", "player_id", *ORDER, contribution.alias("c"))
-    rises = rows.withColumn("_rose", (F.col("c") > F.coalesce(F.lag("c").over(w), F.lit(0))).cast("int"))
+    nb = with_neighbours(rows, ["competition_id", "season_id", "player_id"], ORDER, previous=["c"])
+    rises = nb.withColumn("_rose", (F.col("c") > F.coalesce(F.col("prev_c"), F.lit(0))).cast("int"))
     per_player = rises.groupBy("competition_id", "season_id", "player_id").agg(
         F.count(F.lit(1)).alias("appearances"), F.sum("_rose").cast("bigint").alias("rises"))
     return per_player.join(snapshots, ["competition_id", "season_id"]).select(
@@ -58,10 +61,11 @@ def player_consistency(scorers: DataFrame) -> DataFrame:
 
 def scoring_intensity(standings: DataFrame) -> DataFrame:
     """Goals per game season to date and since the club's previous snapshot."""
-    w = Window.partitionBy("club_id", "season_id").orderBy(*ORDER)
-    goals_since = F.col("total_goals_scored") - F.coalesce(F.lag("total_goals_scored").over(w), F.lit(0))
-    games_since = F.col("total_games_played") - F.coalesce(F.lag("total_games_played").over(w), F.lit(0))
-    return standings.select(
+    nb = with_neighbours(standings, ["club_id", "season_id"], ORDER,
+                         previous=["total_goals_scored", "total_games_played"])
+    goals_since = F.col("total_goals_scored") - F.coalesce(F.col("prev_total_goals_scored"), F.lit(0))
+    games_since = F.col("total_games_played") - F.coalesce(F.col("prev_total_games_played"), F.lit(0))
+    return nb.select(
         "file_path", "club_id", "season_id", "ingestion_ts",
         ratio_2dp(F.col("total_goals_scored"), F.col("total_games_played")).alias("goals_per_game"),
         goals_since.alias("goals_since_previous"), games_since.alias("games_since_previous"),
