@@ -196,3 +196,25 @@ def running_count_within(nb: DataFrame, keys: Sequence[str], flag: str, name: st
         return running_sum(nb, ["_pos"], flag, name).drop("_seq_part")
     w = Window.partitionBy(*keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return nb.withColumn(name, F.sum(flag).over(w).cast("bigint"))
+
+
+def earlier_min_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, name: str,
+                       strategy: str = "auto") -> DataFrame:
+    """Minimum of ``value`` over the rows before each row of its key, in ``order``
+    (NULL for a key's first row).
+
+    Small keys use a window.  A hot key is spread: rows are range-partitioned on
+    (keys, order); each partition takes the minimum over its own earlier rows of the
+    key, and the minimum over earlier partitions comes from one row per (key, partition).
+    """
+    if not spread_keys(df, keys, strategy):
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.min(value).over(w))
+    ranged = range_partitioned(df, [*[F.col(k) for k in keys], *order])
+    local_w = Window.partitionBy("_seq_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local_min", F.min(value).over(local_w))
+    per_part = ranged.groupBy(*keys, "_seq_part").agg(F.min(value).alias("_part_min"))
+    before = Window.partitionBy(*keys).orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = per_part.select(*keys, "_seq_part", F.min("_part_min").over(before).alias("_base_min"))
+    joined = local.join(bases, [*keys, "_seq_part"], "left")
+    return joined.withColumn(name, F.least(F.col("_local_min"), F.col("_base_min"))).select(*df.columns, name)

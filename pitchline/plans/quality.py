@@ -6,10 +6,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.functions import club_name_key, normalize_text, parse_loose_date
+from pitchline.operators.relational import earlier_min_within
 from pitchline.plans import bronze
 from pitchline.sources import distinct_files, read_feed
 
@@ -38,8 +39,9 @@ def landing_inventory(feeds: dict[str, DataFrame]) -> DataFrame:
 def late_landing_report(feeds: dict[str, DataFrame]) -> DataFrame:
     """Files that landed after a newer fetch of the same feed and competition had landed.
 
-    Detection is a window: a file is late when the earliest landing among strictly newer
-    fetches precedes its own landing.  Counting the newer files that landed first only
+    Detection: a file is late when the earliest landing among strictly newer fetches
+    precedes its own landing (a running minimum that is spread over tasks when one
+    competition's file list is too large for a task).  Counting the newer files that landed first only
     needs candidates fetched between a late file's fetch and its landing (a file cannot
     land before it is fetched), found by an equi-join on the fetch day over the late
     file's own lateness span; files whose landing precedes their fetch, if any, are
@@ -48,10 +50,13 @@ def late_landing_report(feeds: dict[str, DataFrame]) -> DataFrame:
     files = _union([
         distinct_files(docs.select("file_path", "competition_id", "fetched_at", "landed_at"))
         .withColumn("feed", F.lit(feed)) for feed, docs in feeds.items()])
-    us = F.unix_micros
-    newer = (Window.partitionBy("feed", "competition_id").orderBy(us(F.col("fetched_at")).desc())
-             .rangeBetween(Window.unboundedPreceding, -1))
-    flagged = files.withColumn("_first_newer_landing", F.min("landed_at").over(newer))
+    # Earliest landing among strictly newer fetches: one row per fetch time, then the
+    # minimum over the rows before it in descending fetch order.
+    per_fetch = files.groupBy("feed", "competition_id", "fetched_at").agg(F.min("landed_at").alias("_landed"))
+    newer = earlier_min_within(per_fetch, ["feed", "competition_id"], [F.col("fetched_at").desc()],
+                               "_landed", "_first_newer_landing")
+    flagged = files.join(newer.select("feed", "competition_id", "fetched_at", "_first_newer_landing"),
+                         ["feed", "competition_id", "fetched_at"])
     late = flagged.where(F.col("_first_newer_landing") < F.col("landed_at")).select(
         "feed", "file_path", "competition_id", "fetched_at", "landed_at")
     days = late.select(
