@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,9 +82,13 @@ def range_partitioned(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame
     spark = df.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     path = scratch_path(spark, "ranged")
-    (df.repartitionByRange(parts, *[_col(c) for c in order])
+    # Range bounds are sampled in a job of their own; caching the input lets the sampling
+    # and the shuffle read it once.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    (cached.repartitionByRange(parts, *[_col(c) for c in order])
      .withColumn("_seq_part", F.spark_partition_id())
      .write.parquet(path))
+    cached.unpersist()
     return spark.read.parquet(path)
 
 
@@ -154,6 +159,9 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     ``_seq_part`` then carries the range partition for :func:`running_sum`.
     """
     order_cols = [_col(c) for c in order]
+    if strategy == "auto":
+        # Measuring the key groups is a job over the input; cache it for the real work.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     if not spread_keys(df, keys, strategy):
         w = Window.partitionBy(*keys).orderBy(*order_cols)
         cols = [F.col(c) for c in df.columns]

@@ -3,7 +3,7 @@
 Every extractor works on distinct landed files (copies of one landing share a
 ``file_path``) and stamps ``ingestion_ts = fetched_at``: the time the document
 describes, which is also the batch time in every later layer.  Field values are copied
-as sent.  ``batch_id`` (the UTC fetch date as yyyymmdd) partitions the append tables.
+as sent.  ``batch_id`` (the week of the fetch) partitions the append tables.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from pitchline.sources import distinct_files, read_feed
 
 
 def batch_id():
-    """Partition value of a batch: the UTC date of its ``ingestion_ts`` as yyyymmdd."""
-    return F.date_format("ingestion_ts", "yyyyMMdd").cast("int").alias("batch_id")
+    """Partition value of a batch: the weekly load that covers its ``ingestion_ts``, as the
+    yyyymmdd of that week's Monday (UTC).  Feeds are loaded weekly, so one partition
+    holds one week's files and partitions stay large."""
+    return F.date_format(F.date_trunc("week", "ingestion_ts"), "yyyyMMdd").cast("int").alias("batch_id")
 
 
 # Nested fields each extractor reads; pass them to ``read_feed`` to prune the scan.

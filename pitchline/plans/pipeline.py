@@ -64,8 +64,8 @@ def _write(wh: Warehouse, name: str, rows: DataFrame, mode: str) -> None:
 def new_files(wh: Warehouse, feed: str, docs: DataFrame) -> DataFrame:
     """Documents of files not yet loaded for ``feed``, one row per file."""
     fresh = docs.dropDuplicates(["file_path"])
-    if wh.has(REGISTRY):
-        loaded = wh.read(REGISTRY).where(F.col("feed") == feed).select("file_path")
+    if wh.exists(wh.path(REGISTRY)):
+        loaded = wh.spark.read.parquet(wh.path(REGISTRY)).where(F.col("feed") == feed).select("file_path")
         fresh = fresh.join(loaded, "file_path", "left_anti")
     return fresh
 
@@ -96,10 +96,10 @@ def load_bronze(wh: Warehouse, feed: str, docs: DataFrame) -> int:
         staged if feed == "teams" else empty,
         staged if feed == "standings" else wh.spark.createDataFrame([], schemas.STANDING_DOCS),
         staged if feed == "scorers" else wh.spark.createDataFrame([], schemas.SCORER_DOCS))
-    wh.append(rejects.withColumn("batch_id", F.lit(0)), "rejects/null_keys", partition_by=())
+    wh.append(rejects, "rejects/null_keys", partition_by=())
     registry = staged.select(F.lit(feed).alias("feed"), "file_path", "competition_id",
                              F.col("fetched_at").alias("ingestion_ts"), "landed_at")
-    wh.append(registry.withColumn("batch_id", bronze.batch_id()), REGISTRY)
+    wh.append(registry, REGISTRY, partition_by=())
     return n
 
 
@@ -123,10 +123,14 @@ def read_bronze(wh: Warehouse, name: str) -> DataFrame:
     return wh.read(name)
 
 
-def refresh_silver(wh: Warehouse) -> None:
-    """Rebuild overwrite silver tables and append the new files of append tables."""
+def refresh_silver(wh: Warehouse, feeds: Iterable[str] | None = None) -> None:
+    """Rebuild overwrite silver tables and append the new files of append tables.
+
+    ``feeds`` limits the work to the silver tables fed by those landing folders.
+    """
+    sources = {t for f in (feeds or BRONZE_TABLES) for t in BRONZE_TABLES[f]}
     for name, (source, clean, mode) in SILVER_TABLES.items():
-        if not _has_bronze(wh, source):
+        if source not in sources or not _has_bronze(wh, source):
             continue
         rows = clean(read_bronze(wh, source))
         if mode == "append":
@@ -148,9 +152,19 @@ def read_silver(wh: Warehouse, name: str) -> DataFrame:
     return wh.read(name)
 
 
-def refresh_gold(wh: Warehouse, build_ts: dt.datetime | None = None) -> None:
+# Gold tables that depend on each landing folder.
+GOLD_INPUTS = {
+    "teams": {"dim_clubs_scd1", "dim_season_scd1", "dim_managers_scd2", "dim_players_scd2",
+              "fact_standings", "fact_scorers"},
+    "standings": {"fact_standings"},
+    "scorers": {"fact_scorers"},
+}
+
+
+def refresh_gold(wh: Warehouse, build_ts: dt.datetime | None = None, feeds: Iterable[str] | None = None) -> None:
     """Recompute dimensions and facts from the silver history and publish them.
 
+    ``feeds`` limits the work to the gold tables that depend on those landing folders.
     Tables whose silver inputs do not exist yet (a first run that has loaded only some
     feeds) are left as they are.
     """
@@ -159,7 +173,11 @@ def refresh_gold(wh: Warehouse, build_ts: dt.datetime | None = None) -> None:
     wh.ensure("dim_season_scd1", schemas.DIM_SEASON)
     wh.ensure("dim_managers_scd2", schemas.DIM_MANAGERS)
     wh.ensure("dim_players_scd2", schemas.DIM_PLAYERS)
+    wanted = {t for f in (feeds or GOLD_INPUTS) for t in GOLD_INPUTS[f]}
     have = {name for name in SILVER_TABLES if wh.exists(wh.path(name))}
+    have = {n for n in have if {"silver_clubs": "dim_clubs_scd1", "silver_season": "dim_season_scd1",
+                                "silver_managers": "dim_managers_scd2", "silver_players": "dim_players_scd2",
+                                "silver_standings": "fact_standings", "silver_scorers": "fact_scorers"}[n] in wanted}
     if "silver_clubs" in have:
         wh.publish(gold.dim_clubs(read_silver(wh, "silver_clubs")), "dim_clubs_scd1")
     if "silver_season" in have:
@@ -174,7 +192,7 @@ def refresh_gold(wh: Warehouse, build_ts: dt.datetime | None = None) -> None:
         wh.publish(gold.fact_standings(read_silver(wh, "silver_standings"), players,
                                        wh.read("dim_managers_scd2"), ts), "fact_standings")
     if "silver_scorers" in have:
-        scorer_files = wh.read(REGISTRY).where(F.col("feed") == "scorers").select(
+        scorer_files = wh.spark.read.parquet(wh.path(REGISTRY)).where(F.col("feed") == "scorers").select(
             "file_path", "competition_id", "ingestion_ts")
         wh.publish(gold.fact_scorers(read_silver(wh, "silver_scorers"), scorer_files, players, ts),
                    "fact_scorers")
@@ -271,8 +289,8 @@ def ingest(spark: SparkSession, root: str, wh: Warehouse) -> None:
 def manifest_report(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     """Files loaded per manifest entry (0 for disabled entries or entries with no files)."""
     manifest = read_table(spark, root, "landing_manifest")
-    loaded = (wh.read(REGISTRY).groupBy(F.col("feed").alias("folder"), "competition_id")
-              .agg(F.countDistinct("file_path").alias("_n")) if wh.has(REGISTRY)
+    loaded = (wh.spark.read.parquet(wh.path(REGISTRY)).groupBy(F.col("feed").alias("folder"), "competition_id")
+              .agg(F.countDistinct("file_path").alias("_n")) if wh.exists(wh.path(REGISTRY))
               else spark.createDataFrame([], "folder string, competition_id bigint, _n bigint"))
     return manifest.join(loaded, ["folder", "competition_id"], "left").select(
         "endpoint", "folder", "competition_id", "enabled",

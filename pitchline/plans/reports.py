@@ -18,7 +18,7 @@ from pitchline.operators import (
 )
 from pitchline.operators.relational import running_count_within
 from pitchline.plans import bronze
-from pitchline.plans.gold import PLAYER_TRACKED, Gold, files_of, latest_file_per
+from pitchline.plans.gold import PLAYER_TRACKED, Gold, latest_file_per
 
 ORDER = ["ingestion_ts", "file_path"]
 

@@ -170,23 +170,23 @@ def incremental_refresh(spark: SparkSession, source: str, warehouse: str | None
     """Stream newly landed files through every layer, keeping the warehouse equal to a
     full batch run; returns the row count of every written table.
 
-    Each micro-batch loads its new files into bronze and silver, recomputes gold from
-    the silver history (so late files land in fetch order) and writes a completion
-    marker for the micro-batch.
+    Each micro-batch loads its new files into bronze and silver, recomputes the gold
+    tables that depend on its feed from the silver history (so late files land in fetch
+    order) and writes a completion marker for the micro-batch.
     """
     wh = Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))
     for feed in schemas.FEEDS:
         def handle(batch: DataFrame, epoch: int, feed: str = feed) -> None:
             if pipeline.load_bronze(wh, feed, batch) == 0:
                 return
-            pipeline.refresh_silver(wh)
-            pipeline.refresh_gold(wh)
+            pipeline.refresh_silver(wh, [feed])
+            pipeline.refresh_gold(wh, feeds=[feed])
             marker = spark.createDataFrame([(feed, epoch)], "feed string, epoch bigint")
             wh.append(marker.withColumn("completed_at", F.current_timestamp()), "_completed_batches",
                       partition_by=())
 
         run_feed_stream(spark, source, feed, wh.root, handle, f"refresh_{feed}", max_files_per_trigger)
-    if wh.has(pipeline.REGISTRY):
+    if wh.exists(wh.path(pipeline.REGISTRY)):
         pipeline.register_warehouse_views(wh)
     return pipeline.table_counts(wh)
 
