@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchline.llm import exact, lines
+from pitchline.llm import automaton, exact, lines, simhash, substring
 from pitchline.llm.tables import read
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a tokenizer file in ``folder``, by default the one named by TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group equal texts of ``documents`` and name the document of each group that stays."""
     return exact.exact_groups(read(spark, folder, "documents"))
@@ -16,3 +24,26 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """``documents`` without later copies of repeated runs of lines."""
     return lines.drop_repeated_lines(read(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read(spark, folder, "documents"), shingle=4, max_distance=4)
+
+
+def passage_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its words, those removed as repeats of earlier passages of 20 words,
+    and a digest of the words kept."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return substring.drop_repeated_passages(docs, width=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the number of its tokens and digests of their ids and decoded text."""
+    coded = automaton.encode_and_decode(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
