@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.llm import automaton, exact, lines, simhash, substring
+from pitchline.llm import automaton, exact, language, lines, packing, quality, search, simhash, substring
 from pitchline.llm.tables import read
 
 
@@ -47,3 +47,34 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from those whose id hashes outside the held-out fifth."""
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every 20th vector, on a grid of 64 steps to one."""
+    usable = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = read(spark, folder, "embeddings").where(usable).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    return search.top_inner_products(vectors, F.col("id") % 20 == 0, k=20)
+
+
+def length_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Length bucket and batch of every document, by its number of tokens."""
+    return packing.pack(packing.token_counts(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json")))
+
+
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the documents labelled as good and not toxic."""
+    return read(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+
+
+def quality_judgement(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document, and whether its language's threshold accepts it."""
+    return quality.judge_quality(read(spark, folder, "documents"), trusted_documents(spark, folder))
