@@ -23,23 +23,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitchline.llm.tables import rows_of
+from pitchline.llm.tokens import Kept, byte_alphabet, shown_bytes
 
 END = "</w>"
 MARK = "\0"  # ends a word inside the automaton; it stands for no byte in the byte alphabet
 COMMON = regex.compile("[!-~À-ÖØ-öø-ÿ]+")  # ASCII and Latin-1 letters: the same in every version of Unicode
 SEPARATORS = regex.compile("[\x1c-\x1f]")  # control characters that only str.split() takes for white space
-CACHED_WORDS = 400_000
 CACHED_ARCS = 2_000_000
 
 
-def byte_alphabet() -> list[str]:
-    """The printable character that stands for each byte: itself if printable in Latin-1,
-    else the next one from code point 256 on."""
-    shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    others = iter(range(256, 512))
-    return [chr(b) if b in shown else chr(next(others)) for b in range(256)]
-
-
 class TokenAutomaton:
     """Compiled from the merges of a tokenizer file whose model marks the ends of words."""
 
@@ -53,14 +45,16 @@ class TokenAutomaton:
         self.library = Tokenizer.from_str(definition)
         self.piece = regex.compile(next(p["pattern"]["Regex"] for p in tokenizer["pre_tokenizer"]["pretokenizers"]
                                         if p["type"] == "Split"))
-        self.bytes = byte_alphabet()
+        self.alphabet = dict(enumerate(byte_alphabet()))
         self.arc_labels = {t.removesuffix(END) + MARK if t.endswith(END) else t: i for t, i in vocab.items()}
-        self.longest = max(map(len, self.arc_labels))
+        self.reach: dict[str, int] = {}  # length of the longest label with these first three characters
+        for label in self.arc_labels:
+            self.reach[label[:3]] = max(len(label), self.reach.get(label[:3], 0))
         self.born, self.left, self.right, self.rules = [-1] * len(vocab), {}, {}, {}
         for rank, (u, v) in enumerate(merges):
             self._add_gadget(rank, vocab[u], vocab[v], vocab[u + v])
         self.arcs: dict[int, bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.words, self.paths = Kept(), Kept()
 
     def _add_gadget(self, rank: int, u: int, v: int, w: int) -> None:
         self.rules[u, v] = rank
@@ -97,7 +91,7 @@ class TokenAutomaton:
         arcs are tried first, and a place that doesn't lead to the end is left for good."""
         word = piece + MARK
         size, tokens, starts, dead = len(word), [], [0], set()
-        tried = [min(size, self.longest)]
+        tried = [min(size, self.reach.get(word[:3], 2))]
         while starts[-1] < size:
             start = starts[-1]
             for length in range(tried[-1], 0, -1):
@@ -107,7 +101,8 @@ class TokenAutomaton:
                     tried[-1] = length - 1
                     tokens.append(token)
                     starts.append(start + length)
-                    tried.append(min(size - start - length, self.longest))
+                    start += length
+                    tried.append(min(size - start, self.reach.get(word[start:start + 3], 2)))
                     break
             else:
                 dead.add((start, tokens.pop()))
@@ -122,19 +117,20 @@ class TokenAutomaton:
         and splitter, whose Unicode tables may be of another version than Python's.
         """
         if COMMON.fullmatch(chunk):
-            return ["".join(map(self.bytes.__getitem__, p.encode("utf-8"))) for p in self.piece.findall(chunk.lower())]
+            return [shown_bytes(piece, self.alphabet) for piece in self.piece.findall(chunk.lower())]
         text = self.library.normalizer.normalize_str(chunk)
         return [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
 
     def _chunk(self, chunk: str) -> bytes:
         ids = self.words.get(chunk)
         if ids is None:
-            if len(self.words) >= CACHED_WORDS:
-                self.words.clear()
-            ids = np.array([i for piece in self.pieces(chunk) for i in self.path(piece)], np.int32).tobytes()
-            self.words[chunk] = ids
+            ids = self.words.keep(chunk, b"".join(map(self._piece, self.pieces(chunk))))
         return ids
 
+    def _piece(self, piece: str) -> bytes:
+        ids = self.paths.get(piece)
+        return self.paths.keep(piece, np.array(self.path(piece), np.int32).tobytes()) if ids is None else ids
+
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text; special tokens written out in it become their own ids."""
         out = []

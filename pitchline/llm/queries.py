@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.llm import automaton, exact, language, lines, packing, quality, search, simhash, substring
+from pitchline.llm import automaton, exact, language, lines, packing, quality, search, simhash, substring, token_files
 from pitchline.llm.tables import read
+from pitchline.session import scratch_path
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -78,3 +79,10 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 def quality_judgement(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document, and whether its language's threshold accepts it."""
     return quality.judge_quality(read(spark, folder, "documents"), trusted_documents(spark, folder))
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of ``documents`` to token files and describe them as read back."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(read(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
+    return token_files.read_documents(spark, path)

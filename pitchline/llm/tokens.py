@@ -5,32 +5,67 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 BLANK = re.compile(r" (?=\S)")
+#: How byte-level tokenizers split a text before merging.
+SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+COMMON = regex.compile("[\n!-~À-ÖØ-öø-ÿ]+")  # ASCII and Latin-1 letters: the same in every version of Unicode
 CACHED_WORDS = 400_000
 
 
+def byte_alphabet() -> list[str]:
+    """The printable character that stands for each byte: itself if printable in Latin-1,
+    else the next one from code point 256 on."""
+    shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    others = iter(range(256, 512))
+    return [chr(b) if b in shown else chr(next(others)) for b in range(256)]
+
+
+def shown_bytes(text: str, alphabet: dict[int, str]) -> str:
+    """``text`` in UTF-8, each byte as its character of the alphabet."""
+    return text.encode("utf-8").decode("latin-1").translate(alphabet)
+
+
 class Irregular(Exception):
     """A blank that isn't followed by a word."""
 
 
-class WordIds(dict):
+class Kept(dict):
+    """A cache that starts anew when it is full."""
+
+    def keep(self, key: str, value: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[key] = value
+        return value
+
+
+class WordIds(Kept):
     """Ids of words with a blank before them, as little-endian bytes, encoded when first met."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model, self.pieces = tokenizer, tokenizer.model, Kept()
+        self.alphabet = dict(enumerate(byte_alphabet()))
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def encoded(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def piece(self, piece: str) -> bytes:
+        known = self.pieces.get(piece)
+        if known is None:
+            tokens = self.model.tokenize(shown_bytes(piece, self.alphabet))
+            known = self.pieces.keep(piece, b"".join(t.id.to_bytes(4, "little") for t in tokens))
+        return known
+
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise Irregular
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = self.encoded(" " + word)
-        return ids
+        if COMMON.fullmatch(word) and not any(s in word for s in self.special):
+            return self.keep(word, b"".join(map(self.piece, SPLIT.findall(" " + word))))
+        return self.keep(word, self.encoded(" " + word))
 
 
 class TextEncoder:
