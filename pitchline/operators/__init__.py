@@ -6,8 +6,6 @@ from pitchline.operators.relational import (
     changed_columns,
     earliest_per_key,
     latest_per_key,
-    range_partitioned,
-    running_sum,
     top_n,
     with_neighbours,
     with_previous,
@@ -17,6 +15,6 @@ from pitchline.operators.scd import scd1_fold, scd2_versions
 
 __all__ = [
     "any_changed", "changed_columns", "earliest_per_key", "latest_per_key", "scd1_fold",
-    "range_partitioned", "running_sum", "scd2_versions", "top_n", "with_neighbours", "with_previous",
+    "scd2_versions", "top_n", "with_neighbours", "with_previous",
     "with_sequence_number",
 ]

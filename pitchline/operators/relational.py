@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,158 +70,69 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "rank"
     return head.withColumn(rank_col, F.row_number().over(w))
 
 
-def range_partitioned(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Rows range-partitioned on a total ``order``, tagged with their partition number.
+def with_sequence_number(df: DataFrame, order: Sequence[ColumnOrName], name: str, offset: int = 0) -> DataFrame:
+    """Number rows 1, 2, ... (plus ``offset``) in a total ``order``, without one global task.
 
-    Range partitioning splits even a single hot key across partitions, because the
-    ranges are cut on the whole order.  The assignment is written once as a table under
-    the shared checkpoint folder and read back, so a lost executor cannot re-sample
-    different ranges, and the input is computed only once.
+    The result equals ``offset + row_number() OVER (ORDER BY order)``.  Rows are split into
+    ranges of the order and sorted, and a row's place in its range follows from the id that
+    Spark gives it there, so one shuffle is enough.  The ranges are written to the shared
+    checkpoint folder: a lost executor can't sample other ranges.  Their sizes, one row per
+    range, are added up on the driver and broadcast back.
     """
     spark = df.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    path = scratch_path(spark, "ranged")
-    # Range bounds are sampled in a job of their own; caching the input lets the sampling
-    # and the shuffle read it once.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    (cached.repartitionByRange(parts, *[_col(c) for c in order])
-     .withColumn("_seq_part", F.spark_partition_id())
-     .write.parquet(path))
-    cached.unpersist()
-    return spark.read.parquet(path)
-
-
-def running_sum(ranged: DataFrame, order: Sequence[ColumnOrName], value: ColumnOrName, name: str,
-                offset: int = 0) -> DataFrame:
-    """Global running sum of ``value`` in ``order`` over a :func:`range_partitioned` frame.
-
-    Each partition sums locally; the per-partition totals (one row per partition, so
-    their size is bounded by the partition count) are prefix-summed on the driver and
-    broadcast back as base offsets.
-    """
-    spark = ranged.sparkSession
-    totals = sorted(ranged.groupBy("_seq_part").agg(F.sum(_col(value)).alias("t")).collect())
-    bases_rows, running = [], 0
-    for part, total in totals:
-        bases_rows.append((int(part), int(running)))
-        running += int(total or 0)
-    bases = spark.createDataFrame(bases_rows or [(0, 0)], "_seq_part int, _seq_base bigint")
-    local = (Window.partitionBy("_seq_part").orderBy(*[_col(c) for c in order])
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (ranged.join(F.broadcast(bases), "_seq_part")
-            .withColumn(name, (F.col("_seq_base") + F.sum(_col(value)).over(local) + F.lit(offset)).cast("bigint"))
-            .drop("_seq_base"))
-
-
-def with_sequence_number(df: DataFrame, order: Sequence[ColumnOrName], name: str,
-                         offset: int = 0, keep_part: bool = False) -> DataFrame:
-    """Number rows 1, 2, ... (plus ``offset``) in a total ``order``, without one global task.
+    path = scratch_path(spark, "numbered")
+    columns = [_col(c) for c in order]
+    (df.repartitionByRange(*columns).sortWithinPartitions(*columns)
+     .withColumn("_place", F.monotonically_increasing_id()).write.parquet(path))
+    placed = spark.read.parquet(path).withColumns({
+        "_range": F.shiftright("_place", 33), "_place": F.col("_place").bitwiseAND((1 << 33) - 1)})
+    starts, before = [], offset
+    for row in placed.groupBy("_range").count().orderBy("_range").collect():
+        starts.append((row["_range"], before))
+        before += row["count"]
+    bases = spark.createDataFrame(starts, "_range bigint, _before bigint")
+    return placed.join(F.broadcast(bases), "_range").select(
+        *df.columns, (F.col("_before") + F.col("_place") + 1).alias(name))
 
-    The result equals ``offset + row_number() OVER (ORDER BY order)``.  With
-    ``keep_part`` the ``_seq_part`` column stays: partition p holds a contiguous range of
-    numbers, so later running sums in the same order can reuse it.
-    """
-    ranged = range_partitioned(df, order)
-    out = running_sum(ranged, order, F.lit(1), name, offset)
-    return out if keep_part else out.drop("_seq_part")
 
+PERIOD_DAYS = 28
 
-MAX_KEY_ROWS_CONF = "spark.pitchline.maxRowsPerKeyTask"
 
+def _period(time: ColumnOrName) -> Column:
+    return F.floor(F.unix_timestamp(_col(time)) / (PERIOD_DAYS * 86_400))
 
-def spread_keys(df: DataFrame, keys: Sequence[str], strategy: str = "auto") -> bool:
-    """Whether per-key sequences must be spread over tasks instead of windowed.
 
-    ``"window"`` and ``"spread"`` force a choice.  ``"auto"`` measures the largest key
-    group with a partially aggregated count (a small job) and spreads only when it
-    exceeds ``spark.pitchline.maxRowsPerKeyTask`` rows (default 4,000,000), i.e. when a
-    hot key would make one task sort more than it comfortably can.
-    """
-    if strategy in ("window", "spread"):
-        return strategy == "spread"
-    limit = int(df.sparkSession.conf.get(MAX_KEY_ROWS_CONF, "4000000"))
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return (largest or 0) > limit
-
-
-def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName],
-                    previous: Sequence[str] = (), following: Sequence[str] = (),
-                    prev_prefix: str = "prev_", next_prefix: str = "next_",
-                    strategy: str = "auto") -> DataFrame:
-    """Add the previous and next row's values within each key, in ``order``.
-
-    Adds ``_first`` (the key's first row) and ``_pos`` (a position increasing in order
-    within each key).  With small key groups this is ``lag``/``lead`` over a window
-    partitioned by key.  When a key is too hot for one task (see :func:`spread_keys`),
-    rows instead get an exact global position in (keys, order) and neighbours are
-    equi-joins on position ± 1, checked for the same key, so no task holds a whole key;
-    ``_seq_part`` then carries the range partition for :func:`running_sum`.
-    """
-    order_cols = [_col(c) for c in order]
-    if strategy == "auto":
-        # Measuring the key groups is a job over the input; cache it for the real work.
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not spread_keys(df, keys, strategy):
-        w = Window.partitionBy(*keys).orderBy(*order_cols)
-        cols = [F.col(c) for c in df.columns]
-        cols += [F.lag(c).over(w).alias(f"{prev_prefix}{c}") for c in previous]
-        cols += [F.lead(c).over(w).alias(f"{next_prefix}{c}") for c in following]
-        pos = F.row_number().over(w)
-        return df.select(*cols, (pos == 1).alias("_first"), pos.cast("bigint").alias("_pos"))
-
-    numbered = with_sequence_number(df, [*[F.col(k) for k in keys], *order_cols], "_pos", keep_part=True)
-    out = numbered
-    same_prev = same_next = F.lit(True)
-
-    def shifted(delta: int, cols: Sequence[str], prefix: str, tag: str) -> DataFrame:
-        return numbered.select((F.col("_pos") + F.lit(delta)).alias("_pos"),
-                               *[F.col(k).alias(f"_{tag}_k_{k}") for k in keys],
-                               F.lit(True).alias(f"_{tag}_hit"),
-                               *[F.col(c).alias(f"{prefix}{c}") for c in cols])
-
-    out = out.join(shifted(1, previous, prev_prefix, "p"), "_pos", "left")
-    for k in keys:
-        same_prev = same_prev & F.col(k).eqNullSafe(F.col(f"_p_k_{k}"))
-    same_prev = same_prev & F.col("_p_hit").isNotNull()
-    if following:
-        out = out.join(shifted(-1, following, next_prefix, "n"), "_pos", "left")
-        for k in keys:
-            same_next = same_next & F.col(k).eqNullSafe(F.col(f"_n_k_{k}"))
-        same_next = same_next & F.col("_n_hit").isNotNull()
-    cols = [F.col(c) for c in df.columns]
-    cols += [F.when(same_prev, F.col(f"{prev_prefix}{c}")).alias(f"{prev_prefix}{c}") for c in previous]
-    cols += [F.when(same_next, F.col(f"{next_prefix}{c}")).alias(f"{next_prefix}{c}") for c in following]
-    cols += [(~same_prev).alias("_first"), F.col("_pos"), F.col("_seq_part")]
-    return out.select(*cols)
-
-
-def running_count_within(nb: DataFrame, keys: Sequence[str], flag: str, name: str) -> DataFrame:
-    """Running sum of ``flag`` in ``_pos`` order within each key of a :func:`with_neighbours`
-    result.  In the spread layout it is a global running sum, which is still increasing
-    and gap-free within a key, so (key, value) identifies the same runs."""
-    if "_seq_part" in nb.columns:
-        return running_sum(nb, ["_pos"], flag, name).drop("_seq_part")
-    w = Window.partitionBy(*keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return nb.withColumn(name, F.sum(flag).over(w).cast("bigint"))
-
-
-def earlier_min_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, name: str,
-                       strategy: str = "auto") -> DataFrame:
-    """Minimum of ``value`` over the rows before each row of its key, in ``order``
-    (NULL for a key's first row).
-
-    Small keys use a window.  A hot key is spread: rows are range-partitioned on
-    (keys, order); each partition takes the minimum over its own earlier rows of the
-    key, and the minimum over earlier partitions comes from one row per (key, partition).
+def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], previous: Sequence[str] = (),
+                    following: Sequence[str] = ()) -> DataFrame:
+    """Add ``prev_`` and ``next_`` values of the row before and after within each key, and
+    ``_first`` for the key's first row.
+
+    ``order`` starts with a timestamp.  A key's rows are dealt out by periods of
+    ``PERIOD_DAYS`` days and compared there, so a key with very many rows (a club of a
+    competition that is fetched all the time) is spread over as many tasks as it has
+    periods.  Only the first and last row of each period then look across its border.
     """
-    if not spread_keys(df, keys, strategy):
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(name, F.min(value).over(w))
-    ranged = range_partitioned(df, [*[F.col(k) for k in keys], *order])
-    local_w = Window.partitionBy("_seq_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_min", F.min(value).over(local_w))
-    per_part = ranged.groupBy(*keys, "_seq_part").agg(F.min(value).alias("_part_min"))
-    before = Window.partitionBy(*keys).orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = per_part.select(*keys, "_seq_part", F.min("_part_min").over(before).alias("_base_min"))
-    joined = local.join(bases, [*keys, "_seq_part"], "left")
-    return joined.withColumn(name, F.least(F.col("_local_min"), F.col("_base_min"))).select(*df.columns, name)
+    inside = Window.partitionBy(*keys, "_period").orderBy(*order)
+    local = df.withColumn("_period", _period(order[0])).withColumns({
+        **{f"prev_{c}": F.lag(c).over(inside) for c in previous},
+        **{f"next_{c}": F.lead(c).over(inside) for c in following},
+        "_opens": F.lag(F.lit(True)).over(inside).isNull(), "_closes": F.lead(F.lit(True)).over(inside).isNull()})
+    across = Window.partitionBy(*keys).orderBy(*order)
+    border = F.col("_opens") | F.col("_closes")
+    edges = local.where(border).withColumns({
+        **{f"prev_{c}": F.when(F.col("_opens"), F.lag(c).over(across)).otherwise(F.col(f"prev_{c}")) for c in previous},
+        **{f"next_{c}": F.when(F.col("_closes"), F.lead(c).over(across)).otherwise(F.col(f"next_{c}")) for c in following},
+        "_first": F.lag(F.lit(True)).over(across).isNull()})
+    return local.where(~border).withColumn("_first", F.lit(False)).unionByName(edges).drop("_period", "_opens", "_closes")
+
+
+def least_of_later(df: DataFrame, keys: Sequence[str], time: str, value: str, name: str) -> DataFrame:
+    """Minimum of ``value`` over the rows of the key with a greater ``time``, which is unique
+    within a key (NULL for the last).  Periods are handled as in :func:`with_neighbours`."""
+    rows = df.withColumn("_period", _period(time))
+    later = Window.orderBy(F.col(time).desc()).partitionBy(*keys, "_period").rowsBetween(Window.unboundedPreceding, -1)
+    periods = rows.groupBy(*keys, "_period").agg(F.min(value).alias("_least"))
+    beyond = Window.partitionBy(*keys).orderBy(F.col("_period").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    periods = periods.select(*keys, "_period", F.min("_least").over(beyond).alias("_beyond"))
+    return rows.withColumn("_within", F.min(value).over(later)).join(periods, [*keys, "_period"]).select(
+        *df.columns, F.least("_within", "_beyond").alias(name))

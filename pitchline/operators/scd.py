@@ -19,10 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchline.operators.relational import any_changed, running_count_within, with_neighbours
+from pitchline.operators.relational import any_changed, with_neighbours
 
 
 def scd1_fold(rows: DataFrame, key: str, attrs: Sequence[str], ts: str = "ingestion_ts",
@@ -51,7 +51,7 @@ def scd1_fold(rows: DataFrame, key: str, attrs: Sequence[str], ts: str = "ingest
 
 def scd2_versions(rows: DataFrame, key: str, tracked: Sequence[str], carry: Sequence[str],
                   ts: str = "ingestion_ts", batch: str = "file_path",
-                  closed_by: tuple[str, str] | None = None, strategy: str = "auto") -> DataFrame:
+                  closed_by: tuple[str, str] | None = None) -> DataFrame:
     """Type 2 versions from one row per (batch, key), in the order of batch application.
 
     ``closed_by`` optionally names two columns holding the time and batch of an outside
@@ -61,58 +61,32 @@ def scd2_versions(rows: DataFrame, key: str, tracked: Sequence[str], carry: Sequ
     (NULL while open), ``is_current``, ``ingestion_ts`` (the open time, or the close time
     once closed) and the opening batch in ``_open_batch``.
 
-    Neighbouring rows come from :func:`with_neighbours`, which spreads a hot key (a
-    player listed in every file of a heavily polled competition) over many tasks; the
-    grouping by version and the link to the next version are keyed by (key, version),
-    so they spread too.
+    Comparing neighbours spreads over tasks however many rows a key has.  After it only the
+    rows that open or close a version are left, and each version looks at the next of them.
     """
-    previous = list(tracked) + (list(closed_by) if closed_by else [])
-    following = [ts, batch] if closed_by else []
-    nb = with_neighbours(rows, [key], [F.col(ts), F.col(batch)], previous=previous, following=following,
-                         strategy=strategy)
-    changed = any_changed([F.col(f"prev_{c}") for c in tracked], [F.col(c) for c in tracked])
+    previous = [*tracked, *(closed_by or ())]
+    nb = with_neighbours(rows, [key], [ts, batch], previous=previous, following=[ts, batch] if closed_by else [])
+    opens = F.col("_first") | any_changed([F.col(f"prev_{c}") for c in tracked], [F.col(c) for c in tracked])
+    closed_at = F.lit(None).cast("timestamp")
     if closed_by:
         close_ts, close_batch = closed_by
-        reopened = F.col(f"prev_{close_ts}").isNotNull() & (
-            F.struct(F.col(f"prev_{close_ts}"), F.col(f"prev_{close_batch}")) < F.struct(F.col(ts), F.col(batch)))
-        closes = F.col(close_ts).isNotNull() & (
-            F.col(f"next_{ts}").isNull()
-            | (F.struct(F.col(close_ts), F.col(close_batch)) < F.struct(F.col(f"next_{ts}"), F.col(f"next_{batch}"))))
-        closed_at = F.when(closes, F.col(close_ts))
-    else:
-        reopened = F.lit(False)
-        closed_at = F.lit(None).cast("timestamp")
-    staged = nb.withColumns({"_is_new": (F.col("_first") | changed | reopened).cast("int"), "_closed_at": closed_at})
-    staged = running_count_within(staged, [key], "_is_new", "_version")
-    payload = [*tracked, *carry, ts, batch]
-    versions = staged.groupBy(key, "_version").agg(
-        F.min_by(F.struct(*[F.col(c) for c in payload]), F.col("_pos")).alias("_open"),
-        F.max("_closed_at").alias("_closed_at"),
-    )
-    following_version = versions.select(
-        key, (F.col("_version") - 1).alias("_version"), F.col(f"_open.{ts}").alias("_next_start"))
-    linked = versions.join(following_version, [key, "_version"], "left")
-    out = linked.select(
-        key,
-        *[F.col(f"_open.{c}").alias(c) for c in [*tracked, *carry]],
-        F.col(f"_open.{ts}").alias("valid_from"),
-        F.coalesce(F.col("_closed_at"), F.col("_next_start")).alias("valid_to"),
-        F.col(f"_open.{batch}").alias("_open_batch"),
-    )
-    return out.withColumns({
-        "is_current": F.col("valid_to").isNull(),
-        "ingestion_ts": F.coalesce(F.col("valid_to"), F.col("valid_from")),
-    })
-
-
-def next_batch_of_group(rows: DataFrame, group: str, ts: str = "ingestion_ts",
-                        batch: str = "file_path", strategy: str = "auto") -> DataFrame:
-    """For each (group, batch) present, the group's next batch time and id (NULL if last).
-
-    A group present in very many batches is spread over tasks (see
-    :func:`~pitchline.operators.relational.with_neighbours`).
-    """
+        opens = opens | F.coalesce(F.struct(F.col(f"prev_{close_ts}"), F.col(f"prev_{close_batch}"))
+                                   < F.struct(F.col(ts), F.col(batch)), F.lit(False)) & F.col(f"prev_{close_ts}").isNotNull()
+        closed_at = F.when(F.col(f"next_{ts}").isNull() | (
+            F.struct(F.col(close_ts), F.col(close_batch)) < F.struct(F.col(f"next_{ts}"), F.col(f"next_{batch}"))),
+            F.col(close_ts))
+    events = nb.withColumns({"_opens": opens, "_closed_at": closed_at}).where("_opens or _closed_at is not null")
+    later = Window.partitionBy(key).orderBy(ts, batch)
+    next_event = F.lead(F.when(F.col("_opens"), F.col(ts)).otherwise(F.col("_closed_at"))).over(later)
+    versions = events.withColumn("valid_to", F.coalesce("_closed_at", next_event)).where("_opens")
+    return versions.select(
+        key, *tracked, *carry, F.col(ts).alias("valid_from"), "valid_to", F.col(batch).alias("_open_batch"),
+        F.col("valid_to").isNull().alias("is_current"), F.coalesce("valid_to", ts).alias("ingestion_ts"))
+
+
+def next_batch_of_group(rows: DataFrame, group: str, ts: str = "ingestion_ts", batch: str = "file_path") -> DataFrame:
+    """For each (group, batch) present, the group's next batch time and id (NULL if last)."""
     present = rows.where(F.col(group).isNotNull()).select(group, ts, batch).distinct()
-    nb = with_neighbours(present, [group], [F.col(ts), F.col(batch)], following=[ts, batch], strategy=strategy)
+    nb = with_neighbours(present, [group], [ts, batch], following=[ts, batch])
     return nb.select(group, ts, batch, F.col(f"next_{ts}").alias("_group_next_ts"),
                      F.col(f"next_{batch}").alias("_group_next_batch"))

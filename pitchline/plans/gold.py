@@ -42,16 +42,15 @@ def dim_season(silver_season: DataFrame) -> DataFrame:
     return scd1_fold(rows, "season_id", SEASON_ATTRS)
 
 
-def dim_players(silver_players: DataFrame, sk_offset: int = 0, strategy: str = "auto") -> DataFrame:
+def dim_players(silver_players: DataFrame, sk_offset: int = 0) -> DataFrame:
     """Type 2 player dimension: a new version whenever a tracked attribute changes."""
-    versions = scd2_versions(silver_players, "player_id", PLAYER_TRACKED, ["source", "record_hash"],
-                             strategy=strategy)
+    versions = scd2_versions(silver_players, "player_id", PLAYER_TRACKED, ["source", "record_hash"])
     keyed = with_sequence_number(versions, ["valid_from", "_open_batch", "player_id"], "player_sk",
                                  offset=sk_offset)
     return keyed.select(*DIM_PLAYER_COLS)
 
 
-def dim_managers(silver_managers: DataFrame, sk_offset: int = 0, strategy: str = "auto") -> DataFrame:
+def dim_managers(silver_managers: DataFrame, sk_offset: int = 0) -> DataFrame:
     """Type 2 manager dimension; replaced managers of clubs in a batch are closed.
 
     A manager's version is closed by the first later batch that lists the manager's club
@@ -59,10 +58,10 @@ def dim_managers(silver_managers: DataFrame, sk_offset: int = 0, strategy: str =
     that manager, so the closing batch is simply the club's next batch, if it comes
     before the manager's own next row.
     """
-    nxt = next_batch_of_group(silver_managers, "club_id", strategy=strategy)
+    nxt = next_batch_of_group(silver_managers, "club_id")
     rows = silver_managers.join(nxt, ["club_id", "ingestion_ts", "file_path"], "left")
     versions = scd2_versions(rows, "manager_id", MANAGER_TRACKED, ["source", "record_hash"],
-                             closed_by=("_group_next_ts", "_group_next_batch"), strategy=strategy)
+                             closed_by=("_group_next_ts", "_group_next_batch"))
     keyed = with_sequence_number(versions, ["valid_from", "_open_batch", "manager_id"], "manager_sk",
                                  offset=sk_offset)
     return keyed.select(*DIM_MANAGER_COLS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.functions import club_name_key, normalize_text, parse_loose_date
-from pitchline.operators.relational import earlier_min_within
+from pitchline.operators.relational import least_of_later
 from pitchline.plans import bronze
 from pitchline.sources import distinct_files, read_feed
 
@@ -40,8 +40,7 @@ def late_landing_report(feeds: dict[str, DataFrame]) -> DataFrame:
     """Files that landed after a newer fetch of the same feed and competition had landed.
 
     Detection: a file is late when the earliest landing among strictly newer fetches
-    precedes its own landing (a running minimum that is spread over tasks when one
-    competition's file list is too large for a task).  Counting the newer files that landed first only
+    precedes its own landing.  Counting the newer files that landed first only
     needs candidates fetched between a late file's fetch and its landing (a file cannot
     land before it is fetched), found by an equi-join on the fetch day over the late
     file's own lateness span; files whose landing precedes their fetch, if any, are
@@ -53,8 +52,7 @@ def late_landing_report(feeds: dict[str, DataFrame]) -> DataFrame:
     # Earliest landing among strictly newer fetches: one row per fetch time, then the
     # minimum over the rows before it in descending fetch order.
     per_fetch = files.groupBy("feed", "competition_id", "fetched_at").agg(F.min("landed_at").alias("_landed"))
-    newer = earlier_min_within(per_fetch, ["feed", "competition_id"], [F.col("fetched_at").desc()],
-                               "_landed", "_first_newer_landing")
+    newer = least_of_later(per_fetch, ["feed", "competition_id"], "fetched_at", "_landed", "_first_newer_landing")
     flagged = files.join(newer.select("feed", "competition_id", "fetched_at", "_first_newer_landing"),
                          ["feed", "competition_id", "fetched_at"])
     late = flagged.where(F.col("_first_newer_landing") < F.col("landed_at")).select(
@@ -83,10 +81,9 @@ def late_landing_report(feeds: dict[str, DataFrame]) -> DataFrame:
 
 STANDING_RULES = {
     "null_team_id": lambda: F.col("team_id").isNull(),
-    "games_mismatch": lambda: ~(F.col("won") + F.col("draw") + F.col("lost")).eqNullSafe(F.col("played_games")),
-    "goal_difference_mismatch": lambda: ~(F.col("goals_for") - F.col("goals_against")).eqNullSafe(
-        F.col("goal_difference")),
-    "points_mismatch": lambda: ~(F.lit(3) * F.col("won") + F.col("draw")).eqNullSafe(F.col("points")),
+    "games_mismatch": lambda: F.col("won") + F.col("draw") + F.col("lost") != F.col("played_games"),
+    "goal_difference_mismatch": lambda: F.col("goals_for") - F.col("goals_against") != F.col("goal_difference"),
+    "points_mismatch": lambda: 3 * F.col("won") + F.col("draw") != F.col("points"),
     "null_measure": lambda: reduce(lambda a, b: a | b, [F.col(c).isNull() for c in (
         "played_games", "won", "draw", "lost", "points", "goals_for", "goals_against", "goal_difference")]),
 }

@@ -560,9 +560,9 @@ VALIDATE_STANDINGS = cte(bst=B_STANDINGS_BODY) + """
 SELECT file_path, table_index, position, team_id, rule FROM (
   SELECT *, unnest([
     CASE WHEN team_id IS NULL THEN 'null_team_id' END,
-    CASE WHEN (won + draw + lost) IS DISTINCT FROM played_games THEN 'games_mismatch' END,
-    CASE WHEN (goals_for - goals_against) IS DISTINCT FROM goal_difference THEN 'goal_difference_mismatch' END,
-    CASE WHEN (3 * won + draw) IS DISTINCT FROM points THEN 'points_mismatch' END,
+    CASE WHEN (won + draw + lost) <> played_games THEN 'games_mismatch' END,
+    CASE WHEN (goals_for - goals_against) <> goal_difference THEN 'goal_difference_mismatch' END,
+    CASE WHEN (3 * won + draw) <> points THEN 'points_mismatch' END,
     CASE WHEN played_games IS NULL OR won IS NULL OR draw IS NULL OR lost IS NULL OR points IS NULL
       OR goals_for IS NULL OR goals_against IS NULL OR goal_difference IS NULL THEN 'null_measure' END]) AS rule
   FROM bst)

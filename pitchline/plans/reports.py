@@ -16,7 +16,6 @@ from pitchline.operators import (
     top_n,
     with_neighbours,
 )
-from pitchline.operators.relational import running_count_within
 from pitchline.plans import bronze
 from pitchline.plans.gold import PLAYER_TRACKED, Gold, latest_file_per
 
@@ -79,13 +78,14 @@ def points_gap_to_leader(standings: DataFrame) -> DataFrame:
 def club_form_28_days(standings: DataFrame) -> DataFrame:
     """Points gained over the 28 days before each club's latest snapshot of a season."""
     key = ["club_id", "season_id"]
-    latest = latest_per_key(standings, key, ORDER).select(
-        *key, "points", F.col("ingestion_ts").alias("_s_ts"))
-    earlier = (standings.select(*key, *ORDER, F.col("points").alias("points_28_days_before"))
-               .join(latest.select(*key, "_s_ts"), key)
-               .where(F.col("ingestion_ts") <= F.col("_s_ts") - F.expr("INTERVAL 28 DAYS")))
-    before = latest_per_key(earlier, key, ORDER).select(*key, "points_28_days_before")
-    return latest.join(before, key, "left").select(
+    latest = latest_per_key(standings, key, ORDER).select(*key, "points", F.col("ingestion_ts").alias("_at"))
+    ends = latest.select(*[F.col(c).alias(f"_{c}") for c in key], F.col("_at").alias("_end"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+    earlier = (standings.select(*key, *ORDER, F.col("points").alias("points_28_days_before")).join(ends, same)
+               .where(F.col("ingestion_ts") <= F.col("_end") - F.expr("INTERVAL 28 DAYS")))
+    before = latest_per_key(earlier, key, ORDER).select(
+        *[F.col(c).alias(f"_{c}") for c in key], "points_28_days_before")
+    return latest.join(before, same, "left").select(
         *key, "points", "points_28_days_before",
         (F.col("points") - F.col("points_28_days_before")).alias("form_points"))
 
@@ -128,21 +128,21 @@ def manager_spell_record(fact: DataFrame, managers: DataFrame) -> DataFrame:
     rows = fact.join(managers.select("manager_sk", "manager_id"), "manager_sk", "left").select(
         "club_id", "season_id", "manager_id", *ORDER, *measures, F.struct(*measures).alias("_m"))
     key = ["club_id", "season_id"]
-    nb = with_neighbours(rows, key, ORDER, previous=["manager_id", "_m"])
-    nb = nb.withColumns({
-        "_start": (F.col("_first") | ~F.col("manager_id").eqNullSafe(F.col("prev_manager_id"))).cast("int"),
-        "_before": F.col("prev__m")})
-    staged = running_count_within(nb, key, "_start", "_spell")
-    order = F.struct(*[F.col(c) for c in ORDER])
-    spells = staged.where(F.col("manager_id").isNotNull()).groupBy("club_id", "season_id", "_spell").agg(
-        F.first("manager_id").alias("manager_id"),
-        F.min("ingestion_ts").alias("spell_start"), F.max("ingestion_ts").alias("spell_end"),
-        F.max_by(F.struct(*measures), order).alias("_last"),
-        F.min_by(F.col("_before"), order).alias("_before"),
-    )
-    delta = {m: F.col(f"_last.{m}") - F.coalesce(F.col(f"_before.{m}"), F.lit(0)) for m in measures}
+    nb = with_neighbours(rows, key, ORDER, previous=["manager_id", "_m"], following=["manager_id", "club_id"])
+    # A spell is told by its first and its last row; between them nothing is needed.
+    ends = nb.withColumns({
+        "_starts": F.col("_first") | ~F.col("manager_id").eqNullSafe(F.col("prev_manager_id")),
+        "_ends": F.col("next_club_id").isNull() | ~F.col("manager_id").eqNullSafe(F.col("next_manager_id")),
+    }).where("_starts or _ends")
+    own_end = F.struct("ingestion_ts", "_m")
+    later = Window.partitionBy(*key).orderBy(*ORDER)
+    spells = ends.withColumn("_end", F.when(F.col("_ends"), own_end).otherwise(F.lead(own_end).over(later))).where(
+        "_starts and manager_id is not null")
+    # Before a club's first snapshot of the season every count is 0.
+    delta = {m: F.col(f"_end._m.{m}") - F.when(F.col("_first"), 0).otherwise(F.col(f"prev__m.{m}")) for m in measures}
     return spells.select(
-        "manager_id", "club_id", "season_id", "spell_start", "spell_end",
+        "manager_id", "club_id", "season_id", F.col("ingestion_ts").alias("spell_start"),
+        F.col("_end.ingestion_ts").alias("spell_end"),
         delta["total_games_played"].alias("games"), delta["won"].alias("wins"),
         delta["draw"].alias("draws"), delta["lost"].alias("losses"),
     ).withColumn("win_rate_percent", percent(F.col("wins"), F.col("games")))
@@ -230,8 +230,7 @@ def approx_distinct_players(team_docs: DataFrame, rsd: float = 0.01) -> DataFram
     """
     players = team_docs.select("competition_id", F.explode("teams").alias("t")).select(
         "competition_id", F.explode("t.squad").alias("p"))
-    return (players.where(F.col("p.id").isNotNull()).groupBy("competition_id")
-            .agg(F.approx_count_distinct("p.id", rsd).alias("players_estimate")))
+    return players.groupBy("competition_id").agg(F.approx_count_distinct("p.id", rsd).alias("players_estimate"))
 
 
 def approx_goal_quantiles(scorer_docs: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -1,10 +1,7 @@
 """Week-by-week trend tables over standings and scorer snapshot history.
 
 All of them compare a row with the same entity's previous snapshot in
-``(ingestion_ts, file_path)`` order.  The previous row comes from
-:func:`~pitchline.operators.with_neighbours`: a window partitioned by the entity key
-when entities are small, spread over tasks by exact global positions when one entity
-(a club of a heavily polled competition) is too large for a task.
+``(ingestion_ts, file_path)`` order (see :func:`~pitchline.operators.with_neighbours`).
 """
 
 from __future__ import annotations
@@ -54,7 +51,9 @@ def player_consistency(scorers: DataFrame) -> DataFrame:
     rises = nb.withColumn("_rose", (F.col("c") > F.coalesce(F.col("prev_c"), F.lit(0))).cast("int"))
     per_player = rises.groupBy("competition_id", "season_id", "player_id").agg(
         F.count(F.lit(1)).alias("appearances"), F.sum("_rose").cast("bigint").alias("rises"))
-    return per_player.join(snapshots, ["competition_id", "season_id"]).select(
+    snapshots = snapshots.select(F.col("competition_id").alias("_competition"), F.col("season_id").alias("_season"), "snapshots")
+    same = F.col("competition_id").eqNullSafe(F.col("_competition")) & F.col("season_id").eqNullSafe(F.col("_season"))
+    return per_player.join(snapshots, same).select(
         "competition_id", "season_id", "player_id", "appearances", "rises", "snapshots",
         (F.col("rises") / F.col("snapshots")).alias("consistency"))
 
@@ -63,8 +62,9 @@ def scoring_intensity(standings: DataFrame) -> DataFrame:
     """Goals per game season to date and since the club's previous snapshot."""
     nb = with_neighbours(standings, ["club_id", "season_id"], ORDER,
                          previous=["total_goals_scored", "total_games_played"])
-    goals_since = F.col("total_goals_scored") - F.coalesce(F.col("prev_total_goals_scored"), F.lit(0))
-    games_since = F.col("total_games_played") - F.coalesce(F.col("prev_total_games_played"), F.lit(0))
+    # Before the first snapshot both counts are 0; a NULL in a real snapshot stays unknown.
+    goals_since, games_since = (F.col(c) - F.when(F.col("_first"), 0).otherwise(F.col(f"prev_{c}"))
+                                for c in ("total_goals_scored", "total_games_played"))
     return nb.select(
         "file_path", "club_id", "season_id", "ingestion_ts",
         ratio_2dp(F.col("total_goals_scored"), F.col("total_games_played")).alias("goals_per_game"),

@@ -47,8 +47,7 @@ def _compare_scd2(dim: pd.DataFrame, ref: list[dict], key: str, sk: str, tracked
         assert [canon(v) for v in dim[col]] == [canon(v) for v in ref[col]], col
 
 
-@pytest.mark.parametrize("strategy", ["window", "spread"])
-def test_player_versions_on_built_rows(spark, strategy):
+def test_player_versions_on_built_rows(spark):
     # Made-up squad rows covering A -> B -> A, NULL changes, equal batch times and a replayed file.
     rows = [
         ("f1", _t(0), 1, 10, "ann", "back", None, "x"),
@@ -62,14 +61,13 @@ def test_player_versions_on_built_rows(spark, strategy):
         ("f7", _t(35), 1, 10, "ann", "back", None, "x"),
     ]
     rows_df = _players(spark, rows)
-    dim = gold.dim_players(rows_df, strategy=strategy).toPandas()
+    dim = gold.dim_players(rows_df).toPandas()
     ref = sequential.scd2(rows_df.toPandas(), "player_id", gold.PLAYER_TRACKED)
     _compare_scd2(dim, ref, "player_id", "player_sk", gold.PLAYER_TRACKED)
     assert dim.groupby("player_id")["is_current"].sum().max() == 1
 
 
-@pytest.mark.parametrize("strategy", ["window", "spread"])
-def test_manager_versions_close_replaced_managers(spark, strategy):
+def test_manager_versions_close_replaced_managers(spark):
     # Made-up coach rows: club 10 replaces manager 1 by 2, manager 1 reappears at club 11,
     # then returns to club 10 unchanged and must open a new version.
     rows = [
@@ -85,22 +83,22 @@ def test_manager_versions_close_replaced_managers(spark, strategy):
                          "contract_start_date": F.lit(None).cast("date"),
                          "contract_end_date": F.lit(None).cast("date"), "source": F.lit("teams"),
                          "record_hash": F.sha2(F.concat_ws("|", "file_path", "manager_id"), 256)})
-    dim = gold.dim_managers(df, strategy=strategy).toPandas()
+    dim = gold.dim_managers(df).toPandas()
     ref = sequential.scd2(df.toPandas(), "manager_id", gold.MANAGER_TRACKED, expire_missing_by="club_id")
     _compare_scd2(dim, ref, "manager_id", "manager_sk", gold.MANAGER_TRACKED)
     assert dim.groupby("manager_id")["is_current"].sum().max() == 1
 
 
-@pytest.mark.parametrize(("folder", "strategy"), [("tiny", "spread"), ("odd", "window"), ("odd", "spread")])
-def test_dimensions_equal_sequential_fold_on_feeds(spark, folder, strategy, request):
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_dimensions_equal_sequential_fold_on_feeds(spark, folder, request):
     root = request.getfixturevalue(folder)
     docs = read_feed(spark, root, "teams")
     sp = silver.players_from_docs(docs)
     sm = silver.managers_from_docs(docs)
-    _compare_scd2(gold.dim_players(sp, strategy=strategy).toPandas(),
+    _compare_scd2(gold.dim_players(sp).toPandas(),
                   sequential.scd2(sp.toPandas(), "player_id", gold.PLAYER_TRACKED),
                   "player_id", "player_sk", gold.PLAYER_TRACKED)
-    _compare_scd2(gold.dim_managers(sm, strategy=strategy).toPandas(),
+    _compare_scd2(gold.dim_managers(sm).toPandas(),
                   sequential.scd2(sm.toPandas(), "manager_id", gold.MANAGER_TRACKED, expire_missing_by="club_id"),
                   "manager_id", "manager_sk", gold.MANAGER_TRACKED)
     clubs = gold.dim_clubs(silver.clubs_from_docs(docs)).toPandas().set_index("club_id")
