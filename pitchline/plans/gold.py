@@ -42,29 +42,46 @@ def dim_season(silver_season: DataFrame) -> DataFrame:
     return scd1_fold(rows, "season_id", SEASON_ATTRS)
 
 
+def player_versions(silver_players: DataFrame) -> DataFrame:
+    """A version of a player for every change of a tracked attribute."""
+    return scd2_versions(silver_players, "player_id", PLAYER_TRACKED, ["source", "record_hash"])
+
+
+def numbered_players(versions: DataFrame, sk_offset: int = 0) -> DataFrame:
+    """The player dimension: versions with surrogate keys in the order they opened."""
+    order = ["valid_from", "_open_batch", "player_id"]
+    return with_sequence_number(versions, order, "player_sk", offset=sk_offset).select(*DIM_PLAYER_COLS)
+
+
 def dim_players(silver_players: DataFrame, sk_offset: int = 0) -> DataFrame:
     """Type 2 player dimension: a new version whenever a tracked attribute changes."""
-    versions = scd2_versions(silver_players, "player_id", PLAYER_TRACKED, ["source", "record_hash"])
-    keyed = with_sequence_number(versions, ["valid_from", "_open_batch", "player_id"], "player_sk",
-                                 offset=sk_offset)
-    return keyed.select(*DIM_PLAYER_COLS)
+    return numbered_players(player_versions(silver_players), sk_offset)
 
 
-def dim_managers(silver_managers: DataFrame, sk_offset: int = 0) -> DataFrame:
-    """Type 2 manager dimension; replaced managers of clubs in a batch are closed.
+def manager_versions(silver_managers: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+    """Versions of managers; replaced managers of clubs in a batch are closed.
 
     A manager's version is closed by the first later batch that lists the manager's club
     but not the manager.  Every batch strictly between two rows of one manager lacks
     that manager, so the closing batch is simply the club's next batch, if it comes
-    before the manager's own next row.
+    before the manager's own next row.  ``batches`` has all manager rows of the clubs
+    involved, where ``silver_managers`` has only some managers.
     """
-    nxt = next_batch_of_group(silver_managers, "club_id")
+    nxt = next_batch_of_group(silver_managers if batches is None else batches, "club_id")
     rows = silver_managers.join(nxt, ["club_id", "ingestion_ts", "file_path"], "left")
-    versions = scd2_versions(rows, "manager_id", MANAGER_TRACKED, ["source", "record_hash"],
-                             closed_by=("_group_next_ts", "_group_next_batch"))
-    keyed = with_sequence_number(versions, ["valid_from", "_open_batch", "manager_id"], "manager_sk",
-                                 offset=sk_offset)
-    return keyed.select(*DIM_MANAGER_COLS)
+    return scd2_versions(rows, "manager_id", MANAGER_TRACKED, ["source", "record_hash"],
+                         closed_by=("_group_next_ts", "_group_next_batch"))
+
+
+def numbered_managers(versions: DataFrame, sk_offset: int = 0) -> DataFrame:
+    """The manager dimension: versions with surrogate keys in the order they opened."""
+    order = ["valid_from", "_open_batch", "manager_id"]
+    return with_sequence_number(versions, order, "manager_sk", offset=sk_offset).select(*DIM_MANAGER_COLS)
+
+
+def dim_managers(silver_managers: DataFrame, sk_offset: int = 0) -> DataFrame:
+    """Type 2 manager dimension."""
+    return numbered_managers(manager_versions(silver_managers), sk_offset)
 
 
 def latest_file_per(files: DataFrame, keys: list[str], ts: str = "ingestion_ts") -> DataFrame:

@@ -1,12 +1,12 @@
-"""The weekly warehouse run: landed documents -> bronze -> silver -> gold -> views.
-
-Every layer is written to a :class:`~pitchline.sources.Warehouse` and the next layer
-reads it back, which keeps plans short and makes each step restartable.  Loading is
-idempotent: a registry of loaded files (one row per landed file) is consulted before
-every append, so a rerun, a replayed micro-batch or a resumed job never loads a file
-twice.  Gold tables are recomputed from the whole silver history with the set-based
-dimension operators and published as new versions, so the warehouse after any sequence
-of runs equals one run over all files, whatever order the files landed in.
+"""The warehouse run: landed documents -> bronze -> silver -> gold -> views.
+
+Files are loaded in *loads*: the not-yet-loaded files of one feed.  A load writes its rows
+to every bronze table of the feed and is registered last, and nobody reads the rows of a
+load that isn't registered.  Silver cleans load by load.  Gold recomputes the clubs,
+seasons, players and managers that new loads touch, from all their silver rows, and then
+marks the loads as done.  Each layer therefore knows what it still has to do: a job that
+stopped anywhere goes on where it was, and the result equals one run over all files,
+whatever order they landed in.
 """
 
 from __future__ import annotations
@@ -22,24 +22,28 @@ from pitchline.plans import bronze, gold, quality, silver, views
 from pitchline.session import scratch_path
 from pitchline.sources import Warehouse, read_feed, read_table
 
-# Bronze tables fed by each landing folder, and how they are written.
 BRONZE_TABLES = {
-    "teams": {"bronze_clubs": "append", "bronze_managers": "append",
-              "bronze_players": "overwrite", "bronze_season": "overwrite"},
-    "standings": {"bronze_standings": "overwrite"},
-    "scorers": {"bronze_scorers": "overwrite"},
+    "teams": ["bronze_clubs", "bronze_managers", "bronze_players", "bronze_season"],
+    "standings": ["bronze_standings"],
+    "scorers": ["bronze_scorers"],
 }
+# Each silver table with its bronze source and the function that cleans it, file by file.
 SILVER_TABLES = {
-    "silver_clubs": ("bronze_clubs", silver.clubs, "overwrite"),
-    "silver_managers": ("bronze_managers", silver.managers, "overwrite"),
-    "silver_players": ("bronze_players", silver.players, "overwrite"),
-    "silver_season": ("bronze_season", silver.season, "append"),
-    "silver_standings": ("bronze_standings", silver.standings, "append"),
-    "silver_scorers": ("bronze_scorers", silver.scorers, "overwrite"),
+    "silver_clubs": ("bronze_clubs", silver.clubs),
+    "silver_managers": ("bronze_managers", silver.managers),
+    "silver_players": ("bronze_players", silver.players),
+    "silver_season": ("bronze_season", silver.season),
+    "silver_standings": ("bronze_standings", silver.standings),
+    "silver_scorers": ("bronze_scorers", silver.scorers),
 }
-GOLD_TABLES = ["dim_clubs_scd1", "dim_season_scd1", "dim_managers_scd2", "dim_players_scd2",
-               "fact_standings", "fact_scorers"]
-REGISTRY = "bronze/_loaded_files"
+GOLD_TABLES = {
+    "dim_clubs_scd1": schemas.DIM_CLUBS, "dim_season_scd1": schemas.DIM_SEASON,
+    "dim_managers_scd2": schemas.DIM_MANAGERS, "dim_players_scd2": schemas.DIM_PLAYERS,
+    "fact_standings": None, "fact_scorers": None,
+}
+REGISTRY = "loaded_files"
+REJECTS = "rejected_items"
+REFRESHED = "refreshed_loads"
 
 
 def _extract(feed: str, docs: DataFrame) -> dict[str, DataFrame]:
@@ -51,151 +55,108 @@ def _extract(feed: str, docs: DataFrame) -> dict[str, DataFrame]:
     return {"bronze_scorers": bronze.scorers(docs, with_index=True)}
 
 
-def _write(wh: Warehouse, name: str, rows: DataFrame, mode: str) -> None:
-    """Append new rows to an append table, or publish the old rows plus new ones."""
-    if mode == "append":
-        wh.append(rows.withColumn("batch_id", bronze.batch_id()), name)
-    elif wh.has(name):
-        wh.publish(wh.read(name).unionByName(rows, allowMissingColumns=True), name)
-    else:
-        wh.publish(rows, name)
+def _feed_of(name: str) -> str:
+    source = SILVER_TABLES[name][0] if name in SILVER_TABLES else name
+    return next(feed for feed, tables in BRONZE_TABLES.items() if source in tables)
+
+
+def registered(wh: Warehouse, feed: str) -> list[str]:
+    """The loads of a feed that are complete in all bronze tables."""
+    return [load for load in wh.loads(REGISTRY) if load.endswith(f"-{feed}")]
 
 
 def new_files(wh: Warehouse, feed: str, docs: DataFrame) -> DataFrame:
     """Documents of files not yet loaded for ``feed``, one row per file."""
-    fresh = docs.dropDuplicates(["file_path"])
-    if wh.exists(wh.path(REGISTRY)):
-        loaded = wh.spark.read.parquet(wh.path(REGISTRY)).where(F.col("feed") == feed).select("file_path")
-        fresh = fresh.join(loaded, "file_path", "left_anti")
+    fresh, loads = docs.dropDuplicates(["file_path"]), registered(wh, feed)
+    if loads:
+        fresh = fresh.join(wh.read_loads(REGISTRY, loads).select("file_path"), "file_path", "left_anti")
     return fresh
 
 
 def load_bronze(wh: Warehouse, feed: str, docs: DataFrame) -> int:
-    """Load the not-yet-loaded files of ``docs`` into the feed's bronze tables.
+    """Load the not-yet-loaded files of ``docs`` into the feed's bronze tables, with the items
+    that lack a business key going to the rejects; returns the number of files."""
+    fresh = new_files(wh, feed, docs).persist()
+    files = fresh.count()
+    if files:
+        load = wh.new_load(feed)
+        for name, rows in _extract(feed, fresh).items():
+            wh.write_load(rows, name, load)
+        nothing = {f: wh.spark.createDataFrame([], schema) for f, (_, schema) in schemas.FEEDS.items()}
+        wh.write_load(quality.reject_null_keys(*({**nothing, feed: fresh}[f] for f in BRONZE_TABLES)), REJECTS, load)
+        wh.write_load(fresh.select(F.lit(feed).alias("feed"), "file_path", "competition_id",
+                                   F.col("fetched_at").alias("ingestion_ts"), "landed_at"), REGISTRY, load)
+    fresh.unpersist()
+    return files
+
+
+def has_rows(wh: Warehouse, name: str) -> bool:
+    """Whether a bronze or silver table has any load."""
+    return bool(registered(wh, _feed_of(name)))
+
+
+def read_layer(wh: Warehouse, name: str, loads: Iterable[str] | None = None) -> DataFrame:
+    """A bronze or silver table, or only some loads of it."""
+    return wh.read_loads(name, registered(wh, _feed_of(name)) if loads is None else loads)
+
+
+def refresh_silver(wh: Warehouse) -> None:
+    """Clean the loads that silver doesn't have yet."""
+    for name, (source, clean) in SILVER_TABLES.items():
+        for load in sorted({*registered(wh, _feed_of(name))} - {*wh.loads(name)}):
+            wh.write_load(clean(wh.read_loads(source, [load])), name, load)
 
-    The new files are staged once in the warehouse, every bronze table is derived from
-    the staged copy, the rejected items are appended, and the files are registered last:
-    a stop before registration only causes a harmless reload of the same rows into
-    overwrite tables and a replacement of the same batch partitions of append tables.
-    """
-    fresh = new_files(wh, feed, docs)
-    stage = f"_staging/{feed}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    fresh.write.mode("overwrite").parquet(wh.path(stage))
-    staged = wh.spark.read.schema(schemas.FEEDS[feed][1]).parquet(wh.path(stage))
-    n = staged.count()
-    if n == 0:
-        return 0
-    for name, rows in _extract(feed, staged).items():
-        mode = BRONZE_TABLES[feed][name]
-        if mode == "append":
-            wh.replace_partitions(_with_existing_batches(wh, name, rows), name)
-        else:
-            _write(wh, name, rows, mode)
-    empty = wh.spark.createDataFrame([], schemas.TEAM_DOCS)
-    rejects = quality.reject_null_keys(
-        staged if feed == "teams" else empty,
-        staged if feed == "standings" else wh.spark.createDataFrame([], schemas.STANDING_DOCS),
-        staged if feed == "scorers" else wh.spark.createDataFrame([], schemas.SCORER_DOCS))
-    wh.append(rejects, "rejects/null_keys", partition_by=())
-    registry = staged.select(F.lit(feed).alias("feed"), "file_path", "competition_id",
-                             F.col("fetched_at").alias("ingestion_ts"), "landed_at")
-    wh.append(registry, REGISTRY, partition_by=())
-    return n
-
-
-def _with_existing_batches(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """New rows plus the rows already stored in the batch partitions they touch, so that a
-    partition rewrite replaces a batch with its complete, deduplicated content."""
-    rows = rows.withColumn("batch_id", bronze.batch_id())
-    if not wh.exists(wh.path(name)):
-        return rows
-    stored = wh.spark.read.parquet(wh.path(name))
-    touched = rows.select("batch_id").distinct()
-    kept = stored.join(touched, "batch_id", "left_semi").join(rows.select("file_path").distinct(),
-                                                              "file_path", "left_anti")
-    # Materialised in the shared checkpoint folder: the partitions read here are rewritten next.
-    return kept.unionByName(rows).checkpoint(eager=True)
-
-
-def read_bronze(wh: Warehouse, name: str) -> DataFrame:
-    if BRONZE_TABLES["teams"].get(name) == "append":
-        return wh.spark.read.parquet(wh.path(name)).drop("batch_id")
-    return wh.read(name)
-
-
-def refresh_silver(wh: Warehouse, feeds: Iterable[str] | None = None) -> None:
-    """Rebuild overwrite silver tables and append the new files of append tables.
-
-    ``feeds`` limits the work to the silver tables fed by those landing folders.
-    """
-    sources = {t for f in (feeds or BRONZE_TABLES) for t in BRONZE_TABLES[f]}
-    for name, (source, clean, mode) in SILVER_TABLES.items():
-        if source not in sources or not _has_bronze(wh, source):
-            continue
-        rows = clean(read_bronze(wh, source))
-        if mode == "append":
-            if wh.exists(wh.path(name)):
-                done = wh.spark.read.parquet(wh.path(name)).select("file_path").distinct()
-                rows = rows.join(done, "file_path", "left_anti")
-            wh.append(rows.withColumn("batch_id", bronze.batch_id()), name)
-        else:
-            wh.publish(rows, name)
-
-
-def _has_bronze(wh: Warehouse, name: str) -> bool:
-    return wh.exists(wh.path(name)) and (wh.has(name) or BRONZE_TABLES["teams"].get(name) == "append")
-
-
-def read_silver(wh: Warehouse, name: str) -> DataFrame:
-    if SILVER_TABLES[name][2] == "append":
-        return wh.spark.read.parquet(wh.path(name)).drop("batch_id")
-    return wh.read(name)
-
-
-# Gold tables that depend on each landing folder.
-GOLD_INPUTS = {
-    "teams": {"dim_clubs_scd1", "dim_season_scd1", "dim_managers_scd2", "dim_players_scd2",
-              "fact_standings", "fact_scorers"},
-    "standings": {"fact_standings"},
-    "scorers": {"fact_scorers"},
-}
 
+def _rebuilt(wh: Warehouse, name: str, key: str, touched: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored rows of untouched keys and the new rows of the touched ones."""
+    return wh.read(name).join(touched, key, "left_anti").unionByName(new) if wh.has(name) else new
 
-def refresh_gold(wh: Warehouse, build_ts: dt.datetime | None = None, feeds: Iterable[str] | None = None) -> None:
-    """Recompute dimensions and facts from the silver history and publish them.
 
-    ``feeds`` limits the work to the gold tables that depend on those landing folders.
-    Tables whose silver inputs do not exist yet (a first run that has loaded only some
-    feeds) are left as they are.
+def refresh_gold(wh: Warehouse, build_ts: dt.datetime | None = None) -> None:
+    """Bring the dimensions and facts up to date with the loads that are new to them.
+
+    Type 1 rows and type 2 versions are recomputed for touched keys only.  Surrogate keys
+    follow the order of all versions, so a late file renumbers them, and the facts, which
+    carry them, are written anew.
     """
+    loads = {feed: sorted({*registered(wh, feed)} - {*wh.loads(REFRESHED)}) for feed in BRONZE_TABLES}
+    for name, schema in GOLD_TABLES.items():
+        if schema is not None:
+            wh.ensure(name, schema)
+    if not any(loads.values()):
+        return
     ts = F.lit(build_ts or dt.datetime.now(dt.timezone.utc))
-    wh.ensure("dim_clubs_scd1", schemas.DIM_CLUBS)
-    wh.ensure("dim_season_scd1", schemas.DIM_SEASON)
-    wh.ensure("dim_managers_scd2", schemas.DIM_MANAGERS)
-    wh.ensure("dim_players_scd2", schemas.DIM_PLAYERS)
-    wanted = {t for f in (feeds or GOLD_INPUTS) for t in GOLD_INPUTS[f]}
-    have = {name for name in SILVER_TABLES if wh.exists(wh.path(name))}
-    have = {n for n in have if {"silver_clubs": "dim_clubs_scd1", "silver_season": "dim_season_scd1",
-                                "silver_managers": "dim_managers_scd2", "silver_players": "dim_players_scd2",
-                                "silver_standings": "fact_standings", "silver_scorers": "fact_scorers"}[n] in wanted}
-    if "silver_clubs" in have:
-        wh.publish(gold.dim_clubs(read_silver(wh, "silver_clubs")), "dim_clubs_scd1")
-    if "silver_season" in have:
-        wh.publish(gold.dim_season(read_silver(wh, "silver_season")), "dim_season_scd1")
-    if "silver_managers" in have:
-        wh.publish(gold.dim_managers(read_silver(wh, "silver_managers")), "dim_managers_scd2")
-    if "silver_players" in have:
-        wh.publish(gold.dim_players(read_silver(wh, "silver_players")), "dim_players_scd2",
-                   cluster_by="player_id")
+
+    def touched(name: str, key: str) -> DataFrame:
+        return read_layer(wh, name, loads["teams"]).where(F.col(key).isNotNull()).select(key).distinct()
+
+    if loads["teams"]:
+        for name, source, key, build in (("dim_clubs_scd1", "silver_clubs", "club_id", gold.dim_clubs),
+                                         ("dim_season_scd1", "silver_season", "season_id", gold.dim_season)):
+            keys = touched(source, key)
+            wh.publish(_rebuilt(wh, name, key, keys, build(read_layer(wh, source).join(keys, key, "left_semi"))), name)
+        rows, keys = read_layer(wh, "silver_players"), touched("silver_players", "player_id")
+        versions = gold.player_versions(rows.join(keys, "player_id", "left_semi"))
+        wh.publish(_rebuilt(wh, "player_versions", "player_id", keys, versions), "player_versions")
+        wh.publish(gold.numbered_players(wh.read("player_versions")), "dim_players_scd2", cluster_by="player_id")
+        # A club's new file can close the version of anyone who ever managed the club.
+        rows = read_layer(wh, "silver_managers")
+        keys = rows.join(touched("silver_clubs", "club_id"), "club_id", "left_semi").select("manager_id").distinct()
+        own = rows.join(keys, "manager_id", "left_semi")
+        batches = rows.join(own.select("club_id").distinct(), "club_id", "left_semi")
+        wh.publish(_rebuilt(wh, "manager_versions", "manager_id", keys, gold.manager_versions(own, batches)), "manager_versions")
+        wh.publish(gold.numbered_managers(wh.read("manager_versions")), "dim_managers_scd2")
     players = wh.read("dim_players_scd2")
-    if "silver_standings" in have:
-        wh.publish(gold.fact_standings(read_silver(wh, "silver_standings"), players,
-                                       wh.read("dim_managers_scd2"), ts), "fact_standings")
-    if "silver_scorers" in have:
-        scorer_files = wh.spark.read.parquet(wh.path(REGISTRY)).where(F.col("feed") == "scorers").select(
-            "file_path", "competition_id", "ingestion_ts")
-        wh.publish(gold.fact_scorers(read_silver(wh, "silver_scorers"), scorer_files, players, ts),
-                   "fact_scorers")
+    if has_rows(wh, "silver_standings") and (loads["teams"] or loads["standings"]):
+        wh.publish(gold.fact_standings(read_layer(wh, "silver_standings"), players, wh.read("dim_managers_scd2"), ts),
+                   "fact_standings")
+    if has_rows(wh, "silver_scorers") and (loads["teams"] or loads["scorers"]):
+        files = wh.read_loads(REGISTRY, registered(wh, "scorers")).select("file_path", "competition_id", "ingestion_ts")
+        wh.publish(gold.fact_scorers(read_layer(wh, "silver_scorers"), files, players, ts), "fact_scorers")
+    for feed, done in loads.items():
+        for load in done:
+            wh.write_load(wh.spark.createDataFrame([(feed, load)], "feed string, load string")
+                          .withColumn("completed_at", F.current_timestamp()), REFRESHED, load)
 
 
 class WarehouseGold(gold.Gold):
@@ -238,60 +199,55 @@ def register_warehouse_views(wh: Warehouse) -> dict[str, DataFrame]:
     return views.register_views(WarehouseGold(wh))
 
 
-def table_counts(wh: Warehouse, names: Iterable[str] | None = None) -> DataFrame:
+def table_counts(wh: Warehouse) -> DataFrame:
     """Row count of every written bronze, silver and gold table."""
-    names = list(names) if names is not None else [
-        *[n for tables in BRONZE_TABLES.values() for n in tables], *SILVER_TABLES, *GOLD_TABLES]
-    rows = []
-    for name in names:
-        if name in SILVER_TABLES:
-            df = read_silver(wh, name) if wh.exists(wh.path(name)) else None
-        elif name.startswith("bronze_"):
-            df = read_bronze(wh, name) if _has_bronze(wh, name) else None
-        else:
-            df = wh.read(name) if wh.has(name) else None
-        rows.append((name, int(df.count()) if df is not None else 0))
-    return wh.spark.createDataFrame(rows, "table_name string, row_count bigint")
-
-
-def materialize_features(wh: Warehouse) -> None:
-    """Store the club features used by segmentation as a table."""
+    counts = []
+    for name in [*(n for tables in BRONZE_TABLES.values() for n in tables), *SILVER_TABLES]:
+        counts.append((name, read_layer(wh, name).count() if has_rows(wh, name) else 0))
+    for name in GOLD_TABLES:
+        counts.append((name, wh.read(name).count() if wh.has(name) else 0))
+    return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def refresh(wh: Warehouse, build_ts: dt.datetime | None = None) -> DataFrame:
+    """Take every registered load through silver, gold, features and views."""
     from pitchline.plans import segmentation
 
-    if wh.has("fact_standings") and wh.has("dim_clubs_scd1"):
-        wh.publish(segmentation.club_features(wh.read("fact_standings"), wh.read("dim_clubs_scd1")),
-                   "club_features", files=1)
+    refresh_silver(wh)
+    refresh_gold(wh, build_ts)
+    if wh.has("fact_standings"):
+        wh.publish(segmentation.club_features(wh.read("fact_standings"), wh.read("dim_clubs_scd1")), "club_features")
+        if wh.has("fact_scorers"):
+            register_warehouse_views(wh)
+    return table_counts(wh)
 
 
-def run_batch(spark: SparkSession, root: str, warehouse: str,
-              build_ts: dt.datetime | None = None) -> DataFrame:
+def run_batch(spark: SparkSession, root: str, warehouse: str, build_ts: dt.datetime | None = None) -> DataFrame:
     """Take every enabled manifest entry's landed files through all layers."""
     wh = Warehouse(spark, warehouse)
     ingest(spark, root, wh)
-    refresh_silver(wh)
-    refresh_gold(wh, build_ts)
-    materialize_features(wh)
-    register_warehouse_views(wh)
-    return table_counts(wh)
+    return refresh(wh, build_ts)
+
+
+def enabled_only(docs: DataFrame, root: str, feed: str) -> DataFrame:
+    """Documents of the competitions whose manifest entry for ``feed`` is enabled."""
+    manifest = read_table(docs.sparkSession, root, "landing_manifest")
+    enabled = manifest.where(F.col("enabled") & (F.col("folder") == feed)).select("competition_id").distinct()
+    return docs.join(enabled, "competition_id", "left_semi")
 
 
 def ingest(spark: SparkSession, root: str, wh: Warehouse) -> None:
     """Load the landed files of every enabled manifest entry into bronze."""
-    manifest = read_table(spark, root, "landing_manifest")
     for feed in schemas.FEEDS:
-        enabled = manifest.where(F.col("enabled") & (F.col("folder") == feed)).select("competition_id").distinct()
-        # The manifest grows with the number of competitions; Spark broadcasts it only
-        # when its measured size allows.
-        docs = read_feed(spark, root, feed).join(enabled, "competition_id", "left_semi")
-        load_bronze(wh, feed, docs)
+        load_bronze(wh, feed, enabled_only(read_feed(spark, root, feed), root, feed))
 
 
 def manifest_report(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     """Files loaded per manifest entry (0 for disabled entries or entries with no files)."""
-    manifest = read_table(spark, root, "landing_manifest")
-    loaded = (wh.spark.read.parquet(wh.path(REGISTRY)).groupBy(F.col("feed").alias("folder"), "competition_id")
-              .agg(F.countDistinct("file_path").alias("_n")) if wh.exists(wh.path(REGISTRY))
-              else spark.createDataFrame([], "folder string, competition_id bigint, _n bigint"))
+    manifest, loads = read_table(spark, root, "landing_manifest"), wh.loads(REGISTRY)
+    files = wh.read_loads(REGISTRY, loads) if loads else spark.createDataFrame(
+        [], "feed string, competition_id bigint, file_path string")
+    loaded = files.groupBy(F.col("feed").alias("folder"), "competition_id").agg(F.countDistinct("file_path").alias("_n"))
     return manifest.join(loaded, ["folder", "competition_id"], "left").select(
         "endpoint", "folder", "competition_id", "enabled",
         F.when(F.col("enabled"), F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0))

@@ -1,115 +1,95 @@
-"""Versioned Parquet tables for the bronze, silver and gold layers.
-
-There is no transactional table format here, so a table that is replaced is written as
-a new version folder (``<table>/v=<n>``) and readers take the newest version that has a
-``_SUCCESS`` marker.  A job therefore never overwrites a path that its own plan reads,
-and a failed write leaves the previous version in place.  Append tables are plain
-folders partitioned by ``batch_id``; appends are made idempotent by the caller, which
-writes only files not yet present.
+"""Parquet tables for the bronze, silver and gold layers.
+
+There are two kinds.  A *versioned* table is replaced as a whole: each state is a new
+folder (``<table>/v=<n>``) and readers take the newest one with a ``_SUCCESS`` marker.  A
+table of *loads* grows: each load is a folder of its own (``<table>/load=<id>``) and
+readers name the loads they want.  No job writes to a folder that exists, so a stop leaves
+nothing half-written in sight, and a repeated write gets a folder of its own.
+
+The number of files follows from the amount of data: Spark merges and splits the output of
+a write to its advisory partition size.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
 class Warehouse:
-    """A folder of layer tables, addressed by ``<layer>/<name>``."""
+    """A folder of tables, addressed by name."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_table: int = 4):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.files_per_table = files_per_table
 
     # -- file system helpers (Hadoop API, so any cluster file system works) --
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return jpath.getFileSystem(conf), jpath
+    def _folders(self, name: str, prefix: str) -> dict[str, bool]:
+        """Subfolders of a table by what follows ``prefix``, and whether each is complete."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        base = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = base.getFileSystem(conf)
+        if not fs.exists(base):
+            return {}
+        leaves = [s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()]
+        return {leaf.removeprefix(prefix): bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{leaf}/_SUCCESS")))
+                for leaf in sorted(leaves) if leaf.startswith(prefix)}
 
     def exists(self, path: str) -> bool:
-        fs, jpath = self._fs(path)
-        return bool(fs.exists(jpath))
-
-    def _versions(self, name: str) -> list[int]:
-        base = f"{self.root}/{name}"
-        fs, jpath = self._fs(base)
-        if not fs.exists(jpath):
-            return []
-        found = []
-        for status in fs.listStatus(jpath):
-            leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith("v="):
-                marker = f"{base}/{leaf}/_SUCCESS"
-                if self.exists(marker):
-                    found.append(int(leaf[2:]))
-        return sorted(found)
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return bool(jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    # -- versioned tables --
     def current_path(self, name: str) -> str | None:
-        versions = self._versions(name)
-        if versions:
-            return f"{self.root}/{name}/v={versions[-1]:08d}"
-        if self.exists(f"{self.root}/{name}/_SUCCESS"):
-            return f"{self.root}/{name}"
-        return None
+        complete = [v for v, done in self._folders(name, "v=").items() if done]
+        return f"{self.path(name)}/v={complete[-1]}" if complete else None
 
     def has(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    # -- reads --
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         path = self.current_path(name)
         if path is None:
-            if schema is None:
-                raise FileNotFoundError(f"table {name} does not exist in {self.root}")
-            return self.spark.createDataFrame([], schema)
+            raise FileNotFoundError(f"table {name} does not exist in {self.root}")
         return self.spark.read.parquet(path)
 
-    # -- writes --
     def ensure(self, name: str, schema: T.StructType) -> None:
         """Create an empty typed table if the table is absent."""
         if not self.has(name):
             self.publish(self.spark.createDataFrame([], schema), name)
 
-    def publish(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = (),
-                cluster_by: str | None = None, files: int | None = None) -> str:
+    def publish(self, df: DataFrame, name: str, cluster_by: str | None = None) -> str:
         """Write ``df`` as the next version of ``name`` and return its path.
 
-        Output is compacted into few files by a rebalance (no single writer task), or
-        range-partitioned and sorted by ``cluster_by`` so that files hold disjoint,
-        ordered key ranges and readers skip files by Parquet min/max statistics.
+        With ``cluster_by``, files hold separate ranges of that column, in order, so that
+        readers skip files by their minima and maxima.
         """
-        versions = self._versions(name)
-        target = f"{self.root}/{name}/v={(versions[-1] + 1) if versions else 1:08d}"
-        n = files or self.files_per_table
-        if cluster_by is not None:
-            out = df.repartitionByRange(n, cluster_by).sortWithinPartitions(cluster_by)
-        elif partition_by:
-            out = df.repartition(*partition_by)
+        used = self._folders(name, "v=")
+        target = f"{self.path(name)}/v={int(max(used, default='0')) + 1:08d}"
+        if cluster_by is None:
+            df.hint("rebalance").write.parquet(target)
         else:
-            out = df.repartition(n)
-        writer = out.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+            df.repartitionByRange(cluster_by).sortWithinPartitions(cluster_by).write.parquet(target)
         return target
 
-    def append(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ("batch_id",)) -> None:
-        """Append rows to a partitioned append table (callers pass only new files)."""
-        out = df.repartition(*partition_by) if partition_by else df
-        writer = out.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}")
-
-    def replace_partitions(self, df: DataFrame, name: str,
-                           partition_by: tuple[str, ...] = ("batch_id",)) -> None:
-        """Rewrite only the batch partitions present in ``df`` (replay of a batch)."""
-        (df.repartition(*partition_by).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(f"{self.root}/{name}"))
+    # -- tables of loads --
+    def new_load(self, feed: str) -> str:
+        """A load id that no other load has; ids sort by time and end in the feed's name."""
+        return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{feed}"
+
+    def loads(self, name: str) -> list[str]:
+        """The complete loads of a table."""
+        return [load for load, done in self._folders(name, "load=").items() if done]
+
+    def write_load(self, df: DataFrame, name: str, load: str) -> None:
+        df.hint("rebalance").write.parquet(f"{self.path(name)}/load={load}")
+
+    def read_loads(self, name: str, loads: Iterable[str]) -> DataFrame:
+        """Rows of the given complete loads."""
+        return self.spark.read.parquet(*[f"{self.path(name)}/load={load}" for load in loads])

@@ -13,6 +13,7 @@ from pitchline.operators import latest_per_key
 from pitchline.plans import pipeline, reports, silver
 from pitchline.session import scratch_path
 from pitchline.sources import Warehouse
+from pitchline.sources.documents import table_path
 
 LATEST = ["fetched_at", "file_path"]
 
@@ -122,8 +123,8 @@ def stream_raw_to_bronze(spark: SparkSession, source: str, state_dir: str | None
     rows = []
     for tables in pipeline.BRONZE_TABLES.values():
         for name in tables:
-            if pipeline._has_bronze(wh, name):
-                df = pipeline.read_bronze(wh, name)
+            if pipeline.has_rows(wh, name):
+                df = pipeline.read_layer(wh, name)
                 rows.append((name, df.select("file_path").distinct().count(), df.count()))
             else:
                 rows.append((name, 0, 0))
@@ -142,21 +143,19 @@ def stream_manager_changes(spark: SparkSession, source: str, state_dir: str | No
     log_cols = ["club_id", "file_path", "changed_at", "previous_manager_id", "new_manager_id"]
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        rows = silver.managers_from_docs(batch).select("club_id", "file_path", "ingestion_ts", "manager_id")
-        if wh.has("manager_rows"):
-            history = wh.read("manager_rows")
-            rows = rows.join(history.select("file_path").distinct(), "file_path", "left_anti")
-            history = history.unionByName(rows)
-        else:
-            history = rows
-        path = wh.publish(history, "manager_rows")
-        history = spark.read.parquet(path)
+        rows = silver.managers_from_docs(batch).select("club_id", "file_path", "ingestion_ts", "manager_id").persist()
+        known = wh.loads("manager_rows")
+        fresh = rows.join(wh.read_loads("manager_rows", known).select("file_path").distinct(), "file_path",
+                          "left_anti") if known else rows
+        wh.write_load(fresh, "manager_rows", wh.new_load("teams"))
+        # The clubs of the whole batch, known files included: after a stop the log may lack them.
         touched = rows.select("club_id").where(F.col("club_id").isNotNull()).distinct()
-        fresh = reports.manager_changes(history.join(touched, "club_id", "left_semi")).select(*log_cols)
+        history = wh.read_loads("manager_rows", wh.loads("manager_rows")).join(touched, "club_id", "left_semi")
+        changes = reports.manager_changes(history).select(*log_cols)
         if wh.has("manager_changes"):
-            kept = wh.read("manager_changes").join(touched, "club_id", "left_anti")
-            fresh = kept.unionByName(fresh)
-        wh.publish(fresh, "manager_changes")
+            changes = wh.read("manager_changes").join(touched, "club_id", "left_anti").unionByName(changes)
+        wh.publish(changes, "manager_changes")
+        rows.unpersist()
 
     run_feed_stream(spark, source, "teams", wh.root, handle, "manager_changes", max_files_per_trigger)
     if wh.has("manager_changes"):
@@ -170,23 +169,15 @@ def incremental_refresh(spark: SparkSession, source: str, warehouse: str | None
     """Stream newly landed files through every layer, keeping the warehouse equal to a
     full batch run; returns the row count of every written table.
 
-    Each micro-batch loads its new files into bronze and silver, recomputes the gold
-    tables that depend on its feed from the silver history (so late files land in fetch
-    order) and writes a completion marker for the micro-batch.
+    Each micro-batch registers its new files in bronze.  Once the streams are drained, every
+    registered load that silver or gold doesn't have yet goes through them, also one left
+    by a run that stopped, and is marked as done.  A manifest in ``source`` is honoured.
     """
     wh = Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))
+    listed = wh.exists(table_path(source, "landing_manifest"))
     for feed in schemas.FEEDS:
-        def handle(batch: DataFrame, epoch: int, feed: str = feed) -> None:
-            if pipeline.load_bronze(wh, feed, batch) == 0:
-                return
-            pipeline.refresh_silver(wh, [feed])
-            pipeline.refresh_gold(wh, feeds=[feed])
-            marker = spark.createDataFrame([(feed, epoch)], "feed string, epoch bigint")
-            wh.append(marker.withColumn("completed_at", F.current_timestamp()), "_completed_batches",
-                      partition_by=())
+        def handle(batch: DataFrame, _epoch: int, feed: str = feed) -> None:
+            pipeline.load_bronze(wh, feed, pipeline.enabled_only(batch, source, feed) if listed else batch)
 
         run_feed_stream(spark, source, feed, wh.root, handle, f"refresh_{feed}", max_files_per_trigger)
-    if wh.exists(wh.path(pipeline.REGISTRY)):
-        pipeline.register_warehouse_views(wh)
-    return pipeline.table_counts(wh)
-
+    return pipeline.refresh(wh)

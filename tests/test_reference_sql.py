@@ -99,7 +99,9 @@ def test_query_matches_reference_sql(spark, tiny, con, name):
 
 @pytest.mark.parametrize("name", ["silver_managers", "silver_players", "silver_standings", "dim_managers_scd2",
                                   "competition_summary", "goals_by_section", "reject_null_keys",
-                                  "scorer_squad_reconciliation", "manager_spell_record", "league_standing"])
+                                  "scorer_squad_reconciliation", "manager_spell_record", "league_standing",
+                                  "player_consistency", "club_form_28_days", "scoring_intensity", "fact_standings",
+                                  "standing_movement", "manager_changes", "player_transfers", "validate_standings"])
 def test_query_matches_reference_sql_on_odd_rows(spark, odd, odd_con, name):
     reference.compare(QUERIES[name](spark, odd), odd_con, reference_sql.QUERIES[name])
 
@@ -108,7 +110,7 @@ def test_weekly_run_counts_match_and_rerun_is_idempotent(spark, tiny, con, tmp_p
     warehouse = str(tmp_path / "warehouse")
     first = pipeline.weekly_batch_run(spark, tiny, warehouse)
     reference.compare(first, con, reference_sql.TABLE_ROW_COUNTS)
-    before = spark.read.parquet(f"{warehouse}/dim_players_scd2/v=00000002").orderBy("player_sk").collect()
+    before = pipeline.Warehouse(spark, warehouse).read("dim_players_scd2").orderBy("player_sk").collect()
     second = pipeline.weekly_batch_run(spark, tiny, warehouse)
     assert sorted(first.collect()) == sorted(second.collect())
     latest = pipeline.Warehouse(spark, warehouse).read("dim_players_scd2").orderBy("player_sk").collect()
