@@ -23,7 +23,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition.value)
         for ids, texts in rows_of(batches, "doc_id", "text"):
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([len(encoder.encode(t)) // 4 for t in texts], pa.int64())],
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([len(encoder.encode(t)) for t in texts], pa.int64())],
                                   ["doc_id", "n_tokens"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

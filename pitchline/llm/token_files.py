@@ -79,17 +79,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
     """
     with open(os.fspath(tokenizer_file), encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = END_ID.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, offset, block = TextEncoder(definition.value), TaskContext.get().partitionId(), 0, 0
-        streams = ((i, np.frombuffer(encoder.encode(t) + end, "<u4")) for ids, texts in rows_of(batches, "doc_id", "text")
+        streams = ((i, np.append(encoder.encode(t), np.uint32(END_ID))) for ids, texts in rows_of(batches, "doc_id", "text")
                    for i, t in zip(ids, texts))
         for group in _groups(_blocks(streams), AT_ONCE):
             rows = []
             for (ids, documents), payload in zip(group, encode([ids for ids, _ in group])):
                 rows.append({"part": part, "block": block, "offset": offset, "n_ids": len(ids), "documents": documents,
-                             "crc32": zlib.crc32(ids.tobytes()), "payload": payload})
+                             "crc32": zlib.crc32(ids.astype("<u4").tobytes()), "payload": payload})
                 offset, block = offset + len(ids), block + 1
             yield pa.RecordBatch.from_pylist(rows, schema=FILE)
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import re
+import json
 
 import numpy as np
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
-BLANK = re.compile(r" (?=\S)")
 #: How byte-level tokenizers split a text before merging.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-COMMON = regex.compile("[\n!-~À-ÖØ-öø-ÿ]+")  # ASCII and Latin-1 letters: the same in every version of Unicode
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+COMMON = regex.compile("[\t\n\r -~À-ÖØ-öø-ÿ]*")  # ASCII and Latin-1 letters: the same in every version of Unicode
 CACHED_WORDS = 400_000
 
 
@@ -28,10 +28,6 @@ def shown_bytes(text: str, alphabet: dict[int, str]) -> str:
     return text.encode("utf-8").decode("latin-1").translate(alphabet)
 
 
-class Irregular(Exception):
-    """A blank that isn't followed by a word."""
-
-
 class Kept(dict):
     """A cache that starts anew when it is full."""
 
@@ -42,48 +38,28 @@ class Kept(dict):
         return value
 
 
-class WordIds(Kept):
-    """Ids of words with a blank before them, as little-endian bytes, encoded when first met."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.model, self.pieces = tokenizer, tokenizer.model, Kept()
-        self.alphabet = dict(enumerate(byte_alphabet()))
-        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-    def encoded(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def piece(self, piece: str) -> bytes:
-        known = self.pieces.get(piece)
-        if known is None:
-            tokens = self.model.tokenize(shown_bytes(piece, self.alphabet))
-            known = self.pieces.keep(piece, b"".join(t.id.to_bytes(4, "little") for t in tokens))
-        return known
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise Irregular
-        if COMMON.fullmatch(word) and not any(s in word for s in self.special):
-            return self.keep(word, b"".join(map(self.piece, SPLIT.findall(" " + word))))
-        return self.keep(word, self.encoded(" " + word))
-
-
 class TextEncoder:
-    """Encodes texts with the tokenizer library, each word only once.
+    """Encodes texts as the tokenizer library does.
 
-    Byte-level tokenizers split a text before every blank that a word follows, so the
-    pieces between such blanks can be encoded one by one.
+    Where a file numbers its tokens in the order of its merges, as byte-level files do, the
+    ids are merge ranks, and a faster encoder gives the same ids.  It takes the texts of
+    common characters; the library takes those with others, whose classes differ between
+    versions of Unicode, and those with a special token written out.
     """
 
     def __init__(self, definition: str):
-        self.words = WordIds(Tokenizer.from_str(definition))
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers; none for NULL."""
-        first, *words = (text or "").split(" ")
-        try:
-            rest = b"".join(map(self.words.__getitem__, words))
-        except Irregular:
-            first, *words = BLANK.split(text)
-            rest = b"".join(self.words.encoded(" " + w) for w in words)
-        return self.words.encoded(first) + rest
+        self.library = Tokenizer.from_str(definition)
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        model = json.loads(definition)["model"]
+        merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+        byte_of = {c: b for b, c in enumerate(byte_alphabet())}
+        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in model["vocab"].items() if t not in self.special}
+        self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}) \
+            if merged == sorted(merged) else None
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Ids as unsigned 32-bit integers; none for NULL."""
+        text = text or ""
+        if self.fast and COMMON.fullmatch(text) and not any(s in text for s in self.special):
+            return self.fast.encode_to_numpy(text, disallowed_special=())
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
