@@ -367,8 +367,10 @@ SCORING_INTENSITY = cte(**SILVER) + f"""
 SELECT file_path, club_id, season_id, ingestion_ts, {ratio2('total_goals_scored', 'total_games_played')}
     AS goals_per_game, goals_since_previous, games_since_previous,
   {ratio2('goals_since_previous', 'games_since_previous')} AS recent_goals_per_game
-FROM (SELECT *, total_goals_scored - coalesce(lag(total_goals_scored) OVER w, 0) AS goals_since_previous,
-        total_games_played - coalesce(lag(total_games_played) OVER w, 0) AS games_since_previous
+FROM (SELECT *, total_goals_scored - CASE WHEN row_number() OVER w = 1 THEN 0 ELSE lag(total_goals_scored) OVER w END
+          AS goals_since_previous,
+        total_games_played - CASE WHEN row_number() OVER w = 1 THEN 0 ELSE lag(total_games_played) OVER w END
+          AS games_since_previous
       FROM s_standings WINDOW w AS (PARTITION BY club_id, season_id ORDER BY ingestion_ts, file_path))"""
 
 PLAYER_CONSISTENCY = cte(**SILVER) + """
@@ -381,7 +383,7 @@ FROM (SELECT competition_id, season_id, player_id, count(*) AS appearances,
             FROM (SELECT *, coalesce(goals, 0) + coalesce(assists, 0) AS c FROM s_scorers))
       GROUP BY ALL) p
 JOIN (SELECT competition_id, season_id, count(DISTINCT file_path) AS snapshots FROM s_scorers GROUP BY ALL) s
-  ON p.competition_id = s.competition_id AND p.season_id = s.season_id"""
+  ON p.competition_id = s.competition_id AND p.season_id IS NOT DISTINCT FROM s.season_id"""
 
 MANAGER_WIN_TREND = cte(**FACTS) + f"""
 SELECT manager_sk, manager_id, club_id, season_id, file_path, ingestion_ts, win_rate_percent,
@@ -431,7 +433,7 @@ CLUB_FORM_28_DAYS = cte(**SILVER) + """
 SELECT s.club_id, s.season_id, s.points, b.points AS points_28_days_before, s.points - b.points AS form_points
 FROM (SELECT * FROM s_standings QUALIFY row_number() OVER (PARTITION BY club_id, season_id
         ORDER BY ingestion_ts DESC, file_path DESC) = 1) s
-LEFT JOIN LATERAL (SELECT x.points FROM s_standings x WHERE x.club_id = s.club_id AND x.season_id = s.season_id
+LEFT JOIN LATERAL (SELECT x.points FROM s_standings x WHERE x.club_id = s.club_id AND x.season_id IS NOT DISTINCT FROM s.season_id
                    AND x.ingestion_ts <= s.ingestion_ts - INTERVAL 28 DAY
                    ORDER BY x.ingestion_ts DESC, x.file_path DESC LIMIT 1) b ON true"""
 
@@ -695,6 +697,52 @@ SELECT competition_id, season_id, player_id, club_id, ingestion_ts AS fetched_at
 FROM s_scorers QUALIFY row_number() OVER (PARTITION BY competition_id, season_id, player_id
                                           ORDER BY ingestion_ts DESC, file_path DESC) = 1"""
 
+MATCHES = {
+    "listed": """SELECT m.id AS match_id, competition_id, season.id AS season_id, m.matchday AS matchday,
+        CASE WHEN regexp_full_match(m.utcDate, '\\d{4}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\dZ')
+          THEN try_strptime(m.utcDate, '%Y-%m-%dT%H:%M:%SZ') END AS kickoff_at,
+        m.status AS status, m.homeTeam.id AS home_club_id, m.awayTeam.id AS away_club_id,
+        m.score.fullTime.home AS home_goals, m.score.fullTime.away AS away_goals,
+        file_path, fetched_at AS ingestion_ts, i
+      FROM (SELECT *, unnest(matches) AS m, generate_subscripts(matches, 1) AS i FROM match_docs)""",
+    "f_matches": """SELECT * EXCLUDE i FROM listed
+      WHERE match_id IS NOT NULL AND home_club_id <> away_club_id
+      QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY ingestion_ts DESC, file_path DESC, i) = 1""",
+    "sides": """SELECT match_id, competition_id, season_id, kickoff_at, home_club_id AS club_id, home_goals AS scored,
+        away_goals AS conceded FROM f_matches WHERE status = 'FINISHED' AND home_goals + away_goals IS NOT NULL
+      UNION ALL SELECT match_id, competition_id, season_id, kickoff_at, away_club_id, away_goals, home_goals
+        FROM f_matches WHERE status = 'FINISHED' AND home_goals + away_goals IS NOT NULL""",
+    "res": """SELECT *, CASE WHEN scored > conceded THEN 3 WHEN scored = conceded THEN 1 ELSE 0 END AS pts FROM sides""",
+}
+
+FACT_MATCHES = cte(**MATCHES) + "SELECT * FROM f_matches"
+
+CLUB_HEAD_TO_HEAD = cte(**MATCHES) + """
+SELECT a.competition_id, a.club_id AS club_a_id, b.club_id AS club_b_id, count(*) AS matches,
+  count(*) FILTER (a.pts = 3) AS wins_a, count(*) FILTER (a.pts = 1) AS draws, count(*) FILTER (b.pts = 3) AS wins_b,
+  CAST(sum(a.pts) AS BIGINT) AS points_a, CAST(sum(b.pts) AS BIGINT) AS points_b,
+  CAST(sum(a.scored) AS BIGINT) AS goals_a, CAST(sum(b.scored) AS BIGINT) AS goals_b
+FROM res a JOIN res b ON a.match_id = b.match_id AND a.club_id < b.club_id GROUP BY ALL"""
+
+CLUB_MATCH_FORM = cte(**MATCHES) + """
+SELECT match_id, club_id, competition_id, season_id, kickoff_at, count(*) OVER w AS matches_in_window,
+  CAST(sum(pts) OVER w AS BIGINT) AS points_in_window, CAST(sum(scored) OVER w AS BIGINT) AS goals_scored,
+  CAST(sum(conceded) OVER w AS BIGINT) AS goals_conceded
+FROM res WHERE kickoff_at IS NOT NULL WINDOW w AS (PARTITION BY club_id, competition_id, season_id
+  ORDER BY kickoff_at, match_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
+
+RECONCILE_STANDINGS_WITH_MATCHES = cte(**SILVER, **MATCHES) + """,
+latest AS (SELECT * FROM s_standings WHERE season_id IS NOT NULL
+           QUALIFY rank() OVER (PARTITION BY season_id ORDER BY ingestion_ts DESC, file_path DESC) = 1)
+SELECT t.season_id, t.club_id, t.competition_id, t.total_games_played AS table_games, count(r.pts) AS match_games,
+  t.points AS table_points, CAST(coalesce(sum(r.pts), 0) AS BIGINT) AS match_points,
+  t.total_games_played - count(r.pts) AS games_difference,
+  CAST(t.points - coalesce(sum(r.pts), 0) AS BIGINT) AS points_difference,
+  CAST(t.total_goals_scored - coalesce(sum(r.scored), 0) AS BIGINT) AS goals_scored_difference,
+  CAST(t.total_goals_conceded - coalesce(sum(r.conceded), 0) AS BIGINT) AS goals_conceded_difference
+FROM latest t LEFT JOIN res r ON r.season_id = t.season_id AND r.club_id = t.club_id AND r.kickoff_at < t.ingestion_ts
+GROUP BY t.season_id, t.club_id, t.competition_id, t.total_games_played, t.points, t.total_goals_scored, t.total_goals_conceded"""
+
 QUERIES = {
     "bronze_clubs": BRONZE_CLUBS,
     "bronze_managers": BRONZE_MANAGERS,
@@ -742,6 +790,10 @@ QUERIES = {
     "changed_players_between_fetches": CHANGED_PLAYERS_BETWEEN_FETCHES,
     "landing_inventory": LANDING_INVENTORY,
     "late_landing_report": LATE_LANDING_REPORT,
+    "fact_matches": FACT_MATCHES,
+    "club_head_to_head": CLUB_HEAD_TO_HEAD,
+    "club_match_form": CLUB_MATCH_FORM,
+    "reconcile_standings_with_matches": RECONCILE_STANDINGS_WITH_MATCHES,
     "validate_standings": VALIDATE_STANDINGS,
     "reject_null_keys": REJECT_NULL_KEYS,
     "invalid_dates_report": INVALID_DATES_REPORT,

@@ -95,6 +95,16 @@ SCORER_DOCS = _struct(
     ("scorers", T.ArrayType(SCORER)),
 )
 
+MATCH_DOCS = _struct(
+    *LANDING_FIELDS,
+    ("season", _struct(("id", _L))),
+    ("matches", T.ArrayType(_struct(
+        ("id", _L), ("utcDate", _S), ("status", _S), ("matchday", _L),
+        ("homeTeam", _struct(("id", _L))), ("awayTeam", _struct(("id", _L))),
+        ("score", _struct(("fullTime", _struct(("home", _L), ("away", _L))))),
+    ))),
+)
+
 LANDING_MANIFEST = _struct(
     ("endpoint", _S), ("folder", _S), ("file_name", _S), ("competition_id", _L),
     ("enabled", T.BooleanType()),

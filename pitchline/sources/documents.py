@@ -33,8 +33,9 @@ def read_feed(spark: SparkSession, root: str, feed: str, fields: list[str] | Non
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read a small reference table (``landing_manifest``, ``competition_list``)."""
+    """Read a table that isn't one of the three feeds, such as ``landing_manifest``."""
     declared = {
+        "match_docs": schemas.MATCH_DOCS,
         "landing_manifest": schemas.LANDING_MANIFEST,
         "competition_list": schemas.COMPETITION_LIST,
     }.get(table)

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["team_docs", "standing_docs", "scorer_docs", "landing_manifest", "competition_list"]
+TABLES = ["team_docs", "standing_docs", "scorer_docs", "match_docs", "landing_manifest", "competition_list"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -9,6 +9,7 @@ from pitchline import streaming
 from pitchline.plans import (
     bronze,
     gold,
+    matches,
     pipeline,
     quality,
     reference_sql,
@@ -78,6 +79,10 @@ QUERIES = {
     "cluster_dim_players": pipeline.cluster_dim_players,
     "apply_attribute_overrides": pipeline.apply_attribute_overrides,
     "ingest_manifest": pipeline.ingest_manifest,
+    "fact_matches": matches.fact_matches_query,
+    "club_head_to_head": matches.club_head_to_head_query,
+    "club_match_form": matches.club_match_form_query,
+    "reconcile_standings_with_matches": matches.reconcile_standings_with_matches_query,
 }
 ORDERED = {"scorer_leaderboard", "top_clubs_by_points"}
 
@@ -100,8 +105,9 @@ def test_query_matches_reference_sql(spark, tiny, con, name):
 @pytest.mark.parametrize("name", ["silver_managers", "silver_players", "silver_standings", "dim_managers_scd2",
                                   "competition_summary", "goals_by_section", "reject_null_keys",
                                   "scorer_squad_reconciliation", "manager_spell_record", "league_standing",
-                                  "player_consistency", "club_form_28_days", "scoring_intensity", "fact_standings",
-                                  "standing_movement", "manager_changes", "player_transfers", "validate_standings"])
+                                  "player_consistency", "club_form_28_days", "scoring_intensity",
+                                  "standing_movement", "manager_changes", "player_transfers", "validate_standings", "fact_matches", "club_head_to_head", "club_match_form",
+                                  "reconcile_standings_with_matches"])
 def test_query_matches_reference_sql_on_odd_rows(spark, odd, odd_con, name):
     reference.compare(QUERIES[name](spark, odd), odd_con, reference_sql.QUERIES[name])
 
