@@ -11,11 +11,12 @@ NumPy steps through one id of all blocks at a time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 IDS = 1 << 16  # ids are below this
 SINGLE, WIDE, KINDS = 512, 127, 1024  # frequencies are kept for each id below SINGLE, then for every WIDE ids
-GROUP = 32  # kinds that a search looks at together; GROUP ** 2 == KINDS
 TOTAL = 28  # bits of the whole probability range
 COUNTED = 14  # bits of the frequencies' total
 SURE = 3840  # highest share, of 4096, that a prediction can earn
@@ -24,8 +25,8 @@ LEVELS = np.array([400, 1200, 2000, 2600, 3000, 3300, 3500, 3600], np.int32)  #
 U = np.uint64
 LOW_END, HIGH_END, WORD = U(1 << 32), U(1 << 48), U(16)
 
-_ids = np.arange(IDS, dtype=np.int32)
-KIND = np.where(_ids < SINGLE, _ids, SINGLE + (_ids - SINGLE) // WIDE).astype(np.int32)
+_ids = np.arange(IDS)
+KIND = np.where(_ids < SINGLE, _ids, SINGLE + (_ids - SINGLE) // WIDE)
 PLACE = np.where(_ids < SINGLE, 0, (_ids - SINGLE) % WIDE).astype(np.int32)
 SIZE = np.bincount(KIND).astype(np.int32)
 FIRST = np.flatnonzero(PLACE == 0).astype(np.int32)
@@ -33,16 +34,17 @@ FIRST = np.flatnonzero(PLACE == 0).astype(np.int32)
 
 class Mixture:
     """The adaptive model of some blocks.  Blocks are sorted by length, the longest first, so
-    that those still running are always the first ones.  Tables are flat, block after block."""
+    that those still running are always the first ones.  Tables are flat, block after block, and
+    hold 32-bit numbers; what indexes them has 64 bits, which NumPy looks up fastest."""
 
     def __init__(self, blocks: int):
-        self.rows = np.arange(blocks, dtype=np.int32)
+        self.rows = np.arange(blocks)
+        self.bases, self.levels, self.cells = self.rows * CONTEXTS, self.rows * len(LEVELS), self.rows * KINDS
         prior = SIZE * 3000 // (FIRST + 300) + 1  # small ids are frequent ones
         self.counts = np.tile(prior.astype(np.int32), (blocks, 1))
-        self.last = np.zeros((2, blocks * CONTEXTS), np.int32)
-        self.trust = np.zeros((2, blocks * CONTEXTS), np.int32)
+        self.seen = np.zeros((2, blocks * CONTEXTS), np.int32)  # the id that came last, and past successes above it
         self.earned = np.tile(LEVELS, (2, blocks))
-        self.before = np.zeros((2, blocks), np.int32)
+        self.before = np.zeros((2, blocks), np.int64)
         self.step = 0
         self.refresh(blocks)
 
@@ -56,13 +58,11 @@ class Mixture:
 
     def predict(self, running: int) -> None:
         """Predicted ids and the boundaries of their probability, for the first blocks."""
-        one, two = self.before[0, :running], self.before[1, :running]
-        base, levels = self.rows[:running] * CONTEXTS, self.rows[:running] * len(LEVELS)
-        mixed = one * 31
-        self.slots = (base + (mixed + two * 1009) % CONTEXTS, base + mixed % CONTEXTS)
-        self.guess = [self.last[i][s] for i, s in enumerate(self.slots)]
-        self.level = [self.trust[i][s] for i, s in enumerate(self.slots)]
-        self.at = [levels + level for level in self.level]
+        one, base = self.before[0, :running] * 31, self.bases[:running]
+        self.slots = (base + (one + self.before[1, :running] * 1009 & CONTEXTS - 1), base + (one & CONTEXTS - 1))
+        seen = [self.seen[i][slot] for i, slot in enumerate(self.slots)]
+        self.guess, self.level = [x & IDS - 1 for x in seen], [x >> 16 for x in seen]
+        self.at = [self.levels[:running] + level for level in self.level]
         self.share = [self.earned[i][at] for i, at in enumerate(self.at)]
         self.first = self.share[0] << TOTAL - 12
         second = ((1 << TOTAL) - self.first >> 12) * self.share[1]
@@ -72,7 +72,7 @@ class Mixture:
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of the probability interval of each id."""
         self.kind = KIND[ids]
-        self.cell = self.rows[:len(ids)] * KINDS + self.kind
+        self.cell = self.cells[:len(ids)] + self.kind
         share = self.shares[self.cell]
         width = self.unit * share // SIZE[self.kind]
         start = self.second + self.unit * (self.ends.ravel()[self.cell] - share) + width * PLACE[ids]
@@ -82,16 +82,16 @@ class Mixture:
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The id whose interval holds each value."""
-        rows, rest = self.rows[:len(value)], value - self.second
-        count = np.clip(rest // self.unit, 0, (1 << COUNTED) - 1)[:, None]
-        ends = self.ends[:len(value)]
-        group = np.minimum((ends[:, GROUP - 1::GROUP] <= count).sum(1), GROUP - 1)
-        inside = (self.ends.reshape(-1, GROUP)[rows * GROUP + group] <= count).sum(1)
-        kind = np.minimum(group * GROUP + inside, KINDS - 1)
-        cell = rows * KINDS + kind
+        rest, ends, first = value - self.second, self.ends.ravel(), self.cells[:len(value)]
+        count, cell, jump = rest // self.unit, first - 1, KINDS // 2
+        while jump:  # halve the kinds that may hold the value
+            cell = cell + jump * (ends[cell + jump] <= count)
+            jump //= 2
+        cell += 1
+        kind = cell - first
         share, size = self.shares[cell], SIZE[kind]
         width = np.maximum(self.unit * share // size, 1)
-        place = np.clip((rest - self.unit * (self.ends.ravel()[cell] - share)) // width, 0, size - 1)
+        place = np.minimum((rest - self.unit * (ends[cell] - share)) // width, size - 1)
         return np.where(value < self.first, self.guess[0], np.where(value < self.second, self.guess[1], FIRST[kind] + place))
 
     def learn(self, ids: np.ndarray) -> None:
@@ -99,8 +99,7 @@ class Mixture:
         for i, (slot, hit) in enumerate(zip(self.slots, self.hit)):
             change = np.where(hit, SURE, 16) - self.share[i] >> 4
             self.earned[i][self.at[i]] += change if i == 0 else change * ~self.hit[0]
-            self.trust[i][slot] = np.minimum(self.level[i] + 1, len(LEVELS) - 1) * hit
-            self.last[i][slot] = ids
+            self.seen[i][slot] = ids | (np.minimum(self.level[i] + 1, len(LEVELS) - 1) * hit << 16)
         self.counts.ravel()[self.cell] += 32
         running = len(ids)
         self.before[1, :running], self.before[0, :running] = self.before[0, :running], ids
@@ -112,10 +111,25 @@ class Mixture:
 def _settled(low: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Blocks whose next 16 bits are known.  Where an interval has become small around a
     boundary, it is cut at the boundary."""
-    known = (low ^ (low + size)) < HIGH_END
-    small = ~known & (size < LOW_END)
-    size[small] = (~low[small] + U(1)) & (LOW_END - U(1))
-    return np.flatnonzero(known | small)
+    ready = (low ^ (low + size)) < HIGH_END
+    small = size < LOW_END
+    if small.any():
+        small &= ~ready
+        size[small] = (~low[small] + U(1)) & (LOW_END - U(1))
+        ready |= small
+    return np.flatnonzero(ready)
+
+
+def _shifted(low: np.ndarray, size: np.ndarray) -> Iterator[np.ndarray]:
+    """Move each block's interval on by 16 bits as long as they are known; yields the blocks
+    that move, before they do."""
+    ready = _settled(low, size)
+    while len(ready):
+        yield ready
+        low[ready], size[ready] = lows, sizes = low[ready] << WORD, size[ready] << WORD
+        again = _settled(lows, sizes)
+        size[ready] = sizes
+        ready = ready[again]
 
 
 def _running(lengths: np.ndarray) -> np.ndarray:
@@ -128,7 +142,7 @@ def encode(blocks: list[np.ndarray]) -> list[bytes]:
     lengths = np.fromiter(map(len, blocks), np.int64, len(blocks))
     order = np.argsort(-lengths, kind="stable")
     lengths = lengths[order]
-    ids = np.zeros((len(blocks), int(lengths.max(initial=0))), np.int32)
+    ids = np.zeros((len(blocks), int(lengths.max(initial=0))), np.int64)
     for row, block in enumerate(order):
         if blocks[block].max(initial=0) >= IDS:
             raise ValueError(f"token ids must be below {IDS}")
@@ -143,11 +157,9 @@ def encode(blocks: list[np.ndarray]) -> list[bytes]:
         unit = size[:running] >> U(TOTAL)
         low[:running] += unit * start.astype(U)
         size[:running] = unit * width.astype(U)
-        while len(ready := _settled(low[:running], size[:running])):
+        for ready in _shifted(low[:running], size[:running]):
             out[ready, at[ready]] = low[ready] >> U(48)
             at[ready] += 1
-            low[ready] <<= WORD
-            size[ready] <<= WORD
         model.learn(now)
     for shift in (48, 32, 16, 0):
         out[np.arange(len(blocks)), at] = low >> U(shift) & U(0xFFFF)
@@ -179,11 +191,9 @@ def decode(coded: list[bytes], counts: list[int]) -> list[np.ndarray]:
         start, width = model.interval(found)
         low[:running] += unit * start.astype(U)
         size[:running] = unit * width.astype(U)
-        while len(ready := _settled(low[:running], size[:running])):
-            code[ready] = code[ready] << WORD | words[ready, at[ready]].astype(U)
+        for ready in _shifted(low[:running], size[:running]):
+            code[ready] = code[ready] << WORD | words[ready, at[ready]]
             at[ready] += 1
-            low[ready] <<= WORD
-            size[ready] <<= WORD
         model.learn(found)
         now[:running] = found
     decoded = [np.zeros(0, np.uint32)] * len(coded)
