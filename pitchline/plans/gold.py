@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchline.operators import latest_per_key, scd1_fold, scd2_versions, with_sequence_number
+from pitchline.operators import changed_columns, latest_per_key, scd1_fold, scd2_versions, with_sequence_number
 from pitchline.operators.scd import next_batch_of_group
 from pitchline.plans import bronze, silver
 from pitchline.sources import read_feed
@@ -277,3 +277,15 @@ def player_version_history(spark: SparkSession, root: str) -> DataFrame:
         "player_id", F.row_number().over(ordered).alias("version_number"), "player_sk",
         "club_id", "position", "player_nationality", "valid_from", "valid_to", "is_current",
     )
+
+
+def manager_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each manager in validity order, with the attributes that changed."""
+    order = Window.partitionBy("manager_id").orderBy("valid_from", "manager_sk")
+    before = {c: F.lag(c).over(order) for c in MANAGER_TRACKED}
+    number = F.row_number().over(order)
+    changed = F.when(number == 1, F.array().cast("array<string>")).otherwise(
+        changed_columns(before, {c: F.col(c) for c in MANAGER_TRACKED}))
+    return Gold(spark, root).dim_managers().select(
+        "manager_id", number.alias("version_number"), "manager_sk", "club_id", "manager_name", "contract_start_date",
+        "contract_end_date", "valid_from", "valid_to", "is_current", changed.alias("changed_columns"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pitchline import schemas
 from pitchline.plans import bronze, gold, quality, silver, views
 from pitchline.session import scratch_path
-from pitchline.sources import Warehouse, read_feed, read_table
+from pitchline.sources import Warehouse, read_feed, read_json_feed, read_table
 
 BRONZE_TABLES = {
     "teams": ["bronze_clubs", "bronze_managers", "bronze_players", "bronze_season"],
@@ -236,6 +236,14 @@ def enabled_only(docs: DataFrame, root: str, feed: str) -> DataFrame:
     return docs.join(enabled, "competition_id", "left_semi")
 
 
+def json_run(spark: SparkSession, folders: str, warehouse: str, build_ts: dt.datetime | None = None) -> DataFrame:
+    """Take landed JSON files through all layers; ``folders`` has one folder for each feed."""
+    wh = Warehouse(spark, warehouse)
+    for feed in schemas.FEEDS:
+        load_bronze(wh, feed, read_json_feed(spark, folders, feed))
+    return refresh(wh, build_ts)
+
+
 def ingest(spark: SparkSession, root: str, wh: Warehouse) -> None:
     """Load the landed files of every enabled manifest entry into bronze."""
     for feed in schemas.FEEDS:
@@ -275,35 +283,40 @@ def cluster_dim_players(spark: SparkSession, root: str, warehouse: str | None =
     return spark.read.parquet(path)
 
 
-def apply_overrides(dim: DataFrame, overrides: Iterable[tuple[int, str, object]]) -> DataFrame:
-    """Replace listed (club_id, column, value) cells; the later entry wins, NULL allowed."""
-    items = list(overrides)
-    if not items:
-        return dim
-    spark = dim.sparkSession
-    unknown = {c for _, c, _ in items} - set(gold.CLUB_ATTRS)
-    if unknown:
-        raise ValueError(f"not attribute columns of the club dimension: {sorted(unknown)}")
-    rows = [(int(k), c, None if v is None else str(v), i) for i, (k, c, v) in enumerate(items)]
-    table = spark.createDataFrame(rows, "club_id bigint, col string, value string, seq int")
-    last = (table.groupBy("club_id", "col").agg(F.max_by("value", "seq").alias("value"))
-            .groupBy("club_id").pivot("col", sorted({c for _, c, _ in items}))
-            .agg(F.first(F.struct(F.lit(True).alias("set"), F.col("value").alias("value")))))
-    cols = [c for c in sorted({c for _, c, _ in items})]
-    # The override list is a user parameter of a handful of cells, so broadcasting it is safe.
-    joined = dim.join(F.broadcast(last.select("club_id", *[F.col(c).alias(f"_o_{c}") for c in cols])),
-                      "club_id", "left")
+def apply_overrides(dim: DataFrame, overrides: Iterable[tuple[int, str, object]], key: str = "club_id",
+                    columns: list[str] = gold.CLUB_ATTRS) -> DataFrame:
+    """Replace listed (key, column, value) cells; the later entry wins, NULL allowed.
+
+    ``overrides`` is a short list that a person writes, so it becomes part of the expression.
+    """
+    cells: dict[str, dict[int, object]] = {}
+    for value_of, column, value in overrides:
+        if column not in columns:
+            raise ValueError(f"{column} can't be corrected in a dimension of {key}")
+        cells.setdefault(column, {})[int(value_of)] = value
     types = dict(dim.dtypes)
-    out = joined.withColumns({
-        c: F.when(F.col(f"_o_{c}.set"), F.col(f"_o_{c}.value").cast(types[c])).otherwise(F.col(c))
-        for c in cols})
-    return out.select(*dim.columns)
+
+    def corrected(column: str) -> F.Column:
+        out = F.col(column)
+        for value_of, value in cells.get(column, {}).items():
+            out = F.when(F.col(key) == value_of, F.lit(value).cast(types[column])).otherwise(out)
+        return out.alias(column)
+
+    return dim.select(*map(corrected, dim.columns))
 
 
-def apply_attribute_overrides(spark: SparkSession, root: str,
-                              overrides: Iterable[tuple[int, str, object]] = (),
+def apply_attribute_overrides(spark: SparkSession, root: str, overrides: Iterable[tuple[int, str, object]] = (),
                               warehouse: str | None = None) -> DataFrame:
     """Club dimension with explicit attribute corrections, written to the warehouse."""
     wh = Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))
     corrected = apply_overrides(gold.Gold(spark, root).dim_clubs(), overrides)
     return spark.read.parquet(wh.publish(corrected, "dim_clubs_scd1"))
+
+
+def apply_season_overrides(spark: SparkSession, root: str,
+                           overrides: Iterable[tuple[int, str, object]] = ((9001, "season_year", 2026),),
+                           warehouse: str | None = None) -> DataFrame:
+    """Season dimension with explicit corrections, such as the year, written to the warehouse."""
+    wh = Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))
+    corrected = apply_overrides(gold.Gold(spark, root).dim_season(), overrides, "season_id", gold.SEASON_ATTRS)
+    return spark.read.parquet(wh.publish(corrected, "dim_season_scd1"))

@@ -6,13 +6,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions import club_name_key, normalize_text, parse_loose_date
 from pitchline.operators.relational import least_of_later
 from pitchline.plans import bronze
-from pitchline.sources import distinct_files, read_feed
+from pitchline.session import scratch_path
+from pitchline.sources import Warehouse, distinct_files, read_feed, read_table
 
 FEED_NAMES = ("teams", "standings", "scorers")
 
@@ -79,6 +80,24 @@ def late_landing_report(feeds: dict[str, DataFrame]) -> DataFrame:
         "feed", "file_path", "competition_id", "fetched_at", "landed_at", "newer_files_before")
 
 
+def feed_gaps(manifest: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
+    """Longest runs of weeks, within the span of a competition's files, without a file of an
+    enabled feed.  Weeks start on Monday; each feed is first reduced to its weeks."""
+    weeks = _union([docs.select("competition_id", F.lit(feed).alias("folder"),
+                                F.date_trunc("week", "fetched_at").cast("date").alias("week")).distinct()
+                    for feed, docs in feeds.items()])
+    spans = weeks.groupBy("competition_id").agg(F.min("week").alias("first"), F.max("week").alias("last"))
+    wanted = manifest.where(F.col("enabled") & F.col("folder").isin(*feeds)).select("competition_id", "folder").distinct()
+    due = wanted.join(spans, "competition_id").select(
+        "competition_id", "folder", F.explode(F.sequence("first", "last", F.expr("interval 7 days"))).alias("week"))
+    missing = due.join(weeks, ["competition_id", "folder", "week"], "left_anti")
+    # Within a run of weeks, the week less its place in the order is always the same day.
+    place = F.row_number().over(Window.partitionBy("competition_id", "folder").orderBy("week"))
+    runs = missing.withColumn("run", F.date_sub("week", (7 * place).cast("int")))
+    return runs.groupBy("competition_id", "folder", "run").agg(
+        F.min("week").alias("gap_start"), F.max("week").alias("gap_end"), F.count(F.lit(1)).alias("weeks_missing")).drop("run")
+
+
 STANDING_RULES = {
     "null_team_id": lambda: F.col("team_id").isNull(),
     "games_mismatch": lambda: F.col("won") + F.col("draw") + F.col("lost") != F.col("played_games"),
@@ -196,9 +215,16 @@ def late_landing_report_query(spark: SparkSession, root: str) -> DataFrame:
     return late_landing_report(_feeds(spark, root))
 
 
-def validate_standings_query(spark: SparkSession, root: str) -> DataFrame:
-    """Standings entries failing a league rule."""
-    return validate_standings(bronze.standings(read_feed(spark, root, "standings", bronze.STANDING_FIELDS)))
+def validate_standings_query(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Standings entries failing a league rule, written to the warehouse's quarantine table."""
+    wh = Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))
+    failing = validate_standings(bronze.standings(read_feed(spark, root, "standings", bronze.STANDING_FIELDS)))
+    return spark.read.parquet(wh.publish(failing, "quarantined_standings"))
+
+
+def feed_gaps_query(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of weeks in which an enabled feed of a competition was not fetched."""
+    return feed_gaps(read_table(spark, root, "landing_manifest"), _feeds(spark, root))
 
 
 def reject_null_keys_query(spark: SparkSession, root: str) -> DataFrame:

@@ -715,6 +715,18 @@ MATCHES = {
     "res": """SELECT *, CASE WHEN scored > conceded THEN 3 WHEN scored = conceded THEN 1 ELSE 0 END AS pts FROM sides""",
 }
 
+FEED_GAPS = """
+WITH wk AS (SELECT DISTINCT competition_id, 'teams' AS folder, CAST(date_trunc('week', fetched_at) AS DATE) AS week FROM team_docs
+  UNION SELECT competition_id, 'standings', CAST(date_trunc('week', fetched_at) AS DATE) FROM standing_docs
+  UNION SELECT competition_id, 'scorers', CAST(date_trunc('week', fetched_at) AS DATE) FROM scorer_docs),
+due AS (SELECT m.competition_id, m.folder, CAST(unnest(generate_series(a, b, INTERVAL 7 DAY)) AS DATE) AS week
+  FROM (SELECT DISTINCT competition_id, folder FROM landing_manifest WHERE enabled AND folder IN ('teams', 'standings', 'scorers')) m
+  JOIN (SELECT competition_id, min(week) AS a, max(week) AS b FROM wk GROUP BY ALL) s ON m.competition_id = s.competition_id),
+gone AS (SELECT *, week - CAST(7 * row_number() OVER (PARTITION BY competition_id, folder ORDER BY week) AS INTEGER) AS run
+  FROM (SELECT * FROM due EXCEPT SELECT competition_id, folder, week FROM wk))
+SELECT competition_id, folder, min(week) AS gap_start, max(week) AS gap_end, count(*) AS weeks_missing
+FROM gone GROUP BY competition_id, folder, run"""
+
 FACT_MATCHES = cte(**MATCHES) + "SELECT * FROM f_matches"
 
 CLUB_HEAD_TO_HEAD = cte(**MATCHES) + """
@@ -790,6 +802,7 @@ QUERIES = {
     "changed_players_between_fetches": CHANGED_PLAYERS_BETWEEN_FETCHES,
     "landing_inventory": LANDING_INVENTORY,
     "late_landing_report": LATE_LANDING_REPORT,
+    "feed_gaps": FEED_GAPS,
     "fact_matches": FACT_MATCHES,
     "club_head_to_head": CLUB_HEAD_TO_HEAD,
     "club_match_form": CLUB_MATCH_FORM,

@@ -16,7 +16,7 @@ from pitchline.operators import (
     top_n,
     with_neighbours,
 )
-from pitchline.plans import bronze
+from pitchline.plans import bronze, silver
 from pitchline.plans.gold import PLAYER_TRACKED, Gold, latest_file_per
 
 ORDER = ["ingestion_ts", "file_path"]
@@ -248,23 +248,41 @@ def approx_goal_quantiles(scorer_docs: DataFrame, accuracy: int = 10000) -> Data
         "season_year", "scorers", F.col("_q")[0].alias("goals_p50"), F.col("_q")[1].alias("goals_p90"))
 
 
+def tables_of_latest_files(standing_docs: DataFrame, keys: list[str]) -> DataFrame:
+    """Silver standings of each key's latest file only.
+
+    Files are picked from the documents before their tables are flattened and cleaned; one
+    whose first group names no club gives no rows, so it can't be the latest.
+    """
+    docs = standing_docs.withColumn("season_id", F.col("season.id")).where(
+        F.exists(F.get("standings", F.lit(0))["table"], lambda entry: entry["team"]["id"].isNotNull()))
+    latest = docs.groupBy(*keys).agg(F.max(F.struct("fetched_at", "file_path")).alias("_l")).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col("_l.file_path").alias("_file"))
+    same = [F.col("file_path") == F.col("_file"), *[F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]]
+    return silver.standings_from_docs(docs.join(latest, same, "left_semi").drop("season_id"))
+
+
 # -- queries over a folder of landed document tables --
 
+def _standing_docs(spark: SparkSession, root: str) -> DataFrame:
+    return Gold(spark, root).docs("standings", bronze.STANDING_FIELDS)
+
+
 def season_final_table_query(spark: SparkSession, root: str) -> DataFrame:
     """Final league table of every finished season."""
-    g = Gold(spark, root)
-    return season_final_table(g.silver_standings(), g.dim_season())
+    return season_final_table(tables_of_latest_files(_standing_docs(spark, root), ["season_id"]), Gold(spark, root).dim_season())
 
 
 def league_table_as_of_query(spark: SparkSession, root: str,
                              as_of: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """League tables as they stood at ``as_of``."""
-    return league_table_as_of(Gold(spark, root).silver_standings(), as_of)
+    before = _standing_docs(spark, root).where(F.col("fetched_at") <= F.lit(as_of))
+    return league_table_as_of(tables_of_latest_files(before, ["competition_id"]), as_of)
 
 
 def points_gap_to_leader_query(spark: SparkSession, root: str) -> DataFrame:
     """Points gap to the leader in every competition's latest table."""
-    return points_gap_to_leader(Gold(spark, root).silver_standings())
+    return points_gap_to_leader(tables_of_latest_files(_standing_docs(spark, root), ["competition_id"]))
 
 
 def club_form_28_days_query(spark: SparkSession, root: str) -> DataFrame:
@@ -310,7 +328,7 @@ def squad_roster_outer_query(spark: SparkSession, root: str) -> DataFrame:
 
 def competition_summary_query(spark: SparkSession, root: str) -> DataFrame:
     """Per competition and season summary of the latest table."""
-    return competition_summary(Gold(spark, root).silver_standings())
+    return competition_summary(tables_of_latest_files(_standing_docs(spark, root), ["competition_id", "season_id"]))
 
 
 def first_seen_players_query(spark: SparkSession, root: str) -> DataFrame:

@@ -31,8 +31,8 @@ def test_player_extraction_reads_only_needed_nested_fields(spark, tiny):
 
 
 def test_as_of_filter_reaches_the_scan_side(spark, tiny):
-    df = reports.league_table_as_of_query(spark, tiny)
-    assert "ingestion_ts" in _plan(df) or "fetched_at" in _plan(df)
+    scans = re.findall(r"PushedFilters: \[(.*?)\]", _plan(reports.league_table_as_of_query(spark, tiny)))
+    assert scans and all("LessThanOrEqual(fetched_at" in pushed for pushed in scans)
 
 
 def test_windows_over_entities_are_partitioned(spark, tiny):
@@ -42,4 +42,4 @@ def test_windows_over_entities_are_partitioned(spark, tiny):
             if "Window [" in line and "windowspecdefinition" in line:
                 spec = line.split("windowspecdefinition(", 1)[1]
                 # An entity window names its partition keys before the ordering.
-                assert not spec.startswith(("ingestion_ts", "valid_from")) or "_seq_part" in line, line
+                assert not spec.startswith(("ingestion_ts", "valid_from")), line

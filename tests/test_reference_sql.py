@@ -79,6 +79,7 @@ QUERIES = {
     "cluster_dim_players": pipeline.cluster_dim_players,
     "apply_attribute_overrides": pipeline.apply_attribute_overrides,
     "ingest_manifest": pipeline.ingest_manifest,
+    "feed_gaps": quality.feed_gaps_query,
     "fact_matches": matches.fact_matches_query,
     "club_head_to_head": matches.club_head_to_head_query,
     "club_match_form": matches.club_match_form_query,
@@ -106,7 +107,8 @@ def test_query_matches_reference_sql(spark, tiny, con, name):
                                   "competition_summary", "goals_by_section", "reject_null_keys",
                                   "scorer_squad_reconciliation", "manager_spell_record", "league_standing",
                                   "player_consistency", "club_form_28_days", "scoring_intensity",
-                                  "standing_movement", "manager_changes", "player_transfers", "validate_standings", "fact_matches", "club_head_to_head", "club_match_form",
+                                  "standing_movement", "manager_changes", "player_transfers", "validate_standings", "feed_gaps", "league_table_as_of",
+                                  "points_gap_to_leader", "season_final_table", "fact_matches", "club_head_to_head", "club_match_form",
                                   "reconcile_standings_with_matches"])
 def test_query_matches_reference_sql_on_odd_rows(spark, odd, odd_con, name):
     reference.compare(QUERIES[name](spark, odd), odd_con, reference_sql.QUERIES[name])
