@@ -27,7 +27,7 @@ ANCHOR = 8  # words in an anchor shingle
 ROWS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))  # one multiplier for each row of the sketch
 BASES = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))  # of the two window hashes
 BLOCK_BITS = 17  # cells of one sketch block, as a power of two
-WORDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 18
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
