@@ -1,7 +1,8 @@
 """Command line: ``python -m pitchline <job> --landing DIR --warehouse DIR``.
 
-Jobs: ``batch`` (the weekly run over every landed file) and ``stream`` (incremental
-refresh of newly landed files; run it again to resume).  Both print the row count of
+Jobs: ``batch`` (the weekly run over every landed file), ``stream`` (incremental refresh of
+newly landed files; run it again to resume) and ``json`` (landed JSON files, in a folder for
+each feed).  All print the row count of
 every written table.
 """
 
@@ -16,7 +17,7 @@ from pitchline.streaming import incremental_refresh
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pitchline", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["batch", "stream"])
+    parser.add_argument("job", choices=["batch", "stream", "json"])
     parser.add_argument("--landing", required=True, help="folder of landed document tables")
     parser.add_argument("--warehouse", required=True, help="warehouse folder (shared storage)")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
@@ -25,6 +26,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("pitchline", master=args.master)
     if args.job == "batch":
         counts = pipeline.run_batch(spark, args.landing, args.warehouse)
+    elif args.job == "json":
+        counts = pipeline.json_run(spark, args.landing, args.warehouse)
     else:
         counts = incremental_refresh(spark, args.landing, args.warehouse, args.max_files_per_trigger)
     for row in counts.collect():

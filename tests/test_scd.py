@@ -121,3 +121,18 @@ def test_sequence_number_equals_global_row_number(spark):
         (F.col("id") * 7919 % 5000).alias("a"), (F.col("id") % 3).alias("b"))
     numbered = with_sequence_number(df, ["a", "b"], "n", offset=10).orderBy("a", "b").collect()
     assert [r["n"] for r in numbered] == list(range(11, 5011))
+
+
+def test_facts_carry_the_version_in_post(spark, tiny):
+    """Each snapshot has the manager version valid then, each scorer the current player version."""
+    g = gold.Gold(spark, tiny)
+    managers = [r for r in g.dim_managers().collect()]
+    rows = g.fact_standings().collect()
+    for row in rows:
+        valid = [m.manager_sk for m in managers if m.club_id == row.club_id and m.valid_from <= row.ingestion_ts
+                 and (m.valid_to is None or row.ingestion_ts < m.valid_to)]
+        assert row.manager_sk == max(valid, default=None)
+    assert rows and len({(r.file_path, r.club_id) for r in rows}) == len(rows)
+    current = {r.player_id: r.player_sk for r in g.dim_players().where("is_current").collect()}
+    scorers = g.fact_scorers().collect()
+    assert scorers and all(current[r.player_id] == r.player_sk for r in scorers)
