@@ -24,6 +24,9 @@ from pitchline.llm.tables import stored
 LEAF = 256
 SHARD_ROWS = 20_000
 QUERY_ROWS = 1_000
+FOUND_COLUMNS = "length int, block int, query_id long, vec_id long, score long"
+FOUND = pa.schema([("length", pa.int32()), ("block", pa.int32()), ("query_id", pa.int64()), ("vec_id", pa.int64()),
+                   ("score", pa.int64())])
 EXACT = 2**53  # integers up to here are exact as floating-point numbers
 
 
@@ -130,7 +133,6 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
                     .select("length", F.col("part").alias("block"), F.col("body").alias("queries")), "queries")
     shards = trees.select("length", "part", "parts", "body")
     first = shards.join(blocks, "length").where(F.pmod("block", "parts") == F.col("part"))
-    schema = "length int, block int, query_id long, vec_id long, score long"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,17 +146,15 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
                 yield pa.record_batch([
                     pa.array(np.full(total, row["length"], np.int32)), pa.array(np.full(total, row["block"], np.int32)),
                     pa.array(np.repeat(ids, counts)), pa.array(np.concatenate([f for f, _ in found])),
-                    pa.array(np.concatenate([s for _, s in found]))], schema=SCHEMA)
+                    pa.array(np.concatenate([s for _, s in found]))], schema=FOUND)
 
-    SCHEMA = pa.schema([("length", pa.int32()), ("block", pa.int32()), ("query_id", pa.int64()), ("vec_id", pa.int64()),
-                        ("score", pa.int64())])
-    nearby = stored(first.repartition("length", "part", "block").mapInArrow(search, schema), "nearby")
+    nearby = stored(first.repartition("length", "part", "block").mapInArrow(search, FOUND_COLUMNS), "nearby")
     bounds = (nearby.groupBy("length", "block", "query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least"))
               .where(F.col("n") == k).groupBy("length", "block")
               .agg(F.collect_list("query_id").alias("asked"), F.collect_list("least").alias("least")))
     others = (shards.join(blocks, "length").where(F.pmod("block", "parts") != F.col("part"))
               .join(bounds, ["length", "block"], "left"))
-    rest = others.repartition("length", "part", "block").mapInArrow(search, schema)
+    rest = others.repartition("length", "part", "block").mapInArrow(search, FOUND_COLUMNS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (nearby.unionByName(rest).select("query_id", "vec_id", "score", rank.alias("rank")).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
