@@ -51,28 +51,41 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, id_col: str = "doc_id",
     """``doc, line`` of every line inside a later copy of a repeated run of lines.
 
     A run counts if its lines, each with its line break, have at least ``min_chars``
-    characters.  Every such run is covered by the shortest qualifying runs that start at
-    its lines, so ranks are needed only up to the length of those, ``min_chars`` lines at
-    most, whatever the data.  A later copy starts at a larger (id, line) than the first.
+    characters.  A later copy starts at a larger (id, line) than the first.
+
+    Of a repeated run, each line is covered by one of two parts that repeat as well: the
+    shortest qualifying run that ends at the line, or, where the run has too few characters
+    up to there, the shortest one that starts where the run starts.  So whole runs of any
+    length are found from ranks of up to ``min_chars`` lines.
     """
     lines = line_table(docs, id_col, text_col)
     ranks = stored(_ranked(lines, ["h1", "h2"]), "line-ranks")
-    # The shortest qualifying run at each line, from the running total of its next lines.
     # A line that qualifies alone needs no neighbours.
     alone = ranks.where(F.col("chars") + 1 >= min_chars).where(_place() != F.col("rank"))
     found = [alone.select(*PLACE, F.lit(1).alias("length"))]
-    short = ranks.where(F.col("chars") + 1 < min_chars)
-    ahead = (short.select("doc", F.col("line").alias("start"),
-                          F.explode(F.sequence(F.lit(0), F.lit(min_chars - 1))).alias("step"))
-             .withColumn("line", F.col("start") + F.col("step"))
-             .join(ranks.select("doc", "line", "chars"), PLACE)
-             .groupBy("doc", F.col("start").alias("line"))
-             .agg(F.sort_array(F.collect_list(F.struct("step", "chars"))).alias("next")))
-    total = F.aggregate("next", F.struct(F.lit(0).alias("length"), F.lit(0).alias("chars")), lambda a, x: F.when(
-        (a["chars"] >= min_chars) | (x["step"] != a["length"]), a).otherwise(
-        F.struct((a["length"] + 1).alias("length"), (a["chars"] + x["chars"] + 1).alias("chars"))))
-    wanted = stored(ahead.withColumn("run", total).where(F.col("run.chars") >= min_chars)
-                    .select(*PLACE, F.col("run.length").alias("length")), "line-runs")
+    # The others look as far as lines of one line break each would have to reach.
+    short = ranks.where(F.col("chars") + 1 < min_chars).withColumn("reach", F.lit(min_chars - 1) - F.col("chars"))
+    around = (short.select("doc", F.col("line").alias("at"), F.col("chars").alias("own"),
+                           F.explode(F.sequence(-F.col("reach"), F.col("reach"))).alias("step"))
+              .withColumn("line", F.col("at") + F.col("step"))
+              .join(ranks.select("doc", "line", "chars"), PLACE)
+              .groupBy("doc", "at", "own").agg(F.collect_list(F.struct("step", "chars")).alias("near")))
+
+    def shortest(way: int) -> Column:
+        """Length and characters of the shortest qualifying run from a line on (1) or back (-1)."""
+        steps = F.sort_array(F.transform(F.filter("near", lambda x: x["step"] * way >= 0), lambda x: F.struct(
+            (x["step"] * way).alias("step"), x["chars"].alias("chars"))))
+        return F.aggregate(steps, F.struct(F.lit(0).alias("length"), F.lit(0).alias("chars")), lambda a, x: F.when(
+            (a["chars"] >= min_chars) | (x["step"] != a["length"]), a).otherwise(
+            F.struct((a["length"] + 1).alias("length"), (a["chars"] + x["chars"] + 1).alias("chars"))))
+
+    both = around.select("doc", "at", "own", shortest(1).alias("on"), shortest(-1).alias("back"))
+    # A run back that needs its last line to qualify is also the shortest from its first line on.
+    starts = F.when(F.col("on.chars") >= min_chars, F.struct(F.col("at").alias("line"), F.col("on.length").alias("length")))
+    ends = F.when(F.col("back.chars") - F.col("own") - 1 >= min_chars, F.struct(
+        (F.col("at") - F.col("back.length") + 1).alias("line"), F.col("back.length").alias("length")))
+    wanted = stored(both.select("doc", F.explode(F.array_compact(F.array(starts, ends))).alias("run"))
+                    .select("doc", "run.line", "run.length"), "line-runs")
     longest = wanted.agg(F.max("length")).first()[0] or 0
     size, level = 1, ranks.select(*PLACE, "rank")
     while size < longest:

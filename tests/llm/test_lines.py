@@ -1,25 +1,23 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+from itertools import takewhile
 
 from pitchline.llm.lines import drop_repeated_lines
 
 
 def brute_force(texts, min_chars):
-    """Delete each line covered by a qualifying run that also starts earlier."""
+    """Delete the longest run from each line on that also starts earlier, if it qualifies."""
     docs = [None if t is None else t.split("\n") for t in texts]
-    seen, gone = set(), [set() for _ in docs]
+    starts, gone = defaultdict(list), [set() for _ in docs]
     for d, body in enumerate(docs):
-        for i in range(len(body or [])):
-            chars = 0
-            for j in range(i, len(body)):
-                chars += len(body[j]) + 1
-                if chars >= min_chars:
-                    run = tuple(body[i:j + 1])
-                    if run in seen:
-                        gone[d] |= set(range(i, j + 1))
-                    seen.add(run)
-                    break
+        for i, line in enumerate(body or []):
+            longest = max((sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(body[i:], docs[e][j:])))
+                           for e, j in starts[line]), default=0)
+            if sum(len(x) + 1 for x in body[i:i + longest]) >= min_chars:
+                gone[d] |= set(range(i, i + longest))
+            starts[line].append((d, i))
     return {d: (None if body is None else "\n".join(x for i, x in enumerate(body) if i not in gone[d]), len(gone[d]))
             for d, body in enumerate(docs)}
 
@@ -41,6 +39,12 @@ def test_long_copies_and_single_lines(documents):
     check(documents, [licence, "Short.", "Short.", f"One\n{licence}\nTwo", long_text, long_text, long_text + "\nmore"], 20)
 
 
+def test_short_last_lines_go_with_their_run(documents):
+    letter = "A long line of forty characters or more\nYours,\nBob"
+    out = drop_repeated_lines(documents([letter, letter, f"Bob\n{letter}\nYours,"]))
+    assert {r.doc_id: r.text for r in out.collect()} == {0: letter, 1: "", 2: "Bob\nYours,"}
+
+
 def test_columns_and_empty_table(documents):
     docs = documents([])
     out = drop_repeated_lines(docs)
