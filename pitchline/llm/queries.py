@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.llm import automaton, exact, language, lines, packing, quality, search, simhash, substring, token_files
+from pitchline.llm import automaton, exact, language, lines, packing, phrases, quality, search, simhash, substring, suffixes, token_files
 from pitchline.llm.tables import read
 from pitchline.session import scratch_path
 
@@ -86,3 +86,14 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(read(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
     return token_files.read_documents(spark, path)
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stick together most."""
+    return phrases.collocations(read(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the bytes removed as part of repeated strings of 400 bytes and a digest of the rest."""
+    cut = suffixes.drop_repeated_strings(read(spark, folder, "documents").select("doc_id", "text"), width=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
