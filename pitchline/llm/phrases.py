@@ -33,6 +33,13 @@ CLEAN = bytes.maketrans(string.ascii_uppercase.encode() + BREAKS, string.ascii_l
 Paths = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]  # first, second, third word (0: none), weight
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    out = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=out[1:])
+    return out
+
+
 def pack(words: list[bytes], paths: Paths) -> bytes:
     """An automaton of sorted paths as bytes: its words, then the arcs of each layer of states.
 
@@ -40,8 +47,8 @@ def pack(words: list[bytes], paths: Paths) -> bytes:
     order: the word and weight of every arc and how many arcs leave the state it leads to.
     """
     first, second, third, weight = paths
-    opens = np.diff(first, prepend=-1) != 0
-    inner = (second > 0) & (opens | (np.diff(second, prepend=-1) != 0))
+    opens = _changes(first)
+    inner = (second > 0) & (opens | _changes(second))
     last = third > 0
     state, pair = np.cumsum(opens) - 1, np.cumsum(inner) - 1
     layers = [first[opens], np.where(second[opens] == 0, weight[opens], 0), np.bincount(state[inner], minlength=opens.sum()),
@@ -60,13 +67,18 @@ def unpack(packed: bytes) -> tuple[list[bytes], Paths]:
     lengths = [sizes[0]] * 3 + [sizes[1]] * 3 + [sizes[2]] * 2
     arcs = np.frombuffer(raw, np.uint32, sum(lengths), 32).astype(np.int64)
     word1, weight1, fan1, word2, weight2, fan2, word3, weight3 = np.split(arcs, np.cumsum(lengths)[:-1])
-    over2 = np.repeat(word1, fan1)
-    paths = [np.concatenate(x) for x in (
-        (word1, over2, np.repeat(over2, fan2)), (0 * word1, word2, np.repeat(word2, fan2)),
-        (0 * word1, 0 * word2, word3), (weight1, weight2, weight3))]
-    counted = np.flatnonzero(paths[3])
-    order = counted[np.lexsort([x[counted] for x in paths[2::-1]])]
-    return raw[len(raw) - text:].split(b"\n") if text else [], tuple(x[order] for x in paths)
+    # An arc's place among the sorted paths: after all arcs before it and above it.
+    before2, before3 = (np.concatenate([[0], np.cumsum(fan)]) for fan in (fan1, fan2))
+    one, two, three = map(np.arange, sizes)
+    over2 = np.repeat(one, fan1)
+    over3 = np.repeat(two, fan2)
+    place1, place2 = one + before2[:-1] + before3[before2[:-1]], over2 + 1 + two + before3[:-1]
+    place3 = over2[over3] + over3 + 2 + three
+    paths = np.zeros((4, sum(sizes)), np.int64)
+    paths[:, place1] = word1, 0 * word1, 0 * word1, weight1
+    paths[:, place2] = word1[over2], word2, 0 * word2, weight2
+    paths[:, place3] = word1[over2[over3]], word2[over3], word3, weight3
+    return raw[len(raw) - text:].split(b"\n") if text else [], tuple(paths[:, paths[3] > 0])
 
 
 def united(automata: list[tuple[list[bytes], Paths]]) -> tuple[list[bytes], Paths]:
@@ -78,10 +90,15 @@ def united(automata: list[tuple[list[bytes], Paths]]) -> tuple[list[bytes], Path
         own = np.fromiter((0, *map(number.__getitem__, words)), np.int64, len(words) + 1)
         columns.append([*(own[x] for x in paths[:3]), paths[3]])
     first, second, third, weight = map(np.concatenate, zip(*columns))
-    order = np.lexsort((third, second, first))
-    first, second, third = first[order], second[order], third[order]
-    new = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(second, prepend=-1) != 0) | (np.diff(third, prepend=-1) != 0))
-    return list(number), (first[new], second[new], third[new], np.add.reduceat(weight[order], new))
+    base = len(number) + 1
+    pair = first * base + second
+    if base >= 1 << 21:  # three numbers would not fit
+        pair = np.unique(pair, return_inverse=True)[1]
+    keys = pair * base + third
+    order = np.argsort(keys)
+    new = np.flatnonzero(_changes(keys[order]))
+    kept = order[new]
+    return list(number), (first[kept], second[kept], third[kept], np.add.reduceat(weight[order], new))
 
 
 class Shard:
@@ -111,9 +128,10 @@ class Shard:
         keys = np.concatenate([one[at] * base**2, (one[pairs] * base + one[pairs + 1]) * base,
                                (one[triples] * base + one[triples + 1]) * base + one[triples + 2]])
         keys.sort()
-        new = np.flatnonzero(np.diff(keys, prepend=-1))
+        new = np.flatnonzero(_changes(keys))
         weight, keys = np.diff(new, append=len(keys)), keys[new]
-        return words, (keys // base**2, keys // base % base, keys % base, weight)
+        pair, third = np.divmod(keys, base)
+        return words, (*np.divmod(pair, base), third, weight)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,11 +205,12 @@ def _split(cuts: list[tuple[str, list[str]]]):
                 for place, (low, high) in enumerate(zip(edges, edges[1:])):
                     if low < high:
                         part = np.stack([x[low:high] for x in paths[:3]])
-                        used, short = np.unique(np.append(part, 0), return_inverse=True)
-                        short = short[:-1].reshape(part.shape)
+                        used = np.zeros(base, bool)
+                        used[part], used[0] = True, False
+                        short = np.cumsum(used)[part] * (part > 0)
                         yield pa.record_batch([
                             pa.array([lang]), pa.array([before + place]),
-                            pa.array([pack(number[used[1:]].tolist(), (*short, paths[3][low:high]))], pa.binary()),
+                            pa.array([pack(number[used].tolist(), (*short, paths[3][low:high]))], pa.binary()),
                         ], ["lang", "range", "automaton"])
 
     return split
