@@ -7,6 +7,7 @@ from pitchline.operators.relational import (
     earliest_per_key,
     latest_per_key,
     top_n,
+    with_nearest_mark,
     with_neighbours,
     with_previous,
     with_sequence_number,
@@ -15,6 +16,6 @@ from pitchline.operators.scd import scd1_fold, scd2_versions
 
 __all__ = [
     "any_changed", "changed_columns", "earliest_per_key", "latest_per_key", "scd1_fold",
-    "scd2_versions", "top_n", "with_neighbours", "with_previous",
+    "scd2_versions", "top_n", "with_nearest_mark", "with_neighbours", "with_previous",
     "with_sequence_number",
 ]

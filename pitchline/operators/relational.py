@@ -136,3 +136,30 @@ def least_of_later(df: DataFrame, keys: Sequence[str], time: str, value: str, na
     periods = periods.select(*keys, "_period", F.min("_least").over(beyond).alias("_beyond"))
     return rows.withColumn("_within", F.min(value).over(later)).join(periods, [*keys, "_period"]).select(
         *df.columns, F.least("_within", "_beyond").alias(name))
+
+
+def with_nearest_mark(rows: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, name: str,
+                      later: bool = False) -> DataFrame:
+    """Add to each row the latest of its key's ``marks`` up to its time, as a struct ``name``;
+    with ``later``, the first mark after that time.  The struct is NULL if there is none.
+
+    NULL keys are equal.  The struct has ``time`` and then the other columns of ``marks``; of
+    marks of equal time the greatest counts.  Rows and marks are sorted together, never paired,
+    so the work grows with their number.  Periods are handled as in :func:`with_neighbours`.
+    """
+    mark = F.struct(time, *[c for c in marks.columns if c not in {*keys, time}])
+    events = rows.withColumns({"_row": F.lit(True), "_time": F.col(time)}).unionByName(
+        marks.groupBy(*keys, F.col(time).alias("_time")).agg(F.max(mark).alias(name)).withColumn("_row", F.lit(False)),
+        allowMissingColumns=True).withColumn("_period", _period("_time"))
+    # A mark of the row's own time comes before the row, unless later ones are wanted.
+    direction, furthest, first = (F.desc, F.min, F.desc("_row")) if later else (F.asc, F.max, F.asc("_row"))
+    inside = Window.partitionBy(*keys, "_period").orderBy(direction("_time"), first).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy(direction("_period")).rowsBetween(Window.unboundedPreceding, -1)
+    periods = (events.groupBy(*keys, "_period").agg(furthest(name).alias("_edge"))
+               .select(*[F.col(k).alias(f"_{i}") for i, k in enumerate(keys)], F.col("_period").alias("_at"),
+                       F.last("_edge", ignorenulls=True).over(earlier).alias("_beyond")))
+    same = F.col("_period").eqNullSafe(F.col("_at"))
+    for i, key in enumerate(keys):
+        same = same & F.col(key).eqNullSafe(F.col(f"_{i}"))
+    near = events.withColumn(name, F.last(name, ignorenulls=True).over(inside)).where("_row")
+    return near.join(periods, same).select(*rows.columns, F.coalesce(name, "_beyond").alias(name))

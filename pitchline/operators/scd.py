@@ -17,8 +17,10 @@ batch, only needs the affected keys' rows recomputed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from heapq import heappop, heappush
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,3 +92,53 @@ def next_batch_of_group(rows: DataFrame, group: str, ts: str = "ingestion_ts", b
     nb = with_neighbours(present, [group], [ts, batch], following=[ts, batch])
     return nb.select(group, ts, batch, F.col(f"next_{ts}").alias("_group_next_ts"),
                      F.col(f"next_{batch}").alias("_group_next_batch"))
+
+
+FOREVER = 2**63 - 1  # when a version closes that is still open
+
+
+def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pass over each group's versions in the order they open, keeping only the open ones."""
+    current, valid, ends = None, [], []
+
+    def close(until: int) -> Iterator[tuple]:
+        """The highest open version after every end up to a moment."""
+        while ends and ends[0] <= until:
+            at = heappop(ends)
+            while valid and valid[0][1] <= at:
+                heappop(valid)
+            yield current, at, -valid[0][0] if valid else None
+
+    def table(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["group", "at", "sk"]).astype({"group": "int64", "at": "int64", "sk": "Int64"})
+
+    for batch in batches:
+        out = []
+        for group, sk, opens, closes in zip(*(batch[c].tolist() for c in batch.columns)):
+            if group != current:
+                out += close(FOREVER)
+                current, valid, ends = group, [], []
+            out += close(opens)
+            heappush(valid, (-sk, closes))
+            if closes < FOREVER:
+                heappush(ends, closes)
+            out.append((group, opens, -valid[0][0]))
+        yield table(out)
+    yield table(list(close(FOREVER)))
+
+
+def highest_valid_version(versions: DataFrame, group: str, sk: str) -> DataFrame:
+    """``group, valid_from, sk``: which version counts in a group from each moment on.
+
+    Of several valid versions of a group (say two managers of a club) the one with the highest
+    key counts; ``sk`` is NULL from the moment on at which none is valid.  Each task sweeps over
+    the starts and ends of its groups once, so a group with very many versions costs no more
+    than as many groups with one.
+    """
+    spans = versions.where(F.col(group).isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))).select(
+        F.col(group).alias("group"), F.col(sk).alias("sk"), F.unix_micros("valid_from").alias("opens"),
+        F.coalesce(F.unix_micros("valid_to"), F.lit(FOREVER)).alias("closes"))
+    swept = (spans.repartition("group").sortWithinPartitions("group", "opens", "sk")
+             .mapInPandas(_sweep, "group long, at long, sk long"))
+    return (swept.groupBy("group", "at").agg(F.max("sk").alias("sk"))
+            .select(F.col("group").alias(group), F.timestamp_micros("at").alias("valid_from"), F.col("sk").alias(sk)))

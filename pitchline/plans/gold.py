@@ -12,8 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchline.operators import changed_columns, latest_per_key, scd1_fold, scd2_versions, with_sequence_number
-from pitchline.operators.scd import next_batch_of_group
+from pitchline.operators import (
+    changed_columns,
+    latest_per_key,
+    scd1_fold,
+    scd2_versions,
+    with_nearest_mark,
+    with_sequence_number,
+)
+from pitchline.operators.scd import highest_valid_version, next_batch_of_group
 from pitchline.plans import bronze, silver
 from pitchline.sources import read_feed
 
@@ -107,21 +114,16 @@ def fact_standings(silver_standings: DataFrame, players: DataFrame, managers: Da
                    build_ts: Column | None = None) -> DataFrame:
     """Periodic snapshot fact: one row per standings snapshot of a club that has players.
 
-    ``players`` may be the player dimension or the silver player rows: both carry the
-    same set of clubs.  The manager is the club's version valid at the snapshot time
-    (highest key if several); a snapshot is never repeated per manager or player version.
+    ``players`` is anything with the ``club_id`` of every club that has players.  The manager is
+    the club's version valid at the snapshot time (highest key if several).  Changes of the
+    manager in post are marks on a club's time line, and a snapshot takes the latest one, so it
+    is never paired with all managers that its club ever had.
     """
     snaps = snapshots_with_players(silver_standings, players)
-    m = managers.select(F.col("club_id").alias("m_club_id"), "manager_sk",
-                        F.col("valid_from").alias("m_from"), F.col("valid_to").alias("m_to"))
-    in_post = ((F.col("club_id") == F.col("m_club_id")) & (F.col("m_from") <= F.col("ingestion_ts"))
-               & (F.col("m_to").isNull() | (F.col("ingestion_ts") < F.col("m_to"))))
-    tagged = snaps.join(m, in_post, "left")
-    w = Window.partitionBy("file_path", "club_id").orderBy(F.col("manager_sk").desc_nulls_last())
-    one = tagged.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-    return one.select(
+    in_post = highest_valid_version(managers, "club_id", "manager_sk").withColumnRenamed("valid_from", "ingestion_ts")
+    return with_nearest_mark(snaps, in_post, ["club_id"], "ingestion_ts", "_in_post").select(
         "file_path", "ingestion_ts", "competition_id", "season_id", "season_year", "club_id",
-        "manager_sk", "total_games_played", "won", "draw", "lost", "total_goals_scored",
+        F.col("_in_post.manager_sk").alias("manager_sk"), "total_games_played", "won", "draw", "lost", "total_goals_scored",
         "total_goals_conceded", "goal_difference", "points", "source",
         (build_ts if build_ts is not None else F.current_timestamp()).alias("updated_at"),
     )
@@ -216,7 +218,11 @@ class Gold:
         """Standings snapshots of clubs that have players: the fact's rows without the
         manager key, for readers that need only the measures."""
         return self._get("snapshots", lambda: snapshots_with_players(
-            self.silver_standings(), self.silver_players()))
+            self.silver_standings(), self.player_clubs()))
+
+    def player_clubs(self) -> DataFrame:
+        return self._get("player_clubs", lambda: silver.clubs_with_players(
+            self.docs("teams", ["teams.id", "teams.squad.id"])))
 
     def dim_players(self) -> DataFrame:
         return self._get("players", lambda: dim_players(self.silver_players()))
@@ -225,10 +231,10 @@ class Gold:
         return self._get("managers", lambda: dim_managers(self.silver_managers()))
 
     def fact_standings(self) -> DataFrame:
-        # The clubs of all player versions are the clubs of all silver player rows, so the
-        # club filter does not wait for the versioned dimension.
+        # The clubs of all player versions are those of all squads, so the club filter does not
+        # wait for the versioned dimension.
         return self._get("f_standings", lambda: fact_standings(
-            self.silver_standings(), self.silver_players(), self.dim_managers()))
+            self.silver_standings(), self.player_clubs(), self.dim_managers()))
 
     def fact_scorers(self) -> DataFrame:
         return self._get("f_scorers", lambda: fact_scorers(

@@ -148,6 +148,21 @@ def players_from_docs(team_docs: DataFrame) -> DataFrame:
     return players(bronze.players(team_docs, dedupe=False))
 
 
+def clubs_with_players(team_docs: DataFrame) -> DataFrame:
+    """The ``club_id`` of every club in the silver player rows.
+
+    A document lists a player once, for the smallest ``club_id`` on repeats.  Repeats are
+    removed inside each document, so only its clubs are shuffled and not its squads.
+    """
+    listed = F.flatten(F.transform(F.coalesce("teams", F.array()), lambda team: F.transform(
+        F.coalesce(team["squad"], F.array()), lambda p: F.struct(p["id"].alias("player"), team["id"].alias("club")))))
+    players = F.array_sort(F.filter(listed, lambda p: p["player"].isNotNull()))
+    first = F.filter("players", lambda p, i: (i == 0) | (F.get("players", i - 1)["player"] != p["player"]))
+    return (team_docs.select(players.alias("players"))
+            .select(F.explode(F.array_distinct(F.transform(first, lambda p: p["club"]))).alias("club_id"))
+            .where("club_id is not null").distinct())
+
+
 def season_from_docs(team_docs: DataFrame, dedupe: bool = True) -> DataFrame:
     return season(bronze.season(team_docs, dedupe))
 
