@@ -12,7 +12,7 @@ whatever order they landed in.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pitchline import schemas
 from pitchline.plans import bronze, gold, quality, silver, views
 from pitchline.session import scratch_path
-from pitchline.sources import Warehouse, read_feed, read_json_feed, read_table
+from pitchline.sources import Warehouse, changed_fields, read_feed, read_json_lines, read_table, whole_documents
+from pitchline.sources.json_lines import ISSUES
+from pitchline.sources.weeks import ARRIVED, merge_loads, merged_weeks, read_weeks
 
 BRONZE_TABLES = {
     "teams": ["bronze_clubs", "bronze_managers", "bronze_players", "bronze_season"],
@@ -44,6 +46,8 @@ GOLD_TABLES = {
 REGISTRY = "loaded_files"
 REJECTS = "rejected_items"
 REFRESHED = "refreshed_loads"
+QUARANTINE = "quarantined_lines"
+CHANGES = "changed_fields"
 
 
 def _extract(feed: str, docs: DataFrame) -> dict[str, DataFrame]:
@@ -73,9 +77,13 @@ def new_files(wh: Warehouse, feed: str, docs: DataFrame) -> DataFrame:
     return fresh
 
 
-def load_bronze(wh: Warehouse, feed: str, docs: DataFrame) -> int:
+def load_bronze(wh: Warehouse, feed: str, docs: DataFrame,
+                reports: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> int:
     """Load the not-yet-loaded files of ``docs`` into the feed's bronze tables, with the items
-    that lack a business key going to the rejects; returns the number of files."""
+    that lack a business key going to the rejects; returns the number of files.
+
+    ``reports`` names further tables that get a load made from the new documents.
+    """
     fresh = new_files(wh, feed, docs).persist()
     files = fresh.count()
     if files:
@@ -84,6 +92,8 @@ def load_bronze(wh: Warehouse, feed: str, docs: DataFrame) -> int:
             wh.write_load(rows, name, load)
         nothing = {f: wh.spark.createDataFrame([], schema) for f, (_, schema) in schemas.FEEDS.items()}
         wh.write_load(quality.reject_null_keys(*({**nothing, feed: fresh}[f] for f in BRONZE_TABLES)), REJECTS, load)
+        for name, report in (reports or {}).items():
+            wh.write_load(report(fresh), name, load)
         wh.write_load(fresh.select(F.lit(feed).alias("feed"), "file_path", "competition_id",
                                    F.col("fetched_at").alias("ingestion_ts"), "landed_at"), REGISTRY, load)
     fresh.unpersist()
@@ -97,7 +107,15 @@ def has_rows(wh: Warehouse, name: str) -> bool:
 
 def read_layer(wh: Warehouse, name: str, loads: Iterable[str] | None = None) -> DataFrame:
     """A bronze or silver table, or only some loads of it."""
-    return wh.read_loads(name, registered(wh, _feed_of(name)) if loads is None else loads)
+    return read_weeks(wh, name, registered(wh, _feed_of(name))) if loads is None else wh.read_loads(name, loads)
+
+
+def merge_bronze(wh: Warehouse) -> DataFrame:
+    """Merge the registered loads of every bronze table into few files for each week."""
+    names = [name for tables in BRONZE_TABLES.values() for name in tables]
+    for name in names:
+        merge_loads(wh, name, registered(wh, _feed_of(name)))
+    return merged_weeks(wh, names)
 
 
 def refresh_silver(wh: Warehouse) -> None:
@@ -236,11 +254,47 @@ def enabled_only(docs: DataFrame, root: str, feed: str) -> DataFrame:
     return docs.join(enabled, "competition_id", "left_semi")
 
 
+def quarantine(wh: Warehouse, feed: str, lines: DataFrame) -> None:
+    """Keep the lines that can't be loaded, unchanged and each once, with their fault."""
+    bad = lines.where("fault is not null").select("feed", "source_file", "fetch_date", "fault", "line")
+    known = [load for load in wh.loads(QUARANTINE) if load.endswith(f"-{feed}")]
+    if known:
+        seen = wh.read_loads(QUARANTINE, known).select("source_file", F.sha2("line", 256).alias("digest")).distinct()
+        bad = (bad.withColumn("digest", F.sha2("line", 256)).join(seen, ["source_file", "digest"], "left_anti").drop("digest"))
+    bad = bad.persist()
+    if bad.head(1):
+        wh.write_load(bad.select("feed", "source_file", "fetch_date", "fault", "line"), QUARANTINE, wh.new_load(feed))
+    bad.unpersist()
+
+
+def load_json(wh: Warehouse, folders: str) -> None:
+    """Load landed JSON files into bronze; ``folders`` has one folder for each feed.
+
+    Lines that hold no whole document go to the quarantine, and fields that are new or of
+    another type are reported.  Loading the same files again changes nothing.
+    """
+    for feed in schemas.FEEDS:
+        lines = read_json_lines(wh.spark, folders, feed)
+        quarantine(wh, feed, lines)
+        load_bronze(wh, feed, whole_documents(lines, feed), {CHANGES: lambda docs, feed=feed: changed_fields(docs, feed)})
+
+
+def json_report(wh: Warehouse) -> DataFrame:
+    """Per feed, date and field: documents with damaged lines, new fields and changed types."""
+    empty = wh.spark.createDataFrame([], ISSUES)
+    lines = wh.read_loads(QUARANTINE, wh.loads(QUARANTINE)).groupBy("feed", "fetch_date", F.col("fault").alias("issue")).agg(
+        F.lit(None).cast("string").alias("field"), F.count(F.lit(1)).alias("documents")) if wh.loads(QUARANTINE) else empty
+    # A load counts once it is registered.
+    loads = [load for feed in schemas.FEEDS for load in registered(wh, feed) if load in wh.loads(CHANGES)]
+    fields = wh.read_loads(CHANGES, loads) if loads else empty
+    return (lines.unionByName(fields).groupBy("feed", "fetch_date", "issue", "field")
+            .agg(F.sum("documents").alias("documents")))
+
+
 def json_run(spark: SparkSession, folders: str, warehouse: str, build_ts: dt.datetime | None = None) -> DataFrame:
     """Take landed JSON files through all layers; ``folders`` has one folder for each feed."""
     wh = Warehouse(spark, warehouse)
-    for feed in schemas.FEEDS:
-        load_bronze(wh, feed, read_json_feed(spark, folders, feed))
+    load_json(wh, folders)
     return refresh(wh, build_ts)
 
 
@@ -276,6 +330,21 @@ def weekly_batch_run(spark: SparkSession, root: str, warehouse: str | None = Non
     return run_batch(spark, root, warehouse or scratch_path(spark, "warehouse"))
 
 
+def compact_weekly_loads(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load every day's landed files into bronze on their own, then merge them by week."""
+    wh = Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))
+    for feed in schemas.FEEDS:
+        docs = new_files(wh, feed, read_feed(spark, root, feed)).persist()
+        if docs.head(1):
+            load, days = wh.new_load(feed), docs.select("file_path", F.to_date("landed_at").alias(ARRIVED))
+            for name, rows in _extract(feed, docs).items():
+                wh.write_load(rows.join(days, "file_path"), name, load, folders=ARRIVED)
+            wh.write_load(docs.select(F.lit(feed).alias("feed"), "file_path", "competition_id",
+                                      F.col("fetched_at").alias("ingestion_ts"), "landed_at"), REGISTRY, load)
+        docs.unpersist()
+    return merge_bronze(wh)
+
+
 def cluster_dim_players(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish the player dimension range-partitioned and sorted by player_id."""
     wh = Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))

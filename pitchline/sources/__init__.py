@@ -1,6 +1,7 @@
 """Readers of landed feed documents and the versioned warehouse tables."""
 
-from pitchline.sources.documents import distinct_files, read_feed, read_json_feed, read_table
+from pitchline.sources.documents import distinct_files, read_feed, read_table
+from pitchline.sources.json_lines import changed_fields, read_json_lines, whole_documents
 from pitchline.sources.warehouse import Warehouse
 
-__all__ = ["Warehouse", "distinct_files", "read_feed", "read_json_feed", "read_table"]
+__all__ = ["Warehouse", "changed_fields", "distinct_files", "read_feed", "read_json_lines", "read_table", "whole_documents"]

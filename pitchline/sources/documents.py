@@ -32,15 +32,6 @@ def read_feed(spark: SparkSession, root: str, feed: str, fields: list[str] | Non
     return spark.read.schema(schema).parquet(table_path(root, table))
 
 
-def read_json_feed(spark: SparkSession, folders: str, feed: str) -> DataFrame:
-    """Read a feed's landed JSON files, one object to a line or file, from ``<folders>/<feed>``.
-
-    The schema is declared: absent fields are NULL and dates inside documents stay strings.
-    """
-    ensure_utc(spark)
-    return spark.read.schema(schemas.FEEDS[feed][1]).json(f"{folders.rstrip('/')}/{feed}")
-
-
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read a table that isn't one of the three feeds, such as ``landing_manifest``."""
     declared = {

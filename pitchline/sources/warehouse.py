@@ -87,8 +87,18 @@ class Warehouse:
         """The complete loads of a table."""
         return [load for load, done in self._folders(name, "load=").items() if done]
 
-    def write_load(self, df: DataFrame, name: str, load: str) -> None:
-        df.hint("rebalance").write.parquet(f"{self.path(name)}/load={load}")
+    def write_load(self, df: DataFrame, name: str, load: str, folders: str | None = None) -> None:
+        """Write a load; with ``folders``, each value of that column gets a folder and files of its own."""
+        if folders is None:
+            df.hint("rebalance").write.parquet(f"{self.path(name)}/load={load}")
+        else:
+            df.repartition(folders).write.partitionBy(folders).parquet(f"{self.path(name)}/load={load}")
+
+    def size(self, *paths: str) -> int:
+        """Bytes in some folders."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        folders = [jvm.org.apache.hadoop.fs.Path(p) for p in paths]
+        return sum(p.getFileSystem(conf).getContentSummary(p).getLength() for p in folders)
 
     def read_loads(self, name: str, loads: Iterable[str]) -> DataFrame:
         """Rows of the given complete loads."""
