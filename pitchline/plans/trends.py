@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions import percent, ratio_2dp
-from pitchline.operators import with_neighbours
+from pitchline.operators import latest_per_key, with_nearest_mark, with_neighbours
 from pitchline.plans.gold import Gold
 
 ORDER = ["ingestion_ts", "file_path"]
@@ -72,6 +72,58 @@ def scoring_intensity(standings: DataFrame) -> DataFrame:
     ).withColumn("recent_goals_per_game", ratio_2dp(F.col("goals_since_previous"), F.col("games_since_previous")))
 
 
+def scorer_share_trend(scorers: DataFrame, standings: DataFrame) -> DataFrame:
+    """Share of a club's goals that its top scorer has at every scorer snapshot, and its change
+    since the last snapshot of an earlier week.
+
+    The club's goals come from its standings row that was fetched nearest in time, before or
+    after.  Both neighbours are found by sorting the two feeds together.
+    """
+    top = latest_per_key(scorers.where("club_id is not null and goals is not null"), ["file_path", "club_id"],
+                         [F.col("goals").desc(), F.col("player_id")])
+    rows = top.select("file_path", "club_id", "ingestion_ts", "competition_id", "season_id",
+                      F.col("player_id").alias("top_scorer_id"), F.col("goals").alias("top_scorer_goals"))
+    keys, time = ["club_id", "competition_id", "season_id"], "ingestion_ts"
+    goals = standings.select(*keys, time, "file_path", F.col("total_goals_scored").alias("club_goals"))
+    both = with_nearest_mark(with_nearest_mark(rows, goals, keys, time, "_before"), goals, keys, time, "_after", later=True)
+    micros = lambda c: F.unix_micros(F.col(c))
+    after = F.col("_before").isNull() | (micros(f"_after.{time}") - micros(time) < micros(time) - micros(f"_before.{time}"))
+    shared = both.withColumn("club_goals", F.when(after, F.col("_after.club_goals")).otherwise(F.col("_before.club_goals")))
+    shared = shared.withColumn("share_percent", percent(F.col("top_scorer_goals"), F.col("club_goals"))).drop("_before", "_after")
+    # A snapshot can be compared with from the Monday after it.
+    week = F.date_trunc("week", time)
+    marks = shared.select(*keys, (week + F.expr("interval 7 days")).alias("_week"), time, "file_path", "share_percent")
+    trend = with_nearest_mark(shared.withColumn("_week", week), marks, keys, "_week", "_earlier")
+    return trend.select("file_path", "club_id", time, "competition_id", "season_id", "top_scorer_id", "top_scorer_goals", "club_goals",
+                        "share_percent", (F.col("share_percent") - F.col("_earlier.share_percent")).alias("share_change"))
+
+
+def manager_bounce(fact: DataFrame, managers: DataFrame, length: int = 5) -> DataFrame:
+    """Points per game around every change of manager: the new manager's first ``length``
+    snapshots against as many before the change, within a club's season.
+
+    Snapshots without a manager are skipped.  Windows are shorter where there are fewer
+    snapshots, and totals count from 0 before a season's first one.
+    """
+    rows = fact.where("manager_sk is not null").join(managers.select("manager_sk", "manager_id"), "manager_sk")
+    season = Window.partitionBy("club_id", "season_id").orderBy(*ORDER)
+    totals = F.struct("points", F.col("total_games_played").alias("games"))
+    none = F.struct(F.lit(0).cast("long").alias("points"), F.lit(0).cast("long").alias("games"))
+    previous = F.lag("manager_id").over(season)
+    seen = rows.select("club_id", "season_id", *ORDER, "manager_id", previous.alias("previous"), totals.alias("_now"),
+                       F.lag(totals).over(season).alias("_last"),
+                       F.coalesce(F.lag(totals, length + 1).over(season), none).alias("_start"))
+    seen = seen.withColumn("_changed", F.col("previous").isNotNull() & (F.col("previous") != F.col("manager_id")))
+    spells = seen.withColumn("_spell", F.count(F.when(F.col("_changed"), 1)).over(season))
+    first = Window.partitionBy("club_id", "season_id", "_spell").orderBy(*ORDER).rowsBetween(0, length - 1)
+    ended = spells.withColumn("_end", F.last("_now").over(first)).where("_changed")
+    rate = lambda end, start: ratio_2dp(F.col(f"{end}.points") - F.col(f"{start}.points"), F.col(f"{end}.games") - F.col(f"{start}.games"))
+    return ended.select(
+        "club_id", "file_path", "season_id", F.col("ingestion_ts").alias("changed_at"), F.col("previous").alias("previous_manager_id"),
+        F.col("manager_id").alias("new_manager_id"), rate("_last", "_start").alias("ppg_before"), rate("_end", "_last").alias("ppg_after"),
+    ).withColumn("bounce", F.col("ppg_after") - F.col("ppg_before"))
+
+
 # -- queries over a folder of landed document tables --
 
 def standing_movement_query(spark: SparkSession, root: str) -> DataFrame:
@@ -93,3 +145,15 @@ def player_consistency_query(spark: SparkSession, root: str) -> DataFrame:
 def scoring_intensity_query(spark: SparkSession, root: str) -> DataFrame:
     """Goals per game, season to date and recent, for every club snapshot."""
     return scoring_intensity(Gold(spark, root).silver_standings())
+
+
+def scorer_share_trend_query(spark: SparkSession, root: str) -> DataFrame:
+    """Top scorers' shares of their clubs' goals at every scorer snapshot."""
+    g = Gold(spark, root)
+    return scorer_share_trend(g.silver_scorers(), g.silver_standings())
+
+
+def manager_bounce_query(spark: SparkSession, root: str) -> DataFrame:
+    """Points per game before and after every change of manager."""
+    g = Gold(spark, root)
+    return manager_bounce(g.fact_standings(), g.dim_managers())
