@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline import schemas
-from pitchline.plans import bronze, gold, quality, silver, views
+from pitchline.operators import with_sequence_number
+from pitchline.plans import bronze, fact_changes, gold, quality, silver, views
 from pitchline.session import scratch_path
 from pitchline.sources import Warehouse, changed_fields, read_feed, read_json_lines, read_table, whole_documents
 from pitchline.sources.json_lines import ISSUES
@@ -168,6 +169,7 @@ def refresh_gold(wh: Warehouse, build_ts: dt.datetime | None = None) -> None:
     if has_rows(wh, "silver_standings") and (loads["teams"] or loads["standings"]):
         wh.publish(gold.fact_standings(read_layer(wh, "silver_standings"), players, wh.read("dim_managers_scd2"), ts),
                    "fact_standings")
+        fact_changes.log_changes(wh)
     if has_rows(wh, "silver_scorers") and (loads["teams"] or loads["scorers"]):
         files = wh.read_loads(REGISTRY, registered(wh, "scorers")).select("file_path", "competition_id", "ingestion_ts")
         wh.publish(gold.fact_scorers(read_layer(wh, "silver_scorers"), files, players, ts), "fact_scorers")
@@ -352,6 +354,38 @@ def cluster_dim_players(spark: SparkSession, root: str, warehouse: str | None =
     return spark.read.parquet(path)
 
 
+def publish_grid(wh: Warehouse, rows: DataFrame, name: str, first: str, second: str, tie: str, files: int) -> DataFrame:
+    """Write a table so that lookups by either of two columns skip most of its files.
+
+    Rows are cut into stripes of equal size by ``first``, and each stripe into files of equal
+    size by ``second``: a value of either column lies in about the square root of ``files``
+    files.  ``tie`` makes the order total.  A column ``file_number`` counts the files from 1;
+    tables with fewer rows than ``files`` get one for each row.
+    """
+    total = rows.count()
+    files = max(1, min(files, total))
+    stripes = max(1, round(files**0.5))
+    file_of = lambda place: F.floor((F.col(place) - 1) * files / max(1, total))
+    striped = (with_sequence_number(rows, [first, second, tie], "_place")
+               .withColumn("_stripe", F.floor(file_of("_place") * stripes / files)).drop("_place"))
+    placed = (with_sequence_number(striped, ["_stripe", second, first, tie], "_place")
+              .withColumn("file_number", (file_of("_place") + 1).cast("int")).drop("_place", "_stripe"))
+    load = wh.new_load(name)
+    wh.write_load(placed, name, load, folders="file_number")
+    return wh.read_loads(name, [load])
+
+
+def cluster_standings_history(spark: SparkSession, root: str, files: int = 64, warehouse: str | None = None) -> DataFrame:
+    """Publish the standings fact for lookups by club and by time; one row per file with its ranges."""
+    wh = Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))
+    fact = gold.Gold(spark, root).fact_standings().drop("updated_at")
+    path = wh.publish(fact, "fact_standings")
+    published = publish_grid(wh, spark.read.parquet(path), "standings_history", "club_id", "ingestion_ts", "file_path", files)
+    return published.groupBy("file_number").agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("club_id").alias("min_club_id"), F.max("club_id").alias("max_club_id"),
+        F.min("ingestion_ts").alias("min_ingestion_ts"), F.max("ingestion_ts").alias("max_ingestion_ts"))
+
+
 def apply_overrides(dim: DataFrame, overrides: Iterable[tuple[int, str, object]], key: str = "club_id",
                     columns: list[str] = gold.CLUB_ATTRS) -> DataFrame:
     """Replace listed (key, column, value) cells; the later entry wins, NULL allowed.

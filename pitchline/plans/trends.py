@@ -6,6 +6,9 @@ All of them compare a row with the same entity's previous snapshot in
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,6 +127,64 @@ def manager_bounce(fact: DataFrame, managers: DataFrame, length: int = 5) -> Dat
     ).withColumn("bounce", F.col("ppg_after") - F.col("ppg_before"))
 
 
+def phases(games: list[int], points: list[int], penalty: int | str) -> list[int]:
+    """Starts of the phases into which a season's weeks fall.
+
+    The split makes the sum of (points² / games - ``penalty``) over all phases greatest, which
+    is where the points rates within phases vary least.  Of equal splits the one with fewer
+    phases counts, then the one whose first different phase starts earlier.
+    """
+    n, cost = len(games), Fraction(penalty)
+    best: list[tuple] = [(Fraction(0), 0, n)] * (n + 1)  # value, minus the number of phases, end of the first one
+    for start in range(n - 1, -1, -1):
+        g = p = 0
+        found = None
+        for end in range(start + 1, n + 1):
+            g, p = g + games[end - 1], p + points[end - 1]
+            value = (Fraction(p * p, g) - cost + best[end][0], best[end][1] - 1)
+            if found is None or value > found[:2]:
+                found = (*value, end)
+        best[start] = found
+    starts, at = [], 0
+    while at < n:
+        starts.append(at)
+        at = best[at][2]
+    return starts
+
+
+def season_trajectory(standings: DataFrame, penalty: int | str = 6) -> DataFrame:
+    """Each club's points rate over a season, smoothed into phases, with its turning points.
+
+    Every week with new games counts once, with its last snapshot.  A club's season is then a
+    few dozen rows, whose phases are found together.  A higher ``penalty`` gives fewer phases.
+    """
+    week = F.to_date(F.date_trunc("week", "ingestion_ts"))
+    known = standings.where("points is not null and total_games_played is not null").withColumn("week_start", week)
+    weekly = latest_per_key(known, ["club_id", "season_id", "week_start"], ORDER)
+    before = Window.partitionBy("club_id", "season_id").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    kept = (weekly.withColumn("_most", F.coalesce(F.max("total_games_played").over(before), F.lit(0)))
+            .where("total_games_played > greatest(_most, 0)").select("club_id", "season_id", "week_start", "total_games_played", "points"))
+
+    def split(season: pd.DataFrame) -> pd.DataFrame:
+        season = season.sort_values("week_start").reset_index(drop=True)
+        out = season[["club_id", "season_id", "week_start"]].astype({"season_id": "Int64"})
+        out["games"] = season["total_games_played"].diff().fillna(season["total_games_played"]).astype("int64")
+        out["points_gained"] = season["points"].diff().fillna(season["points"]).astype("int64")
+        starts = phases(out["games"].tolist(), out["points_gained"].tolist(), penalty)
+        phase = pd.Series(0, out.index)
+        phase[starts[1:]] = 1
+        sums = out.groupby(phase.cumsum())[["points_gained", "games"]].sum()
+        rates = (sums["points_gained"] / sums["games"]).tolist()
+        out["smoothed_rate"] = [rates[i] for i in phase.cumsum()]
+        out["turn"] = None
+        for i, start in enumerate(starts[1:], 1):
+            out.loc[start, "turn"] = "up" if rates[i] > rates[i - 1] else "down" if rates[i] < rates[i - 1] else None
+        return out
+
+    return kept.groupBy("club_id", "season_id").applyInPandas(
+        split, "club_id long, season_id long, week_start date, games long, points_gained long, smoothed_rate double, turn string")
+
+
 # -- queries over a folder of landed document tables --
 
 def standing_movement_query(spark: SparkSession, root: str) -> DataFrame:
@@ -157,3 +218,8 @@ def manager_bounce_query(spark: SparkSession, root: str) -> DataFrame:
     """Points per game before and after every change of manager."""
     g = Gold(spark, root)
     return manager_bounce(g.fact_standings(), g.dim_managers())
+
+
+def club_season_trajectory_query(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothed weekly points rates of every club and season, with turning points."""
+    return season_trajectory(Gold(spark, root).silver_standings())
