@@ -16,7 +16,7 @@ from __future__ import annotations
 import string
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pitchline.llm.tables import rows_of, stored
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # end a piece of text; no phrase crosses them
 SHARD_WORDS = 1_000_000  # a shard has at most twice as many, so three word numbers fit 63 bits
 MARK_EVERY = 4096  # paths between two marks of a shard
-RANGE_MARKS = 512  # marks in a range, which makes two million paths
+RANGE_MARKS = 256  # marks in a range, which makes one million paths
 CLEAN = bytes.maketrans(string.ascii_uppercase.encode() + BREAKS, string.ascii_lowercase.encode() + b"." * len(BREAKS))
 Paths = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]  # first, second, third word (0: none), weight
 
@@ -81,24 +81,25 @@ def unpack(packed: bytes) -> tuple[list[bytes], Paths]:
     return raw[len(raw) - text:].split(b"\n") if text else [], tuple(paths[:, paths[3] > 0])
 
 
-def united(automata: list[tuple[list[bytes], Paths]]) -> tuple[list[bytes], Paths]:
+def united(automata: Iterable[tuple[list[bytes], Paths]]) -> tuple[list[bytes], Paths]:
     """One automaton with the paths of all; the weights of equal paths are added up."""
     number: dict[bytes, int] = defaultdict()
     number.default_factory = lambda: len(number) + 1
     columns = []
     for words, paths in automata:
-        own = np.fromiter((0, *map(number.__getitem__, words)), np.int64, len(words) + 1)
-        columns.append([*(own[x] for x in paths[:3]), paths[3]])
+        own = np.fromiter((0, *map(number.__getitem__, words)), np.int32, len(words) + 1)
+        columns.append([*(own[x] for x in paths[:3]), paths[3].astype(np.uint32)])
     first, second, third, weight = map(np.concatenate, zip(*columns))
+    columns.clear()
     base = len(number) + 1
-    pair = first * base + second
+    pair = first.astype(np.int64) * base + second
     if base >= 1 << 21:  # three numbers would not fit
         pair = np.unique(pair, return_inverse=True)[1]
     keys = pair * base + third
     order = np.argsort(keys)
     new = np.flatnonzero(_changes(keys[order]))
     kept = order[new]
-    return list(number), (first[kept], second[kept], third[kept], np.add.reduceat(weight[order], new))
+    return list(number), (first[kept], second[kept], third[kept], np.add.reduceat(weight[order], new, dtype=np.int64))
 
 
 class Shard:
@@ -166,7 +167,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cuts(shards: DataFrame) -> list[tuple[str, list[str]]]:
     """The language and phrase at which each range but the first starts, in order.
 
-    There is one for every two million paths, which the driver can hold at any size.
+    There is one for every million paths, which the driver can hold at any size.
     """
     marks = shards.select("lang", F.explode("marks").alias("mark"))
     ranges = -(-marks.count() // RANGE_MARKS)
@@ -220,7 +221,7 @@ def _unite(min_count: int):
     """A function that unites the automata of each range and returns the frequent phrases."""
 
     def frequent(lang: str, parts: list[bytes]) -> pa.RecordBatch:
-        words, (*steps, weight) = united([unpack(part) for part in parts])
+        words, (*steps, weight) = united(map(unpack, parts))
         often = np.flatnonzero(weight >= min_count)
         label = [b"", *words]
         phrases = [b" ".join(label[i] for i in path if i) for path in zip(*(x[often].tolist() for x in steps))]
