@@ -30,9 +30,14 @@ TEXT_AT_ONCE = 1 << 20  # bytes of text that are hashed or sorted together
 SURROUNDINGS = 10_000  # of one anchor that a task sorts
 
 
+def anchor_size(width: int) -> int:
+    """Bytes in an anchor: with long ones, few windows share one and its surroundings are short."""
+    return 3 * width // 4
+
+
 def anchors(text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of all windows of ``width`` bytes."""
-    size = width // 2
+    size = anchor_size(width)
     if len(text) < width:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     hashes = rolled(BYTES[text], size, BASE)
@@ -69,7 +74,12 @@ def sorted_suffixes(text: bytes, starts: np.ndarray, width: int) -> np.ndarray:
     pair = codes[direct].astype(np.int32) * 256 + codes[np.minimum(direct + 1, n - 1)]
     direct = direct[np.argsort(pair, kind="stable")]
     groups = np.split(direct, np.flatnonzero(np.diff(np.sort(pair))) + 1)
-    direct = np.concatenate([sorted(g.tolist(), key=lambda i: text[i:i + width]) for g in groups]).astype(np.int64)
+
+    def in_order(group: np.ndarray) -> list[int]:
+        held: dict[bytes, bytes] = {}  # equal strings are held once
+        return sorted(group.tolist(), key=lambda i: held.setdefault(own := text[i:i + width], own))
+
+    direct = np.concatenate([in_order(g) for g in groups]).astype(np.int64)
     bounds = np.searchsorted(codes[direct], np.arange(257))
 
     buckets: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -113,8 +123,8 @@ def common_prefixes(text: bytes, order: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def repeated_windows(fragments: list[bytes], places: np.ndarray, copied: np.ndarray, width: int) -> list[np.ndarray]:
-    """For each fragment the starts of its windows that also occur at another place.
+def repeated_windows(fragments: list[bytes], places: np.ndarray, copied: np.ndarray, width: int) -> list[list[tuple[int, int]]]:
+    """For each fragment the stretches covered by windows that also occur at another place.
 
     ``places`` numbers the place of each fragment's first byte, so that overlapping fragments
     of one text don't count as repeats of each other; ``copied`` tells which fragments have
@@ -131,13 +141,13 @@ def repeated_windows(fragments: list[bytes], places: np.ndarray, copied: np.ndar
     repeated = ((np.minimum.reduceat(place, first) != np.maximum.reduceat(place, first))
                 | np.logical_or.reduceat(copied[owner[order]], first))
     hits = np.sort(order[np.repeat(repeated, np.diff(first, append=len(order)))])
-    return [part - start for part, start in zip(np.split(hits, np.searchsorted(hits, ends[:-1])), ends - lengths)]
-
-
-def _runs(starts: np.ndarray, width: int) -> list[tuple[int, int]]:
-    """The stretches of text that windows with these ascending starts cover."""
-    breaks = np.flatnonzero(np.diff(starts) > width)
-    return list(zip(starts[np.append(0, breaks + 1)].tolist(), (starts[np.append(breaks, -1)] + width).tolist())) if len(starts) else []
+    of, at = owner[hits], offset[hits]
+    opens = np.flatnonzero(np.append(True, (np.diff(of) != 0) | (np.diff(at) > width))[:len(hits)])
+    closes = np.append(opens[1:], len(hits))[:len(opens)] - 1
+    runs: list[list[tuple[int, int]]] = [[] for _ in fragments]
+    for fragment, start, end in zip(of[opens].tolist(), at[opens].tolist(), (at[closes] + width).tolist()):
+        runs[fragment].append((start, end))
+    return runs
 
 
 SPANS = "key long, size long, spans array<struct<first: long, after: long>>"
@@ -184,7 +194,7 @@ def _surroundings(width: int):
         for columns in rows_of(batches, "key", "size", "copies", "text", "anchors"):
             for key, size, copies, text, found in zip(*columns):
                 for anchor in found:
-                    first = max(0, anchor["place"] - width + width // 2)
+                    first = max(0, anchor["place"] - width + anchor_size(width))
                     out.append((anchor["anchor"], key, size, copies > 1, first, text[first:anchor["place"] + width]))
                     if len(out) == 2_000:
                         yield pa.record_batch(list(map(pa.array, zip(*out))), ["anchor", "key", "size", "copied", "first", "text"])
@@ -203,8 +213,7 @@ def _compare(width: int):
         places = np.array([number(own[0]) for own in texts.values()], np.int64)
         copied = np.array([any(p[2] for p in own) or len({number(p) for p in own}) > 1 for own in texts.values()])
         out = []
-        for own, hits in zip(texts.values(), repeated_windows(list(texts), places, copied, width)):
-            runs = _runs(hits, width)
+        for own, runs in zip(texts.values(), repeated_windows(list(texts), places, copied, width)):
             out += [(key, size, [(a + first, b + first) for a, b in runs]) for key, size, _, first in own if runs]
         return _spans(out)
 
@@ -231,7 +240,7 @@ def _single_windows(width: int):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in rows_of(batches, "key", "size", "copies", "text", "anchors"):
             for key, size, copies, text, found in zip(*columns):
-                places = np.unique(np.concatenate([np.arange(max(0, a["place"] - width + width // 2), min(
+                places = np.unique(np.concatenate([np.arange(max(0, a["place"] - width + anchor_size(width)), min(
                     a["place"], size - width) + 1) for a in found]))
                 for part in np.array_split(places, len(places) // 50_000 + 1):
                     digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(text[i:i + width]) for i in part.tolist()), np.int64)
