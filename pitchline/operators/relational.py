@@ -138,6 +138,31 @@ def least_of_later(df: DataFrame, keys: Sequence[str], time: str, value: str, na
         *df.columns, F.least("_within", "_beyond").alias(name))
 
 
+def count_later_below(df: DataFrame, asks: Column, keys: Sequence[str], number: str, highest: int, value: str,
+                      name: str) -> DataFrame:
+    """The rows for which ``asks`` holds, with how many rows of their key have a greater
+    ``number`` and a smaller ``value`` (a timestamp).  Rows with a NULL value aren't counted.
+
+    Rows are never paired.  Numbers, integers from 0 to ``highest``, form nested blocks of 1, 2, 4, ... of
+    them, and all numbers above one are the union of one block for each of its zero bits.  A row
+    thus meets about as many blocks as the largest number has bits, and is counted in each
+    in the order of values.  Periods are handled as in :func:`with_neighbours`.
+    """
+    levels = df.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(highest.bit_length())))).withColumn(
+        "_block", F.call_function("shiftright", number, "_level"))
+    # Only odd blocks are ever the next one after an even block.
+    counted = levels.where((F.col("_block") % 2 == 1) & F.col(value).isNotNull()).withColumn("_counts", F.lit(1))
+    asking = levels.where(asks & (F.col("_block") % 2 == 0)).withColumns({"_block": F.col("_block") + 1, "_counts": F.lit(0)})
+    events, block = counted.unionByName(asking).withColumn("_period", _period(value)), [*keys, "_level", "_block"]
+    inside = Window.partitionBy(*block, "_period").orderBy(value, "_counts").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*block).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    periods = events.groupBy(*block, "_period").agg(F.sum("_counts").alias("_all")).select(
+        *block, "_period", F.coalesce(F.sum("_all").over(earlier), F.lit(0)).alias("_before"))
+    return (events.withColumn("_within", F.sum("_counts").over(inside)).where("_counts = 0")
+            .join(periods, [*block, "_period"]).groupBy(*df.columns)
+            .agg(F.sum(F.col("_within") + F.col("_before")).alias(name)))
+
+
 def with_nearest_mark(rows: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, name: str,
                       later: bool = False) -> DataFrame:
     """Add to each row the latest of its key's ``marks`` up to its time, as a struct ``name``;

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions import club_name_key, normalize_text, parse_loose_date
-from pitchline.operators.relational import least_of_later
+from pitchline.operators.relational import count_later_below, least_of_later, with_sequence_number
 from pitchline.plans import bronze
 from pitchline.session import scratch_path
 from pitchline.sources import Warehouse, distinct_files, read_feed, read_table
@@ -40,44 +40,20 @@ def landing_inventory(feeds: dict[str, DataFrame]) -> DataFrame:
 def late_landing_report(feeds: dict[str, DataFrame]) -> DataFrame:
     """Files that landed after a newer fetch of the same feed and competition had landed.
 
-    Detection: a file is late when the earliest landing among strictly newer fetches
-    precedes its own landing.  Counting the newer files that landed first only
-    needs candidates fetched between a late file's fetch and its landing (a file cannot
-    land before it is fetched), found by an equi-join on the fetch day over the late
-    file's own lateness span; files whose landing precedes their fetch, if any, are
-    matched on the competition key alone so the count stays exact.
+    A file is late when the earliest landing among strictly newer fetches precedes its own.
+    The newer files that landed before it are counted without pairing files, so a competition
+    that is fetched all the time costs no more than many quiet ones.
     """
     files = _union([
         distinct_files(docs.select("file_path", "competition_id", "fetched_at", "landed_at"))
         .withColumn("feed", F.lit(feed)) for feed, docs in feeds.items()])
-    # Earliest landing among strictly newer fetches: one row per fetch time, then the
-    # minimum over the rows before it in descending fetch order.
-    per_fetch = files.groupBy("feed", "competition_id", "fetched_at").agg(F.min("landed_at").alias("_landed"))
-    newer = least_of_later(per_fetch, ["feed", "competition_id"], "fetched_at", "_landed", "_first_newer_landing")
-    flagged = files.join(newer.select("feed", "competition_id", "fetched_at", "_first_newer_landing"),
-                         ["feed", "competition_id", "fetched_at"])
-    late = flagged.where(F.col("_first_newer_landing") < F.col("landed_at")).select(
-        "feed", "file_path", "competition_id", "fetched_at", "landed_at")
-    days = late.select(
-        "feed", "competition_id", F.col("file_path").alias("f_path"), F.col("fetched_at").alias("f_fetched"),
-        F.col("landed_at").alias("f_landed"),
-        F.explode(F.sequence(F.to_date("fetched_at"), F.to_date("landed_at"))).alias("_day"))
-    ordinary = files.where(F.col("fetched_at") <= F.col("landed_at")).select(
-        "feed", "competition_id", F.col("fetched_at").alias("g_fetched"),
-        F.col("landed_at").alias("g_landed"), F.to_date("fetched_at").alias("_day"))
-    counted = days.join(ordinary, ["feed", "competition_id", "_day"]).where(
-        (F.col("g_fetched") > F.col("f_fetched")) & (F.col("g_landed") < F.col("f_landed")))
-    odd = files.where(F.col("fetched_at") > F.col("landed_at")).select(
-        "feed", "competition_id", F.col("fetched_at").alias("g_fetched"), F.col("landed_at").alias("g_landed"))
-    odd_counted = late.select("feed", "competition_id", F.col("file_path").alias("f_path"),
-                              F.col("fetched_at").alias("f_fetched"), F.col("landed_at").alias("f_landed")) \
-        .join(odd, ["feed", "competition_id"]).where(
-            (F.col("g_fetched") > F.col("f_fetched")) & (F.col("g_landed") < F.col("f_landed")))
-    pairs = counted.select("feed", "f_path").unionByName(odd_counted.select("feed", "f_path"))
-    counts = pairs.groupBy("feed", F.col("f_path").alias("file_path")).agg(
-        F.count(F.lit(1)).alias("newer_files_before"))
-    return late.join(counts, ["feed", "file_path"]).select(
-        "feed", "file_path", "competition_id", "fetched_at", "landed_at", "newer_files_before")
+    fetch = ["feed", "competition_id", "fetched_at"]
+    per_fetch = with_sequence_number(files.groupBy(*fetch).agg(F.min("landed_at").alias("_landed")), fetch, "_number")
+    highest = per_fetch.agg(F.max("_number")).first()[0] or 0
+    newer = least_of_later(per_fetch, fetch[:2], "fetched_at", "_landed", "_newer").drop("_landed")
+    late = count_later_below(files.join(newer, fetch), F.col("_newer") < F.col("landed_at"), fetch[:2],
+                             "_number", highest, "landed_at", "newer_files_before")
+    return late.select("feed", "file_path", "competition_id", "fetched_at", "landed_at", "newer_files_before")
 
 
 def feed_gaps(manifest: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:

@@ -38,8 +38,9 @@ def _brute(rows):
     return out
 
 
-def test_late_landing_report_counts_newer_files(spark):
-    rows = _landings(7)
+@pytest.mark.parametrize("seed", [7, 8])
+def test_late_landing_report_counts_newer_files(spark, seed):
+    rows = _landings(seed)
     df = spark.createDataFrame(rows, "file_path string, competition_id bigint, fetched_at timestamp, landed_at timestamp")
     got = {r["file_path"]: r["newer_files_before"] for r in quality.late_landing_report({"teams": df}).collect()}
     assert got and got == _brute(rows)
