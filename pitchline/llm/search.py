@@ -63,11 +63,13 @@ class BallTree:
                 first += [first[node], first[node] + middle]
                 last += [first[node] + middle, last[node]]
             node += 1
-        return cls(ids[order], vectors[order], first, last, child, np.array(centres), np.array(radii))
+        largest = max(-int(vectors.min(initial=0)), int(vectors.max(initial=0)))
+        kind = next((t for t in (np.int8, np.int16, np.int32) if largest <= np.iinfo(t).max), np.int64)
+        return cls(ids[order], vectors[order].astype(kind), first, last, child, np.array(centres), np.array(radii))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int):
         """For each query, ids and scores of its k best vectors that score ``least`` or more."""
-        biggest = float(np.abs(self.vectors).max(initial=0)) * float(np.abs(queries).max(initial=0))
+        biggest = float(np.abs(self.vectors.astype(float)).max(initial=0)) * float(np.abs(queries).max(initial=0))
         kind = float if biggest * max(1, queries.shape[1]) < EXACT else np.int64
         vectors, asked = self.vectors.astype(kind), queries.astype(kind)
         norms = np.sqrt((queries.astype(float) ** 2).sum(1))
@@ -124,23 +126,30 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     ask, and every other row but their own is a candidate.  Ties go to the smaller id.
     Vectors meet only those of equal length; NULL vectors and vectors with a NULL component
     take no part.  Rows that repeat an id count as one query and as several candidates.
-    Only blocks of queries travel to the shards, never pairs.
+    Each shard is sent once for either pass, and blocks of queries follow it one by one.
     """
     rows = stored(vectors.select("id", "vector", F.coalesce(is_query, F.lit(False)).alias("asks"))
                   .where(F.col("id").isNotNull() & ~F.exists("vector", lambda x: x.isNull())), "vectors")
     trees = stored(_packed(rows, SHARD_ROWS, lambda *block: tuple(vars(BallTree.build(*block)).values())), "trees")
     blocks = stored(_packed(rows.where("asks").dropDuplicates(["id"]), QUERY_ROWS, lambda *block: block)
                     .select("length", F.col("part").alias("block"), F.col("body").alias("queries")), "queries")
-    shards = trees.select("length", "part", "parts", "body")
-    first = shards.join(blocks, "length").where(F.pmod("block", "parts") == F.col("part"))
+    visits = (blocks.join(trees.select("length", "parts").distinct(), "length")
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    first = F.pmod("block", "parts") == F.col("part")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, tree = None, None
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(len(batch)):
+                (row,) = batch.slice(i, 1).to_pylist()
+                if row["body"] is not None:
+                    shard, tree = (row["length"], row["part"]), BallTree(*pickle.loads(row["body"]))
+                if row["queries"] is None or shard != (row["length"], row["part"]):
+                    continue  # the shard itself, or queries for a shard without vectors
                 ids, queries = pickle.loads(row["queries"])
-                known = dict(zip(row.get("asked") or [], row.get("least") or []))
+                known = dict(zip(row["asked"] or [], row["least"] or []))
                 least = np.array([known.get(i, -(2**63)) for i in ids.tolist()], np.int64)
-                found = list(BallTree(*pickle.loads(row["body"])).search(ids, queries, least, k))
+                found = list(tree.search(ids, queries, least, k))
                 counts = [len(f) for f, _ in found]
                 total = sum(counts)
                 yield pa.record_batch([
@@ -148,13 +157,19 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
                     pa.array(np.repeat(ids, counts)), pa.array(np.concatenate([f for f, _ in found])),
                     pa.array(np.concatenate([s for _, s in found]))], schema=FOUND)
 
-    nearby = stored(first.repartition("length", "part", "block").mapInArrow(search, FOUND_COLUMNS), "nearby")
+    def searched(asking: DataFrame) -> DataFrame:
+        both = trees.select("length", "part", "body").unionByName(
+            asking.select("length", "part", "block", "queries", "asked", "least"), allowMissingColumns=True)
+        # The shard has no block number and so comes before its queries.
+        return (both.repartition("length", "part").sortWithinPartitions("length", "part", F.asc_nulls_first("block"))
+                .mapInArrow(search, FOUND_COLUMNS))
+
+    unknown = F.lit(None).cast("array<bigint>")
+    nearby = stored(searched(visits.where(first).withColumns({"asked": unknown, "least": unknown})), "nearby")
     bounds = (nearby.groupBy("length", "block", "query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least"))
               .where(F.col("n") == k).groupBy("length", "block")
               .agg(F.collect_list("query_id").alias("asked"), F.collect_list("least").alias("least")))
-    others = (shards.join(blocks, "length").where(F.pmod("block", "parts") != F.col("part"))
-              .join(bounds, ["length", "block"], "left"))
-    rest = others.repartition("length", "part", "block").mapInArrow(search, FOUND_COLUMNS)
+    rest = searched(visits.where(~first).join(bounds, ["length", "block"], "left"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (nearby.unionByName(rest).select("query_id", "vec_id", "score", rank.alias("rank")).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
