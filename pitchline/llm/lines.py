@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.tables import stored
+from pitchline.llm.tables import stored, unused
 
 PLACE = ["doc", "line"]
 
@@ -34,11 +34,11 @@ def _ranked(rows: DataFrame, key: list[str]) -> DataFrame:
     """Replace ``key`` by ``rank``: the first place at which it occurs.  Keys that occur
     once are left out, as no repeated run can start there.
 
-    Occurrences combine before the shuffle, and the join back has one row per key on one
-    side, so Spark can split a hot key among tasks.
+    Occurrences combine before the shuffle.  First places are written before they are joined
+    back: Spark splits a hot key among tasks only if no side of the join is an aggregate.
     """
-    first = (rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min(_place()).alias("rank"))
-             .where("n > 1").drop("n"))
+    first = stored(rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min(_place()).alias("rank"))
+                   .where("n > 1").drop("n"), "first-places")
     return rows.join(first, key).drop(*key)
 
 
@@ -116,12 +116,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, id_col: str = "doc
     that repeat an id are treated as one document.  An input column named
     ``lines_removed`` is replaced.
     """
+    owner, numbers = unused(docs, "_cut_doc"), unused(docs, "_cut")
     cut = (repeated_lines(docs, min_chars, id_col, text_col)
-           .groupBy(F.col("doc").alias("_cut_doc")).agg(F.collect_set("line").alias("_cut")))
+           .groupBy(F.col("doc").alias(owner)).agg(F.collect_set("line").alias(numbers)))
     body = F.split(F.col(text_col), "\n")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(body) - 1), F.col("_cut")),
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(body) - 1), F.col(numbers)),
                        lambda i: F.get(body, i))
-    columns = [F.when(F.col("_cut").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c)
+    columns = [F.when(F.col(numbers).isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c)
                if c == text_col else F.col(c) for c in docs.columns if c != "lines_removed"]
-    return docs.join(cut, docs[id_col] == cut["_cut_doc"], "left").select(
-        *columns, F.coalesce(F.size("_cut"), F.lit(0)).alias("lines_removed"))
+    return docs.join(cut, docs[id_col] == cut[owner], "left").select(
+        *columns, F.coalesce(F.size(numbers), F.lit(0)).alias("lines_removed"))

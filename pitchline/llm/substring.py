@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.tables import rows_of, words_of
+from pitchline.llm.tables import rows_of, unused, words_of
 
 ANCHOR = 8  # words in an anchor shingle
 ROWS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))  # one multiplier for each row of the sketch
@@ -200,12 +200,14 @@ def drop_repeated_passages(docs: DataFrame, width: int = 20, sketch_bits: int =
             ids = pa.array([i for i, _ in group], pa.int64()).take(pa.array(found.doc[starts] if len(starts) else [], pa.int64()))
             yield pa.record_batch([*map(pa.array, found.keys(starts)), ids], ["h1", "h2", "id"])
 
-    first = (texts.mapInArrow(passages, "h1 long, h2 long, id long").groupBy("h1", "h2").agg(F.min("id").alias("first_id"))
-             .groupBy("first_id").agg(F.collect_list("h1").alias("firsts")))
+    owner, firsts = unused(docs, "first_id"), unused(docs, "firsts")
+    first = (texts.mapInArrow(passages, "h1 long, h2 long, id long").groupBy("h1", "h2").agg(F.min("id").alias(owner))
+             .groupBy(owner).agg(F.collect_list("h1").alias(firsts)))
 
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    joined = docs.select(*names).join(first, docs[id_col].eqNullSafe(first["first_id"]), "left").drop("first_id")
-    slim = joined.select(F.struct(*[c for c in names if c != text_col]).alias("row"), F.col(text_col).alias("text"), "firsts")
+    joined = docs.select(*names).join(first, docs[id_col].eqNullSafe(first[owner]), "left")
+    slim = joined.select(F.struct(*[c for c in names if c != text_col]).alias("row"), F.col(text_col).alias("text"),
+                         F.col(firsts).alias("firsts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = _estimator(shared.value, sketch_bits)

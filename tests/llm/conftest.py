@@ -12,8 +12,9 @@ def documents(spark):
     def build(texts):
         pairs = [t if isinstance(t, tuple) else (i, t) for i, t in enumerate(texts)]
         # The extra columns carry names that operators might use themselves.
-        rows = [(i, t, "en", "web", len(t or ""), "x", 0) for i, t in pairs]
+        rows = [(i, t, "en", "web", len(t or ""), "x", 0, "c", "f", 1) for i, t in pairs]
         return spark.createDataFrame(
-            rows, "doc_id long, text string, lang string, source string, n_chars long, line string, rank int").repartition(3)
+            rows, "doc_id long, text string, lang string, source string, n_chars long, line string, rank int, "
+                  "_cut string, firsts string, first_id long").repartition(3)
 
     return build
