@@ -110,18 +110,25 @@ def snapshots_with_players(silver_standings: DataFrame, players: DataFrame) -> D
     return silver_standings.join(with_players, "club_id", "left_semi")
 
 
+def with_manager_in_post(snapshots: DataFrame, managers: DataFrame, name: str) -> DataFrame:
+    """Add the manager version of each snapshot's club valid at that time (highest key if
+    several) as a struct ``name`` with ``manager_sk``.
+
+    Changes of the manager in post are marks on a club's time line, and a snapshot takes the
+    latest one, so it is never paired with all managers that its club ever had.
+    """
+    in_post = highest_valid_version(managers, "club_id", "manager_sk").withColumnRenamed("valid_from", "ingestion_ts")
+    return with_nearest_mark(snapshots, in_post, ["club_id"], "ingestion_ts", name)
+
+
 def fact_standings(silver_standings: DataFrame, players: DataFrame, managers: DataFrame,
                    build_ts: Column | None = None) -> DataFrame:
     """Periodic snapshot fact: one row per standings snapshot of a club that has players.
 
-    ``players`` is anything with the ``club_id`` of every club that has players.  The manager is
-    the club's version valid at the snapshot time (highest key if several).  Changes of the
-    manager in post are marks on a club's time line, and a snapshot takes the latest one, so it
-    is never paired with all managers that its club ever had.
+    ``players`` is anything with the ``club_id`` of every club that has players.
     """
     snaps = snapshots_with_players(silver_standings, players)
-    in_post = highest_valid_version(managers, "club_id", "manager_sk").withColumnRenamed("valid_from", "ingestion_ts")
-    return with_nearest_mark(snaps, in_post, ["club_id"], "ingestion_ts", "_in_post").select(
+    return with_manager_in_post(snaps, managers, "_in_post").select(
         "file_path", "ingestion_ts", "competition_id", "season_id", "season_year", "club_id",
         F.col("_in_post.manager_sk").alias("manager_sk"), "total_games_played", "won", "draw", "lost", "total_goals_scored",
         "total_goals_conceded", "goal_difference", "points", "source",
