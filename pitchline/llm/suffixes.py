@@ -254,8 +254,9 @@ def _cut(width: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, runs = [], [], []
-            for text, found in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-                at, gone, count, pieces = 0, 0, 0, []
+            texts = batch.column("text")
+            for text, found in zip(texts.cast(pa.binary()).to_pylist(), batch.column("spans").to_pylist()):
+                text, at, gone, count, pieces = text or b"", 0, 0, 0, []
                 for first, after in sorted((s["first"], s["after"]) for own in found or [] for s in own):
                     if first > at or not count:
                         pieces.append(text[at:first])
@@ -265,8 +266,8 @@ def _cut(width: int):
                 kept.append(b"".join([*pieces, text[at:]]))
                 removed.append(gone)
                 runs.append(count)
-            yield pa.record_batch([batch.column("row"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
-                                   pa.array(runs, pa.int64())], ["row", "kept", "n_removed", "n_spans"])
+            yield pa.record_batch([batch.column("row"), texts, pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
+                                   pa.array(runs, pa.int64())], ["row", "text", "kept", "n_removed", "n_spans"])
 
     return cut
 
@@ -291,7 +292,8 @@ def drop_repeated_strings(docs: DataFrame, width: int = 400, text_col: str = "te
               .agg(F.collect_set(F.struct("anchor", "place", (F.col("n") > SURROUNDINGS).alias("hot"))).alias("anchors")))
     # Copies of a whole text are one text from here on.
     different = long.groupBy("key", "size").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
-    around = different.join(wanted, ["key", "size"])
+    # Written out, as both ways below read it; texts without repeated anchors are gone by now.
+    around = stored(different.join(wanted, ["key", "size"]), "texts-with-anchors")
     some = lambda hot: around.withColumn("anchors", F.filter("anchors", lambda a: a["hot"] == hot)).where("size(anchors) > 0")
     compared = (some(False).mapInArrow(_surroundings(width), "anchor long, key long, size long, copied boolean, first long, text binary")
                 .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(width), SPANS))
@@ -307,8 +309,10 @@ def drop_repeated_strings(docs: DataFrame, width: int = 400, text_col: str = "te
     gone = stored(spans.groupBy("key", "size").agg(F.collect_list("spans").alias("spans")), "repeated-spans")
 
     names = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
-    rows = docs.select(F.struct(*names).alias("row"), *identity, text.cast("binary").alias("text"))
+    others = F.struct(F.octet_length(text).cast("long").alias("n_bytes"), *[c for c in names if c != text_col])
+    rows = docs.select(others.alias("row"), *identity, F.col(text_col).alias("text"))
     joined = rows.join(gone, ["key", "size"], "left").select("row", "text", "spans")
-    out = joined.mapInArrow(_cut(width), f"row {rows.schema['row'].dataType.simpleString()}, kept binary, n_removed long, n_spans long")
-    return out.select(*[F.col("row")[c].alias(c) for c in names], "kept",
-                      (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans")
+    kind = rows.schema["row"].dataType.simpleString()
+    out = joined.mapInArrow(_cut(width), f"row {kind}, text string, kept binary, n_removed long, n_spans long")
+    return out.select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in names],
+                      "kept", F.col("row.n_bytes").alias("n_bytes"), "n_removed", "n_spans")
