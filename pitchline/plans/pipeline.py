@@ -12,7 +12,8 @@ whatever order they landed in.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,16 @@ from pitchline import schemas
 from pitchline.operators import with_sequence_number
 from pitchline.plans import bronze, fact_changes, gold, quality, silver, views
 from pitchline.session import scratch_path
-from pitchline.sources import Warehouse, changed_fields, read_feed, read_json_lines, read_table, whole_documents
+from pitchline.sources import (
+    Warehouse,
+    changed_fields,
+    numbered_copies,
+    place,
+    read_feed,
+    read_json_lines,
+    read_table,
+    whole_documents,
+)
 from pitchline.sources.json_lines import ISSUES
 from pitchline.sources.weeks import ARRIVED, merge_loads, merged_weeks, read_weeks
 
@@ -52,12 +62,13 @@ CHANGES = "changed_fields"
 
 
 def _extract(feed: str, docs: DataFrame) -> dict[str, DataFrame]:
+    """The bronze tables of documents without copies."""
     if feed == "teams":
-        return {"bronze_clubs": bronze.clubs(docs), "bronze_managers": bronze.managers(docs),
-                "bronze_players": bronze.players(docs), "bronze_season": bronze.season(docs)}
+        return {"bronze_clubs": bronze.clubs(docs, dedupe=False), "bronze_managers": bronze.managers(docs, dedupe=False),
+                "bronze_players": bronze.players(docs, dedupe=False), "bronze_season": bronze.season(docs, dedupe=False)}
     if feed == "standings":
-        return {"bronze_standings": bronze.standings(docs)}
-    return {"bronze_scorers": bronze.scorers(docs, with_index=True)}
+        return {"bronze_standings": bronze.standings(docs, dedupe=False)}
+    return {"bronze_scorers": bronze.scorers(docs, with_index=True, dedupe=False)}
 
 
 def _feed_of(name: str) -> str:
@@ -70,37 +81,59 @@ def registered(wh: Warehouse, feed: str) -> list[str]:
     return [load for load in wh.loads(REGISTRY) if load.endswith(f"-{feed}")]
 
 
-def new_files(wh: Warehouse, feed: str, docs: DataFrame) -> DataFrame:
-    """Documents of files not yet loaded for ``feed``, one row per file."""
-    fresh, loads = docs.dropDuplicates(["file_path"]), registered(wh, feed)
+@contextmanager
+def new_files(wh: Warehouse, feed: str, docs: DataFrame, only: DataFrame | None = None) -> Iterator[tuple[DataFrame, int]]:
+    """Documents of files not yet loaded for ``feed``, one row per file, and their number.
+
+    ``only`` names the competitions to load (all by default).  ``docs`` is read straight from Parquet.  Only paths are compared; the documents are neither
+    sent nor kept, so each table made from them reads just the fields that it needs.
+    """
+    listed, loads = numbered_copies(docs).withColumn("_new", F.col("_copy") == 1), registered(wh, feed)
     if loads:
-        fresh = fresh.join(wh.read_loads(REGISTRY, loads).select("file_path"), "file_path", "left_anti")
-    return fresh
+        known = wh.read_loads(REGISTRY, loads).select("file_path", F.lit(True).alias("_known"))
+        listed = listed.join(known, "file_path", "left").withColumn("_new", F.col("_new") & F.col("_known").isNull())
+    if only is not None:
+        chosen = F.broadcast(only.withColumn("_chosen", F.lit(True)))
+        listed = listed.join(chosen, "competition_id", "left").withColumn("_new", F.col("_new") & F.col("_chosen").isNotNull())
+    listed = listed.select("_place", "_new").persist()
+    rows, files = listed.agg(F.count(F.lit(1)), F.count_if("_new")).first()
+    # The shorter of two lists tells the new documents from the others.
+    few = files <= rows - files
+    chosen = F.broadcast(listed.where("_new" if few else "not _new").select("_place"))
+    try:
+        yield docs.withColumn("_place", place()).join(chosen, "_place", "left_semi" if few else "left_anti").drop("_place"), files
+    finally:
+        listed.unpersist()
 
 
 def load_bronze(wh: Warehouse, feed: str, docs: DataFrame,
-                reports: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> int:
-    """Load the not-yet-loaded files of ``docs`` into the feed's bronze tables, with the items
-    that lack a business key going to the rejects; returns the number of files.
+                reports: dict[str, Callable[[DataFrame], DataFrame]] | None = None, only: DataFrame | None = None) -> int:
+    """Load the not-yet-loaded files of ``docs``, which is read straight from Parquet, into the
+    feed's bronze tables, with the items that lack a business key going to the rejects; returns
+    the number of files.
 
-    ``reports`` names further tables that get a load made from the new documents.
+    ``reports`` names further tables that get a load made from the new documents, ``only`` the
+    competitions to load.
     """
-    fresh = new_files(wh, feed, docs).persist()
-    files = fresh.count()
-    if files:
-        load = wh.new_load(feed)
-        for name, rows in _extract(feed, fresh).items():
-            wh.write_load(rows, name, load)
-        nothing = {f: wh.spark.createDataFrame([], schema) for f, (_, schema) in schemas.FEEDS.items()}
-        wh.write_load(quality.reject_null_keys(*({**nothing, feed: fresh}[f] for f in BRONZE_TABLES)), REJECTS, load)
-        for name, report in (reports or {}).items():
-            wh.write_load(report(fresh), name, load)
-        wh.write_load(fresh.select(F.lit(feed).alias("feed"), "file_path", "competition_id",
-                                   F.col("fetched_at").alias("ingestion_ts"), "landed_at"), REGISTRY, load)
-    fresh.unpersist()
+    with new_files(wh, feed, docs, only) as (fresh, files):
+        if files:
+            load = wh.new_load(feed)
+            for name, rows in _extract(feed, fresh).items():
+                wh.write_load(rows, name, load, in_place=True)
+            nothing = {f: wh.spark.createDataFrame([], schema) for f, (_, schema) in schemas.FEEDS.items()}
+            rejects = quality.reject_null_keys(*({**nothing, feed: fresh}[f] for f in BRONZE_TABLES), dedupe=False)
+            wh.write_load(rejects, REJECTS, load)
+            for name, report in (reports or {}).items():
+                wh.write_load(report(fresh), name, load)
+            _register(wh, feed, fresh, load)
     return files
 
 
+def _register(wh: Warehouse, feed: str, docs: DataFrame, load: str) -> None:
+    wh.write_load(docs.select(F.lit(feed).alias("feed"), "file_path", "competition_id",
+                              F.col("fetched_at").alias("ingestion_ts"), "landed_at"), REGISTRY, load)
+
+
 def has_rows(wh: Warehouse, name: str) -> bool:
     """Whether a bronze or silver table has any load."""
     return bool(registered(wh, _feed_of(name)))
@@ -123,7 +156,7 @@ def refresh_silver(wh: Warehouse) -> None:
     """Clean the loads that silver doesn't have yet."""
     for name, (source, clean) in SILVER_TABLES.items():
         for load in sorted({*registered(wh, _feed_of(name))} - {*wh.loads(name)}):
-            wh.write_load(clean(wh.read_loads(source, [load])), name, load)
+            wh.write_load(clean(wh.read_loads(source, [load])), name, load, in_place=True)
 
 
 def _rebuilt(wh: Warehouse, name: str, key: str, touched: DataFrame, new: DataFrame) -> DataFrame:
@@ -155,7 +188,8 @@ def refresh_gold(wh: Warehouse, build_ts: dt.datetime | None = None) -> None:
             keys = touched(source, key)
             wh.publish(_rebuilt(wh, name, key, keys, build(read_layer(wh, source).join(keys, key, "left_semi"))), name)
         rows, keys = read_layer(wh, "silver_players"), touched("silver_players", "player_id")
-        versions = gold.player_versions(rows.join(keys, "player_id", "left_semi"))
+        # The first versions are those of all players.
+        versions = gold.player_versions(rows.join(keys, "player_id", "left_semi") if wh.has("player_versions") else rows)
         wh.publish(_rebuilt(wh, "player_versions", "player_id", keys, versions), "player_versions")
         wh.publish(gold.numbered_players(wh.read("player_versions")), "dim_players_scd2", cluster_by="player_id")
         # A club's new file can close the version of anyone who ever managed the club.
@@ -249,11 +283,10 @@ def run_batch(spark: SparkSession, root: str, warehouse: str, build_ts: dt.datet
     return refresh(wh, build_ts)
 
 
-def enabled_only(docs: DataFrame, root: str, feed: str) -> DataFrame:
-    """Documents of the competitions whose manifest entry for ``feed`` is enabled."""
-    manifest = read_table(docs.sparkSession, root, "landing_manifest")
-    enabled = manifest.where(F.col("enabled") & (F.col("folder") == feed)).select("competition_id").distinct()
-    return docs.join(enabled, "competition_id", "left_semi")
+def enabled(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """The competitions whose manifest entry for ``feed`` is enabled."""
+    manifest = read_table(spark, root, "landing_manifest")
+    return manifest.where(F.col("enabled") & (F.col("folder") == feed)).select("competition_id").distinct()
 
 
 def quarantine(wh: Warehouse, feed: str, lines: DataFrame) -> None:
@@ -278,7 +311,10 @@ def load_json(wh: Warehouse, folders: str) -> None:
     for feed in schemas.FEEDS:
         lines = read_json_lines(wh.spark, folders, feed)
         quarantine(wh, feed, lines)
-        load_bronze(wh, feed, whole_documents(lines, feed), {CHANGES: lambda docs, feed=feed: changed_fields(docs, feed)})
+        # Parsed once: every table then reads only its own fields of the documents.
+        docs, parsed = whole_documents(lines, feed), scratch_path(wh.spark, f"parsed-{feed}")
+        docs.write.parquet(parsed)
+        load_bronze(wh, feed, wh.spark.read.schema(docs.schema).parquet(parsed), {CHANGES: lambda docs, feed=feed: changed_fields(docs, feed)})
 
 
 def json_report(wh: Warehouse) -> DataFrame:
@@ -303,7 +339,7 @@ def json_run(spark: SparkSession, folders: str, warehouse: str, build_ts: dt.dat
 def ingest(spark: SparkSession, root: str, wh: Warehouse) -> None:
     """Load the landed files of every enabled manifest entry into bronze."""
     for feed in schemas.FEEDS:
-        load_bronze(wh, feed, enabled_only(read_feed(spark, root, feed), root, feed))
+        load_bronze(wh, feed, read_feed(spark, root, feed), only=enabled(spark, root, feed))
 
 
 def manifest_report(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
@@ -336,14 +372,14 @@ def compact_weekly_loads(spark: SparkSession, root: str, warehouse: str | None =
     """Load every day's landed files into bronze on their own, then merge them by week."""
     wh = Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))
     for feed in schemas.FEEDS:
-        docs = new_files(wh, feed, read_feed(spark, root, feed)).persist()
-        if docs.head(1):
-            load, days = wh.new_load(feed), docs.select("file_path", F.to_date("landed_at").alias(ARRIVED))
-            for name, rows in _extract(feed, docs).items():
-                wh.write_load(rows.join(days, "file_path"), name, load, folders=ARRIVED)
-            wh.write_load(docs.select(F.lit(feed).alias("feed"), "file_path", "competition_id",
-                                      F.col("fetched_at").alias("ingestion_ts"), "landed_at"), REGISTRY, load)
-        docs.unpersist()
+        with new_files(wh, feed, read_feed(spark, root, feed)) as (docs, files):
+            if files:
+                # The day of landing travels with the path, which every table copies.
+                load, dated = wh.new_load(feed), docs.withColumn("file_path", F.struct("file_path", F.to_date("landed_at").alias(ARRIVED)))
+                for name, rows in _extract(feed, dated).items():
+                    rows = rows.withColumns({ARRIVED: F.col(f"file_path.{ARRIVED}"), "file_path": F.col("file_path.file_path")})
+                    wh.write_load(rows, name, load, folders=ARRIVED)
+                _register(wh, feed, docs, load)
     return merge_bronze(wh)
 
 

@@ -92,9 +92,14 @@ def validate_standings(bronze_standings: DataFrame) -> DataFrame:
         F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("rule"))
 
 
-def reject_null_keys(team_docs: DataFrame, standing_docs: DataFrame, scorer_docs: DataFrame) -> DataFrame:
-    """Feed items whose business key is missing, with the reason; they never reach gold."""
-    teams = distinct_files(team_docs.select("file_path", "teams")).select(
+def reject_null_keys(team_docs: DataFrame, standing_docs: DataFrame, scorer_docs: DataFrame,
+                     dedupe: bool = True) -> DataFrame:
+    """Feed items whose business key is missing, with the reason; they never reach gold.
+
+    Documents without copies need no ``dedupe``.
+    """
+    files = distinct_files if dedupe else lambda docs: docs
+    teams = files(team_docs.select("file_path", "teams")).select(
         "file_path", F.posexplode("teams").alias("i", "t"))
     coach = teams.select(
         F.lit("teams").alias("feed"), "file_path", F.col("t.id").alias("club_id"),
@@ -105,13 +110,13 @@ def reject_null_keys(team_docs: DataFrame, standing_docs: DataFrame, scorer_docs
                          F.posexplode("t.squad").alias("j", "p")).where(F.col("p.id").isNull()).select(
         F.lit("teams").alias("feed"), "file_path", "club_id", F.col("j").cast("int").alias("item_index"),
         F.lit("null_player_id").alias("reason"))
-    table_pos = distinct_files(standing_docs.select("file_path", "standings")).select(
+    table_pos = files(standing_docs.select("file_path", "standings")).select(
         "file_path", F.posexplode("standings").alias("g_i", "g")).select(
         "file_path", "g_i", F.posexplode("g.table").alias("e_i", "e")).where(F.col("e.team.id").isNull())
     standing = table_pos.select(
         F.lit("standings").alias("feed"), "file_path", F.lit(None).cast("bigint").alias("club_id"),
         F.col("e_i").cast("int").alias("item_index"), F.lit("null_team_id").alias("reason"))
-    scorer = distinct_files(scorer_docs.select("file_path", "scorers")).select(
+    scorer = files(scorer_docs.select("file_path", "scorers")).select(
         "file_path", F.posexplode("scorers").alias("i", "s")).where(
         F.col("s.player.id").isNull() | F.col("s.team.id").isNull()).select(
         F.lit("scorers").alias("feed"), "file_path", F.col("s.team.id").alias("club_id"),

@@ -1,7 +1,10 @@
 """Readers of landed feed documents and the versioned warehouse tables."""
 
-from pitchline.sources.documents import distinct_files, read_feed, read_table
+from pitchline.sources.documents import distinct_files, numbered_copies, place, read_feed, read_table, without_copies
 from pitchline.sources.json_lines import changed_fields, read_json_lines, whole_documents
 from pitchline.sources.warehouse import Warehouse
 
-__all__ = ["Warehouse", "changed_fields", "distinct_files", "read_feed", "read_json_lines", "read_table", "whole_documents"]
+__all__ = [
+    "Warehouse", "changed_fields", "distinct_files", "numbered_copies", "place", "read_feed", "read_json_lines", "read_table",
+    "whole_documents", "without_copies",
+]

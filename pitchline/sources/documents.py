@@ -7,7 +7,8 @@ the nested fields a job selects (nested schema pruning) and never infers types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from pitchline import schemas
 from pitchline.session import ensure_utc
@@ -43,6 +44,27 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return reader.parquet(table_path(root, table))
 
 
+def place() -> Column:
+    """Where a row lies in the Parquet files that a DataFrame reads."""
+    return F.struct("_metadata.file_path", "_metadata.row_index")
+
+
+def numbered_copies(docs: DataFrame) -> DataFrame:
+    """The place and the number (from 1) of every copy of each landed file."""
+    copies = Window.partitionBy("file_path").orderBy("_place")
+    return docs.select("file_path", "competition_id", place().alias("_place")).withColumn("_copy", F.row_number().over(copies))
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """One row per landed file, for documents read straight from Parquet.
+
+    Only paths are compared, and the places of second and later copies are sent to every task.
+    The documents, thousands of times as large, stay where they are.
+    """
+    again = numbered_copies(docs).where("_copy > 1").select("_place")
+    return docs.withColumn("_place", place()).join(F.broadcast(again), "_place", "left_anti").drop("_place")
+
+
 def distinct_files(docs: DataFrame) -> DataFrame:
     """One row per landed file: rows equal in ``file_path`` are copies of one landing.
 

@@ -87,10 +87,14 @@ class Warehouse:
         """The complete loads of a table."""
         return [load for load, done in self._folders(name, "load=").items() if done]
 
-    def write_load(self, df: DataFrame, name: str, load: str, folders: str | None = None) -> None:
-        """Write a load; with ``folders``, each value of that column gets a folder and files of its own."""
+    def write_load(self, df: DataFrame, name: str, load: str, folders: str | None = None, in_place: bool = False) -> None:
+        """Write a load; with ``folders``, each value of that column gets a folder and files of its own.
+
+        With ``in_place`` rows are written by the tasks that made them, without another shuffle: for
+        large tables whose tasks are of about equal size anyway.
+        """
         if folders is None:
-            df.hint("rebalance").write.parquet(f"{self.path(name)}/load={load}")
+            (df if in_place else df.hint("rebalance")).write.parquet(f"{self.path(name)}/load={load}")
         else:
             df.repartition(folders).write.partitionBy(folders).parquet(f"{self.path(name)}/load={load}")
 

@@ -3,7 +3,9 @@ change log and the incremental warehouse refresh."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +46,13 @@ def feed_stream(spark: SparkSession, source: str, feed: str, max_files_per_trigg
 
 def run_feed_stream(spark: SparkSession, source: str, feed: str, state_dir: str,
                     handle: Callable[[DataFrame, int], None], name: str,
-                    max_files_per_trigger: int | None = None) -> None:
+                    max_files_per_trigger: int | None = None, fields: tuple[str, ...] = ("*",)) -> None:
     """Process every landed file available now, in micro-batches, then stop.
 
     Progress is checkpointed under ``state_dir``; calling again resumes after the last
-    completed micro-batch.
+    completed micro-batch.  ``handle`` gets the ``fields`` of the new documents.
     """
-    stream = feed_stream(spark, source, feed, max_files_per_trigger)
+    stream = feed_stream(spark, source, feed, max_files_per_trigger).select(*fields)
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoints/{name}")
              .trigger(availableNow=True).start())
@@ -111,15 +113,28 @@ def _schema(cols: list[str]) -> str:
     return ", ".join(f"{c} {types.get(c, 'bigint')}" for c in cols)
 
 
+def _load_landed(wh: Warehouse, source: str, feed: str, name: str, max_files_per_trigger: int | None,
+                 only: DataFrame | None = None) -> None:
+    """Load a feed's files into bronze as they land, those of ``only`` some competitions if given.
+
+    The stream only tells which files are new.  They are then read like any others: every bronze
+    table reads just its own fields, which it can't do from the rows of a micro-batch.
+    """
+    def handle(batch: DataFrame, _epoch: int) -> None:
+        # Paths come encoded, and characters that stand for others in a pattern are meant as they are.
+        paths = [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(row[0])) for row in batch.distinct().collect()]
+        if paths:
+            pipeline.load_bronze(wh, feed, wh.spark.read.schema(schemas.FEEDS[feed][1]).parquet(*paths), only=only)
+
+    run_feed_stream(wh.spark, source, feed, wh.root, handle, name, max_files_per_trigger, fields=("_metadata.file_path",))
+
+
 def stream_raw_to_bronze(spark: SparkSession, source: str, state_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Append newly landed documents of all feeds to bronze exactly once; report the tables."""
     wh = _state(spark, state_dir)
     for feed in schemas.FEEDS:
-        def handle(batch: DataFrame, _epoch: int, feed: str = feed) -> None:
-            pipeline.load_bronze(wh, feed, batch)
-
-        run_feed_stream(spark, source, feed, wh.root, handle, f"bronze_{feed}", max_files_per_trigger)
+        _load_landed(wh, source, feed, f"bronze_{feed}", max_files_per_trigger)
     rows = []
     for tables in pipeline.BRONZE_TABLES.values():
         for name in tables:
@@ -176,8 +191,6 @@ def incremental_refresh(spark: SparkSession, source: str, warehouse: str | None
     wh = Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))
     listed = wh.exists(table_path(source, "landing_manifest"))
     for feed in schemas.FEEDS:
-        def handle(batch: DataFrame, _epoch: int, feed: str = feed) -> None:
-            pipeline.load_bronze(wh, feed, pipeline.enabled_only(batch, source, feed) if listed else batch)
-
-        run_feed_stream(spark, source, feed, wh.root, handle, f"refresh_{feed}", max_files_per_trigger)
+        _load_landed(wh, source, feed, f"refresh_{feed}", max_files_per_trigger,
+                     pipeline.enabled(spark, source, feed) if listed else None)
     return pipeline.refresh(wh)
