@@ -24,6 +24,7 @@ def _load_json(spark, root, path):
 
 JOBS = {
     "stream": lambda spark, root, path: streaming.stream_raw_to_bronze(spark, root, path),
+    "weekly": lambda spark, root, path: pipeline.compact_weekly_loads(spark, root, path),
 }
 
 
