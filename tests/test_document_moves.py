@@ -26,6 +26,7 @@ JOBS = {
     "stream": lambda spark, root, path: streaming.stream_raw_to_bronze(spark, root, path),
     "weekly": lambda spark, root, path: pipeline.compact_weekly_loads(spark, root, path),
     "refresh": lambda spark, root, path: streaming.incremental_refresh(spark, root, path),
+    "batch": lambda spark, root, path: pipeline.weekly_batch_run(spark, root, path),
     "json": _load_json,
 }
 
