@@ -50,8 +50,14 @@ def dim_season(silver_season: DataFrame) -> DataFrame:
 
 
 def player_versions(silver_players: DataFrame) -> DataFrame:
-    """A version of a player for every change of a tracked attribute."""
-    return scd2_versions(silver_players, "player_id", PLAYER_TRACKED, ["source", "record_hash"])
+    """A version of a player for every change of a tracked attribute.
+
+    Copies of a row never differ from it, so they open no version.  Digests, by far the longest
+    values, are worked out again for the versions instead of being sent with every row.
+    """
+    rows = silver_players.select("player_id", "ingestion_ts", "file_path", *PLAYER_TRACKED)
+    versions = scd2_versions(rows, "player_id", PLAYER_TRACKED, [])
+    return versions.withColumns({"source": F.lit("teams"), "record_hash": silver.player_hash()})
 
 
 def numbered_players(versions: DataFrame, sk_offset: int = 0) -> DataFrame:
@@ -150,7 +156,7 @@ def current_players(silver_players: DataFrame) -> DataFrame:
 def scorer_lines(silver_scorers: DataFrame, scorer_files: DataFrame, players: DataFrame) -> DataFrame:
     """Rows of each competition's latest scorer list whose player has a current version."""
     latest = latest_file_per(scorer_files, ["competition_id"])
-    rows = silver_scorers.join(latest, ["competition_id", "file_path"], "left_semi")
+    rows = silver_scorers.join(F.broadcast(latest), ["competition_id", "file_path"], "left_semi")
     current = players.where("is_current").select("player_id", *([c for c in ["player_sk"] if c in players.columns]))
     return rows.join(current, "player_id")
 
@@ -219,7 +225,20 @@ class Gold:
     def scorer_lines(self) -> DataFrame:
         """The scorer fact's rows without surrogate key and build time."""
         return self._get("scorer_lines", lambda: scorer_lines(
-            self.silver_scorers(), files_of(self.docs("scorers", [])), self.current_players()))
+            self.latest_scorers(), files_of(self.docs("scorers", [])), self.listed_players()))
+
+    def latest_scorers(self) -> DataFrame:
+        """Silver scorers of each competition's latest list, chosen before lists are flattened."""
+        docs = self.docs("scorers", bronze.SCORER_FIELDS)
+        latest = latest_file_per(files_of(self.docs("scorers", [])), ["competition_id"])
+        return self._get("latest_scorers", lambda: silver.scorers_from_docs(
+            docs.join(F.broadcast(latest), ["competition_id", "file_path"], "left_semi")))
+
+    def listed_players(self) -> DataFrame:
+        """The ids of all players.  Each has a current version: nothing from outside closes one."""
+        return self._get("listed_players", lambda: bronze.players(
+            self.docs("teams", ["teams.id", "teams.name", "teams.squad"]), dedupe=False)
+            .where("player_id is not null").select("player_id").distinct().withColumn("is_current", F.lit(True)))
 
     def club_snapshots(self) -> DataFrame:
         """Standings snapshots of clubs that have players: the fact's rows without the
@@ -245,7 +264,7 @@ class Gold:
 
     def fact_scorers(self) -> DataFrame:
         return self._get("f_scorers", lambda: fact_scorers(
-            self.silver_scorers(), files_of(self.docs("scorers", [])), self.dim_players()))
+            self.latest_scorers(), files_of(self.docs("scorers", [])), self.dim_players()))
 
 
 # -- queries over a folder of landed document tables --

@@ -8,7 +8,7 @@ reported by the rejects job instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.functions import (
@@ -21,7 +21,7 @@ from pitchline.functions import (
 )
 from pitchline.operators import earliest_per_key
 from pitchline.plans import bronze
-from pitchline.sources import read_feed
+from pitchline.sources import read_feed, without_copies
 
 
 def clubs(bronze_clubs: DataFrame) -> DataFrame:
@@ -66,27 +66,34 @@ def managers(bronze_managers: DataFrame) -> DataFrame:
 
 def players(bronze_players: DataFrame) -> DataFrame:
     """Open SCD2 candidate rows: one per file and player, the smallest club_id on repeats."""
-    typed = bronze_players.where(F.col("player_id").isNotNull()).select(
+    named = bronze_players.where(F.col("player_id").isNotNull())
+    return typed_players(earliest_per_key(named, ["file_path", "player_id"], ["club_id"]))
+
+
+def typed_players(one: DataFrame) -> DataFrame:
+    """Clean and hash bronze rows that list a player once per file."""
+    typed = one.select(
         "file_path", "ingestion_ts", "competition_id", "player_id", "club_id",
         normalize_text(F.col("player_name")).alias("player_name"),
         normalize_text(hyphens_to_spaces(F.col("position"))).alias("position"),
         parse_loose_date(F.col("date_of_birth")).alias("date_of_birth"),
         normalize_text(F.col("nationality")).alias("player_nationality"),
     )
-    one = earliest_per_key(typed, ["file_path", "player_id"], ["club_id"])
-    return one.select(
+    return typed.select(
         "*",
         F.col("ingestion_ts").alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
         F.lit(True).alias("is_current"),
         F.lit("teams").alias("source"),
-        record_hash(
-            F.col("player_id"), F.col("club_id"), F.col("player_name"), F.col("position"),
-            F.col("date_of_birth"), F.col("player_nationality"),
-        ).alias("record_hash"),
+        player_hash().alias("record_hash"),
     )
 
 
+def player_hash() -> Column:
+    """Digest of a player's tracked values."""
+    return record_hash(*map(F.col, ["player_id", "club_id", "player_name", "position", "date_of_birth", "player_nationality"]))
+
+
 def season(bronze_season: DataFrame) -> DataFrame:
     """Parse the season dates and read the year text as an integer."""
     return bronze_season.select(
@@ -145,7 +152,20 @@ def managers_from_docs(team_docs: DataFrame) -> DataFrame:
 
 
 def players_from_docs(team_docs: DataFrame) -> DataFrame:
-    return players(bronze.players(team_docs, dedupe=False))
+    """Silver players, with copies of a landed file as copies of its rows.
+
+    A document lists a player once, for the smallest ``club_id`` on repeats.  They are removed
+    inside each document, so no row is sent anywhere for it.
+    """
+    names = ["player_id", "club_id", "player_name", "position", "date_of_birth", "nationality"]
+    listed = F.flatten(F.transform(F.coalesce("teams", F.array()), lambda team: F.transform(
+        F.coalesce(team["squad"], F.array()), lambda p: F.struct(*[value.alias(name) for name, value in zip(names, [
+            p["id"], team["id"], p["name"], p["position"], p["dateOfBirth"], p["nationality"]])]))))
+    landing = ["file_path", F.col("fetched_at").alias("ingestion_ts"), "competition_id"]
+    sorted_players = F.sort_array(F.filter(listed, lambda p: p["player_id"].isNotNull())).alias("players")
+    first = F.filter("players", lambda p, i: (i == 0) | (F.get("players", i - 1)["player_id"] != p["player_id"]))
+    return typed_players(team_docs.select(*landing, sorted_players).select(
+        "file_path", "ingestion_ts", "competition_id", F.inline(first)))
 
 
 def clubs_with_players(team_docs: DataFrame) -> DataFrame:
@@ -189,7 +209,7 @@ def silver_managers(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_players(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, hashed player candidates, one per landed file and player."""
-    return players_from_docs(read_feed(spark, root, "teams", bronze.PLAYER_FIELDS))
+    return players_from_docs(without_copies(read_feed(spark, root, "teams", bronze.PLAYER_FIELDS)))
 
 
 def silver_season(spark: SparkSession, root: str) -> DataFrame:
