@@ -29,12 +29,12 @@ def table_order() -> list:
 
 
 def _rows_of_files(rows: DataFrame, files: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the chosen files; ``files`` holds one small row per key, so Spark may
-    broadcast it once its measured size allows.  Keys match null-safely: a NULL season
-    is a group of its own."""
+    """Rows of the chosen files; ``files`` holds one small row per key and goes to every
+    task, so that the rows of all other files stay where they are.  Keys match null-safely:
+    a NULL season is a group of its own."""
     f = files.select(*[F.col(c).alias(f"_f_{c}") for c in [*keys, "file_path"]])
     cond = [rows[c].eqNullSafe(f[f"_f_{c}"]) for c in [*keys, "file_path"]]
-    return rows.join(f, cond, "left_semi")
+    return rows.join(F.broadcast(f), cond, "left_semi")
 
 
 def _numbered(rows: DataFrame, by: list[str], name: str) -> DataFrame:
@@ -158,9 +158,10 @@ def player_transfers(players: DataFrame) -> DataFrame:
 
 
 def _latest_team_docs(team_docs: DataFrame) -> DataFrame:
+    """The latest squad list of every competition: only these documents are sent anywhere."""
     files = team_docs.select("file_path", "competition_id", F.col("fetched_at").alias("ingestion_ts"))
     latest = latest_file_per(files, ["competition_id"])
-    return team_docs.join(latest, ["competition_id", "file_path"], "left_semi").dropDuplicates(["file_path"])
+    return team_docs.join(F.broadcast(latest), ["competition_id", "file_path"], "left_semi").dropDuplicates(["file_path"])
 
 
 def squad_profile(team_docs: DataFrame) -> DataFrame:
@@ -259,7 +260,7 @@ def tables_of_latest_files(standing_docs: DataFrame, keys: list[str]) -> DataFra
     latest = docs.groupBy(*keys).agg(F.max(F.struct("fetched_at", "file_path")).alias("_l")).select(
         *[F.col(k).alias(f"_{k}") for k in keys], F.col("_l.file_path").alias("_file"))
     same = [F.col("file_path") == F.col("_file"), *[F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]]
-    return silver.standings_from_docs(docs.join(latest, same, "left_semi").drop("season_id"))
+    return silver.standings_from_docs(docs.join(F.broadcast(latest), same, "left_semi").drop("season_id"))
 
 
 # -- queries over a folder of landed document tables --
