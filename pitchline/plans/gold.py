@@ -50,7 +50,12 @@ def dim_season(silver_season: DataFrame) -> DataFrame:
 
 
 def player_versions(silver_players: DataFrame) -> DataFrame:
-    """A version of a player for every change of a tracked attribute.
+    """A version of a player for every change of a tracked attribute."""
+    return scd2_versions(silver_players, "player_id", PLAYER_TRACKED, ["source", "record_hash"])
+
+
+def digested_player_versions(silver_players: DataFrame) -> DataFrame:
+    """The versions of :func:`player_versions` for rows whose digests are those of their values.
 
     Copies of a row never differ from it, so they open no version.  Digests, by far the longest
     values, are worked out again for the versions instead of being sent with every row.
@@ -251,7 +256,7 @@ class Gold:
             self.docs("teams", ["teams.id", "teams.squad.id"])))
 
     def dim_players(self) -> DataFrame:
-        return self._get("players", lambda: dim_players(self.silver_players()))
+        return self._get("players", lambda: numbered_players(digested_player_versions(self.silver_players())))
 
     def dim_managers(self) -> DataFrame:
         return self._get("managers", lambda: dim_managers(self.silver_managers()))

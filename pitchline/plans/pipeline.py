@@ -189,7 +189,7 @@ def refresh_gold(wh: Warehouse, build_ts: dt.datetime | None = None) -> None:
             wh.publish(_rebuilt(wh, name, key, keys, build(read_layer(wh, source).join(keys, key, "left_semi"))), name)
         rows, keys = read_layer(wh, "silver_players"), touched("silver_players", "player_id")
         # The first versions are those of all players.
-        versions = gold.player_versions(rows.join(keys, "player_id", "left_semi") if wh.has("player_versions") else rows)
+        versions = gold.digested_player_versions(rows.join(keys, "player_id", "left_semi") if wh.has("player_versions") else rows)
         wh.publish(_rebuilt(wh, "player_versions", "player_id", keys, versions), "player_versions")
         wh.publish(gold.numbered_players(wh.read("player_versions")), "dim_players_scd2", cluster_by="player_id")
         # A club's new file can close the version of anyone who ever managed the club.

@@ -15,5 +15,5 @@ def test_players_are_not_sent_to_find_repeats(spark, tiny):
 
 
 def test_digests_are_not_sent_with_player_rows(spark, tiny):
-    plan = gold.player_versions(gold.Gold(spark, tiny).silver_players())._jdf.queryExecution().optimizedPlan().toString()
+    plan = gold.digested_player_versions(gold.Gold(spark, tiny).silver_players())._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("sha2(") == 1 and "sha2(" in plan.splitlines()[0]
