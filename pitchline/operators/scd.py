@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.operators.relational import any_changed, with_neighbours
+from pitchline.session import scratch_path
 
 
 def scd1_fold(rows: DataFrame, key: str, attrs: Sequence[str], ts: str = "ingestion_ts",
@@ -86,6 +87,43 @@ def scd2_versions(rows: DataFrame, key: str, tracked: Sequence[str], carry: Sequ
         F.col("valid_to").isNull().alias("is_current"), F.coalesce("valid_to", ts).alias("ingestion_ts"))
 
 
+def scd2_versions_of_spans(rows: DataFrame, batches: DataFrame, key: str, tracked: Sequence[str], source: str,
+                           ts: str = "ingestion_ts", batch: str = "file_path") -> DataFrame:
+    """The versions of :func:`scd2_versions` for keys that nothing from outside closes.
+
+    Most rows repeat the values of the key's row before.  Each task therefore sums its rows up
+    to the span of time in which a key has the same values, and only spans are sent.  Where
+    the spans of a key lie apart, each is a version.  Keys whose spans touch, because earlier
+    values came back, are compared row by row.
+
+    ``batches`` has the ``source``, time and id of every batch.  It tells which batch opened a
+    span; where a source has several of one time, the key is compared row by row as well.
+    """
+    spark = rows.sparkSession
+    spans = rows.groupBy(key, *tracked, source).agg(F.min(ts).alias("_from"), F.max(ts).alias("_to"))
+    named = batches.groupBy(F.col(source).alias("_source"), F.col(ts).alias("_at")).agg(
+        F.min(batch).alias("_batch"), F.max(batch).alias("_other"))
+    opened = spans.join(named, F.col(source).eqNullSafe(F.col("_source")) & (F.col("_from") == F.col("_at")), "left")
+    values = opened.groupBy(key, *tracked).agg(
+        F.min(F.struct("_from", "_batch")).alias("_open"), F.max("_to").alias("_to"),
+        F.max(F.coalesce(F.col("_batch") != F.col("_other"), F.lit(True))).alias("_unclear"))
+    order = Window.partitionBy(key).orderBy("_open")
+    touches = F.col("_open._from") <= F.max("_to").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    path, mixed_path = scratch_path(spark, "spans"), scratch_path(spark, "mixed-spans")
+    (values.withColumns({"valid_to": F.lead("_open._from").over(order), "_mixed": F.col("_unclear") | F.coalesce(touches, F.lit(False))})
+     .withColumn("_mixed", F.max("_mixed").over(Window.partitionBy(key))).write.parquet(path))
+    versions = spark.read.parquet(path)
+    # Written on their own, so that Spark knows how few they are before it joins them.
+    versions.where("_mixed").select(key).distinct().write.parquet(mixed_path)
+    apart = versions.where("not _mixed").select(
+        key, *tracked, F.col("_open._from").alias("valid_from"), "valid_to", F.col("_open._batch").alias("_open_batch"),
+        F.col("valid_to").isNull().alias("is_current"), F.coalesce("valid_to", "_open._from").alias("ingestion_ts"))
+    mixed = rows.select(key, ts, batch, *tracked).join(spark.read.parquet(mixed_path), key, "left_semi")
+    found = scratch_path(spark, "versions")
+    apart.unionByName(scd2_versions(mixed, key, tracked, [], ts, batch)).write.parquet(found)
+    return spark.read.parquet(found)
+
+
 def next_batch_of_group(rows: DataFrame, group: str, ts: str = "ingestion_ts", batch: str = "file_path") -> DataFrame:
     """For each (group, batch) present, the group's next batch time and id (NULL if last)."""
     present = rows.where(F.col(group).isNotNull()).select(group, ts, batch).distinct()

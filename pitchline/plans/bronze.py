@@ -106,6 +106,25 @@ def players(team_docs: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
+def players_with_repeats(team_docs: DataFrame) -> DataFrame:
+    """The rows of :func:`players` for documents without copies, and whether each is ``repeated``:
+    the document lists the player before, for a smaller ``club_id``.
+
+    A document is sorted on its own, so no row is sent anywhere to find repeats.
+    """
+    listed = F.flatten(F.transform(F.coalesce("teams", F.array()), lambda team: F.transform(
+        F.coalesce(team["squad"], F.array()), lambda p: F.struct(
+            p["id"].alias("player_id"), team["id"].alias("club_id"), p["name"].alias("player_name"),
+            p["position"].alias("position"), p["dateOfBirth"].alias("date_of_birth"),
+            p["nationality"].alias("nationality"), team["name"].alias("club_name")))))
+    flagged = F.transform("players", lambda p, i: F.struct(p.alias("p"), (
+        (i > 0) & F.get("players", i - 1)["player_id"].eqNullSafe(p["player_id"])).alias("repeated")))
+    files = _files(team_docs, F.sort_array(listed).alias("players"), dedupe=False)
+    return files.select("file_path", "ingestion_ts", "competition_id", F.inline(flagged)).select(
+        "file_path", "ingestion_ts", "competition_id", "p.club_id", "p.club_name", "p.player_id", "p.player_name",
+        "p.position", "p.date_of_birth", "p.nationality", "repeated")
+
+
 def season(team_docs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per team document: season id, competition name, year text, dates, winner."""
     files = _files(team_docs, "filters", "competition", "season", dedupe=dedupe)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from pitchline.operators import (
     changed_columns,
-    latest_per_key,
     scd1_fold,
     scd2_versions,
+    scd2_versions_of_spans,
     with_nearest_mark,
     with_sequence_number,
 )
@@ -54,15 +54,22 @@ def player_versions(silver_players: DataFrame) -> DataFrame:
     return scd2_versions(silver_players, "player_id", PLAYER_TRACKED, ["source", "record_hash"])
 
 
-def digested_player_versions(silver_players: DataFrame) -> DataFrame:
+def changes_of_players(silver_players: DataFrame, files: DataFrame | None = None,
+                       tracked: list[str] = PLAYER_TRACKED) -> DataFrame:
+    """The versions of players without source and digest, one for every change of ``tracked``
+    values.  ``files`` has the landed files, which are looked up in the rows if not given."""
+    files = silver_players if files is None else files
+    return scd2_versions_of_spans(silver_players, files.select("competition_id", "ingestion_ts", "file_path"),
+                                  "player_id", tracked, "competition_id")
+
+
+def digested_player_versions(silver_players: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """The versions of :func:`player_versions` for rows whose digests are those of their values.
 
     Copies of a row never differ from it, so they open no version.  Digests, by far the longest
     values, are worked out again for the versions instead of being sent with every row.
     """
-    rows = silver_players.select("player_id", "ingestion_ts", "file_path", *PLAYER_TRACKED)
-    versions = scd2_versions(rows, "player_id", PLAYER_TRACKED, [])
-    return versions.withColumns({"source": F.lit("teams"), "record_hash": silver.player_hash()})
+    return changes_of_players(silver_players, files).withColumns({"source": F.lit("teams"), "record_hash": silver.player_hash()})
 
 
 def numbered_players(versions: DataFrame, sk_offset: int = 0) -> DataFrame:
@@ -147,15 +154,9 @@ def fact_standings(silver_standings: DataFrame, players: DataFrame, managers: Da
     )
 
 
-def current_players(silver_players: DataFrame) -> DataFrame:
-    """Each player's current version without its surrogate key.
-
-    Player versions are never closed from outside, so the current version carries the
-    tracked values of the player's latest squad row: a latest-row pick, which Spark
-    reduces map-side before the shuffle.
-    """
-    latest = latest_per_key(silver_players, ["player_id"], ["ingestion_ts", "file_path"])
-    return latest.select("player_id", *PLAYER_TRACKED, F.lit(True).alias("is_current"))
+def current_players(silver_players: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Each player's current version without its surrogate key."""
+    return changes_of_players(silver_players, files).where("is_current").select("player_id", *PLAYER_TRACKED, "is_current")
 
 
 def scorer_lines(silver_scorers: DataFrame, scorer_files: DataFrame, players: DataFrame) -> DataFrame:
@@ -225,7 +226,8 @@ class Gold:
             silver.season_from_docs(self.docs("teams", bronze.SEASON_FIELDS), dedupe=False)))
 
     def current_players(self) -> DataFrame:
-        return self._get("current_players", lambda: current_players(self.silver_players()))
+        return self._get("current_players", lambda: current_players(
+            self.silver_players(), files_of(self.docs("teams", []))))
 
     def scorer_lines(self) -> DataFrame:
         """The scorer fact's rows without surrogate key and build time."""
@@ -241,9 +243,9 @@ class Gold:
 
     def listed_players(self) -> DataFrame:
         """The ids of all players.  Each has a current version: nothing from outside closes one."""
-        return self._get("listed_players", lambda: bronze.players(
-            self.docs("teams", ["teams.id", "teams.name", "teams.squad"]), dedupe=False)
-            .where("player_id is not null").select("player_id").distinct().withColumn("is_current", F.lit(True)))
+        ids = F.flatten(F.transform("teams", lambda team: F.transform(F.coalesce(team["squad"], F.array()), lambda p: p["id"])))
+        return self._get("listed_players", lambda: self.docs("teams", ["teams.squad.id"]).select(F.explode(ids).alias("player_id"))
+                         .where("player_id is not null").distinct().withColumn("is_current", F.lit(True)))
 
     def club_snapshots(self) -> DataFrame:
         """Standings snapshots of clubs that have players: the fact's rows without the
@@ -256,7 +258,8 @@ class Gold:
             self.docs("teams", ["teams.id", "teams.squad.id"])))
 
     def dim_players(self) -> DataFrame:
-        return self._get("players", lambda: numbered_players(digested_player_versions(self.silver_players())))
+        return self._get("players", lambda: numbered_players(
+            digested_player_versions(self.silver_players(), files_of(self.docs("teams", [])))))
 
     def dim_managers(self) -> DataFrame:
         return self._get("managers", lambda: dim_managers(self.silver_managers()))

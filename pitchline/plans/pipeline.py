@@ -44,7 +44,7 @@ BRONZE_TABLES = {
 SILVER_TABLES = {
     "silver_clubs": ("bronze_clubs", silver.clubs),
     "silver_managers": ("bronze_managers", silver.managers),
-    "silver_players": ("bronze_players", silver.players),
+    "silver_players": ("bronze_players", silver.first_listed_players),
     "silver_season": ("bronze_season", silver.season),
     "silver_standings": ("bronze_standings", silver.standings),
     "silver_scorers": ("bronze_scorers", silver.scorers),
@@ -65,7 +65,7 @@ def _extract(feed: str, docs: DataFrame) -> dict[str, DataFrame]:
     """The bronze tables of documents without copies."""
     if feed == "teams":
         return {"bronze_clubs": bronze.clubs(docs, dedupe=False), "bronze_managers": bronze.managers(docs, dedupe=False),
-                "bronze_players": bronze.players(docs, dedupe=False), "bronze_season": bronze.season(docs, dedupe=False)}
+                "bronze_players": bronze.players_with_repeats(docs), "bronze_season": bronze.season(docs, dedupe=False)}
     if feed == "standings":
         return {"bronze_standings": bronze.standings(docs, dedupe=False)}
     return {"bronze_scorers": bronze.scorers(docs, with_index=True, dedupe=False)}
@@ -141,7 +141,8 @@ def has_rows(wh: Warehouse, name: str) -> bool:
 
 def read_layer(wh: Warehouse, name: str, loads: Iterable[str] | None = None) -> DataFrame:
     """A bronze or silver table, or only some loads of it."""
-    return read_weeks(wh, name, registered(wh, _feed_of(name))) if loads is None else wh.read_loads(name, loads)
+    rows = read_weeks(wh, name, registered(wh, _feed_of(name))) if loads is None else wh.read_loads(name, loads)
+    return rows.withColumn("record_hash", silver.player_hash()) if name == "silver_players" else rows.drop("repeated")
 
 
 def merge_bronze(wh: Warehouse) -> DataFrame:
@@ -153,10 +154,15 @@ def merge_bronze(wh: Warehouse) -> DataFrame:
 
 
 def refresh_silver(wh: Warehouse) -> None:
-    """Clean the loads that silver doesn't have yet."""
+    """Clean the loads that silver doesn't have yet.
+
+    The digests of players would take most of the space on disk.  They follow from the other
+    columns, so they are left out there and come back when the table is read.
+    """
     for name, (source, clean) in SILVER_TABLES.items():
         for load in sorted({*registered(wh, _feed_of(name))} - {*wh.loads(name)}):
-            wh.write_load(clean(wh.read_loads(source, [load])), name, load, in_place=True)
+            rows = clean(wh.read_loads(source, [load]))
+            wh.write_load(rows.drop("record_hash") if name == "silver_players" else rows, name, load, in_place=True)
 
 
 def _rebuilt(wh: Warehouse, name: str, key: str, touched: DataFrame, new: DataFrame) -> DataFrame:
@@ -189,7 +195,8 @@ def refresh_gold(wh: Warehouse, build_ts: dt.datetime | None = None) -> None:
             wh.publish(_rebuilt(wh, name, key, keys, build(read_layer(wh, source).join(keys, key, "left_semi"))), name)
         rows, keys = read_layer(wh, "silver_players"), touched("silver_players", "player_id")
         # The first versions are those of all players.
-        versions = gold.digested_player_versions(rows.join(keys, "player_id", "left_semi") if wh.has("player_versions") else rows)
+        versions = gold.digested_player_versions(rows.join(keys, "player_id", "left_semi") if wh.has("player_versions") else rows,
+                                                 wh.read_loads(REGISTRY, registered(wh, "teams")))
         wh.publish(_rebuilt(wh, "player_versions", "player_id", keys, versions), "player_versions")
         wh.publish(gold.numbered_players(wh.read("player_versions")), "dim_players_scd2", cluster_by="player_id")
         # A club's new file can close the version of anyone who ever managed the club.

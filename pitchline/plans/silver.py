@@ -70,6 +70,11 @@ def players(bronze_players: DataFrame) -> DataFrame:
     return typed_players(earliest_per_key(named, ["file_path", "player_id"], ["club_id"]))
 
 
+def first_listed_players(bronze_players: DataFrame) -> DataFrame:
+    """The rows of :func:`players` where bronze tells which of them are ``repeated``."""
+    return typed_players(bronze_players.where("player_id is not null and not repeated"))
+
+
 def typed_players(one: DataFrame) -> DataFrame:
     """Clean and hash bronze rows that list a player once per file."""
     typed = one.select(
