@@ -17,7 +17,7 @@ from pitchline.operators import (
     with_neighbours,
 )
 from pitchline.plans import bronze, silver
-from pitchline.plans.gold import PLAYER_TRACKED, Gold, latest_file_per
+from pitchline.plans.gold import PLAYER_TRACKED, Gold, changes_of_players, files_of, latest_file_per
 
 ORDER = ["ingestion_ts", "file_path"]
 
@@ -148,13 +148,18 @@ def manager_spell_record(fact: DataFrame, managers: DataFrame) -> DataFrame:
     ).withColumn("win_rate_percent", percent(F.col("wins"), F.col("games")))
 
 
-def player_transfers(players: DataFrame) -> DataFrame:
+def _player_changes(players: DataFrame, files: DataFrame | None, tracked: list[str]) -> DataFrame:
+    """Player rows that differ from the player's previous listing, with its ``prev_`` values."""
+    order = Window.partitionBy("player_id").orderBy("valid_from", "_open_batch")
+    return changes_of_players(players, files, tracked).withColumns({
+        "_number": F.row_number().over(order), **{f"prev_{c}": F.lag(c).over(order) for c in tracked}}).where("_number > 1")
+
+
+def player_transfers(players: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Every club change of every player across successive squad lists."""
-    rows = players.select("player_id", "file_path", "ingestion_ts", "club_id")
-    nb = with_neighbours(rows, ["player_id"], ORDER, previous=["club_id"])
-    return (nb.where(~F.col("_first") & ~F.col("prev_club_id").eqNullSafe(F.col("club_id")))
-            .select("player_id", "file_path", F.col("ingestion_ts").alias("moved_at"),
-                    F.col("prev_club_id").alias("from_club_id"), F.col("club_id").alias("to_club_id")))
+    return _player_changes(players, files, ["club_id"]).select(
+        "player_id", F.col("_open_batch").alias("file_path"), F.col("valid_from").alias("moved_at"),
+        F.col("prev_club_id").alias("from_club_id"), F.col("club_id").alias("to_club_id"))
 
 
 def _latest_team_docs(team_docs: DataFrame) -> DataFrame:
@@ -212,15 +217,12 @@ def first_seen_players(bronze_players: DataFrame) -> DataFrame:
     return first.select("player_id", F.col("ingestion_ts").alias("first_seen_at"), "competition_id", "club_id")
 
 
-def changed_players_between_fetches(players: DataFrame) -> DataFrame:
+def changed_players_between_fetches(players: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Player rows that differ from the player's previous squad listing, with the columns."""
-    rows = players.select("player_id", "file_path", "ingestion_ts", *PLAYER_TRACKED)
-    nb = with_neighbours(rows, ["player_id"], ORDER, previous=PLAYER_TRACKED)
     prev = {c: F.col(f"prev_{c}") for c in PLAYER_TRACKED}
-    staged = nb.select(
-        "player_id", "file_path", F.col("ingestion_ts").alias("changed_at"), "_first",
+    return _player_changes(players, files, PLAYER_TRACKED).select(
+        "player_id", F.col("_open_batch").alias("file_path"), F.col("valid_from").alias("changed_at"),
         changed_columns(prev, {c: F.col(c) for c in PLAYER_TRACKED}).alias("changed_columns"))
-    return staged.where(~F.col("_first") & (F.size("changed_columns") > 0)).drop("_first")
 
 
 def approx_distinct_players(team_docs: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -314,7 +316,8 @@ def manager_spell_record_query(spark: SparkSession, root: str) -> DataFrame:
 
 def player_transfers_query(spark: SparkSession, root: str) -> DataFrame:
     """Club changes seen in successive squad lists."""
-    return player_transfers(Gold(spark, root).silver_players())
+    g = Gold(spark, root)
+    return player_transfers(g.silver_players(), files_of(g.docs("teams", [])))
 
 
 def squad_profile_query(spark: SparkSession, root: str) -> DataFrame:
@@ -339,7 +342,8 @@ def first_seen_players_query(spark: SparkSession, root: str) -> DataFrame:
 
 def changed_players_between_fetches_query(spark: SparkSession, root: str) -> DataFrame:
     """Player attribute changes between consecutive squad listings."""
-    return changed_players_between_fetches(Gold(spark, root).silver_players())
+    g = Gold(spark, root)
+    return changed_players_between_fetches(g.silver_players(), files_of(g.docs("teams", [])))
 
 
 def approx_distinct_players_query(spark: SparkSession, root: str) -> DataFrame:
