@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pitchline import schemas
 from pitchline.session import ensure_utc
 
+DOCUMENTS_AT_ONCE = 256
+
 
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
@@ -24,9 +26,11 @@ def read_feed(spark: SparkSession, root: str, feed: str, fields: list[str] | Non
     ``fields`` (dotted paths) narrows the declared schema so that only those nested
     columns are read; the landing columns are always included.  The warehouse is
     defined in UTC (batch dates, day arithmetic), so reading a feed pins the session
-    time zone to UTC.
+    time zone to UTC.  It also makes Parquet batches smaller: a document can hold hundreds of
+    players, and a task keeps a whole batch of documents in memory.
     """
     ensure_utc(spark)
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", DOCUMENTS_AT_ONCE)
     table, schema = schemas.FEEDS[feed]
     if fields is not None:
         schema = schemas.prune(schema, [name for name, _ in schemas.LANDING_FIELDS] + list(fields))
