@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchline.plans import gold, pipeline
 from pitchline.plans.gold import Gold
@@ -47,3 +48,12 @@ def test_landed_json_reaches_gold(spark, tiny, tmp_path):
     rows = Warehouse(spark, path).read("fact_standings").drop("updated_at")
     expected = gold.fact_standings_query(spark, tiny).drop("updated_at")
     assert sorted(map(str, rows.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_lists_that_come_back_every_week_take_little_space(spark, tmp_path):
+    wh, sizes = Warehouse(spark, str(tmp_path)), []
+    for weeks in (1, 20):
+        listed = spark.range(weeks * 20_000, numPartitions=1).select(F.xxhash64(F.col("id") % 20_000).alias("player_id"))
+        wh.write_load(listed, "lists", str(weeks), in_place=True)
+        sizes.append(wh.size(f"{wh.path('lists')}/load={weeks}"))
+    assert sizes[1] < 1.5 * sizes[0]
