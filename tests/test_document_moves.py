@@ -53,3 +53,10 @@ def test_stream_takes_paths_as_they_are(spark, tiny, tmp_path):
     streaming.jobs._load_landed(wh, str(tmp_path / "week \\[1\\] \\*" / "team_docs"), "teams", "t", None)
     files = read_feed(spark, tiny, "teams", []).select("file_path").distinct().count()
     assert pipeline.read_layer(wh, "bronze_season").count() == files
+
+
+def test_parsed_json_is_kept_like_warehouse_tables(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(pipeline, "scratch_path", lambda spark, name: str(tmp_path / name))
+    _load_json(spark, tiny, str(tmp_path / "warehouse"))
+    files = [*(tmp_path / "parsed-teams").glob("*.parquet")]
+    assert files and all(file.name.endswith(".zstd.parquet") for file in files)
