@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 from pitchline.plans import pipeline
+from pitchline.session import checkpoint_root
 from pitchline.sources import Warehouse
 
 
@@ -52,3 +54,14 @@ def test_damaged_lines_are_kept_once_and_changes_reported(spark, tmp_path):
     land(landing, "2025-03-02.json", [document("c"), cut])
     pipeline.load_json(wh, str(landing))
     assert state(wh) == (sorted([*bronze, ("c", 1, 7, 9)]), report | {("2025-03-02", "malformed", None): 1})
+
+
+def test_parsed_copies_go_once_they_are_loaded(spark, tmp_path):
+    landing, wh = tmp_path / "landing", Warehouse(spark, str(tmp_path / "warehouse"))
+    landing.mkdir()
+    land(landing, "2025-03-01.json", [document("a")])
+    shared = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = {*shared.glob("parsed-*")}
+    pipeline.load_json(wh, str(landing))
+    assert {*shared.glob("parsed-*")} == before
+    assert state(wh)[0] == [("a", 1, 7, 9)]
