@@ -229,10 +229,18 @@ class Gold:
         return self._get("current_players", lambda: current_players(
             self.silver_players(), files_of(self.docs("teams", []))))
 
+    def of_scorers(self, rows: DataFrame) -> DataFrame:
+        """The rows of players in the latest scorer lists.
+
+        These lists name few of all players.  Their ids go to every task, so that nothing is sent
+        or kept for the others.
+        """
+        return rows.join(F.broadcast(self.latest_scorers().select("player_id").distinct()), "player_id", "left_semi")
+
     def scorer_lines(self) -> DataFrame:
         """The scorer fact's rows without surrogate key and build time."""
         return self._get("scorer_lines", lambda: scorer_lines(
-            self.latest_scorers(), files_of(self.docs("scorers", [])), self.listed_players()))
+            self.latest_scorers(), files_of(self.docs("scorers", [])), self.listed_scorers()))
 
     def latest_scorers(self) -> DataFrame:
         """Silver scorers of each competition's latest list, chosen before lists are flattened."""
@@ -241,11 +249,13 @@ class Gold:
         return self._get("latest_scorers", lambda: silver.scorers_from_docs(
             docs.join(F.broadcast(latest), ["competition_id", "file_path"], "left_semi")))
 
-    def listed_players(self) -> DataFrame:
-        """The ids of all players.  Each has a current version: nothing from outside closes one."""
+    def listed_scorers(self) -> DataFrame:
+        """The ids of the latest scorers that are in any squad.  Each has a current version: nothing
+        from outside closes one."""
         ids = F.flatten(F.transform("teams", lambda team: F.transform(F.coalesce(team["squad"], F.array()), lambda p: p["id"])))
-        return self._get("listed_players", lambda: self.docs("teams", ["teams.squad.id"]).select(F.explode(ids).alias("player_id"))
-                         .where("player_id is not null").distinct().withColumn("is_current", F.lit(True)))
+        return self._get("listed_scorers", lambda: self.of_scorers(
+            self.docs("teams", ["teams.squad.id"]).select(F.explode(ids).alias("player_id")))
+            .distinct().withColumn("is_current", F.lit(True)))
 
     def club_snapshots(self) -> DataFrame:
         """Standings snapshots of clubs that have players: the fact's rows without the

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pitchline.plans import reports
+from pitchline.plans.gold import Gold
 
 
 def _plan(df):
@@ -20,3 +21,13 @@ def test_latest_lists_are_found_without_sending_the_others(spark, tiny, report):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def _ids(rows):
+    return {r.player_id for r in rows.select("player_id").collect()}
+
+
+def test_players_are_looked_up_for_the_latest_scorers_only(spark, tiny):
+    gold = Gold(spark, tiny)
+    wanted = _ids(gold.latest_scorers()) & _ids(gold.silver_players())
+    assert _ids(gold.listed_scorers()) == wanted != _ids(gold.silver_players())
