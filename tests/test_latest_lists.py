@@ -31,3 +31,9 @@ def test_players_are_looked_up_for_the_latest_scorers_only(spark, tiny):
     gold = Gold(spark, tiny)
     wanted = _ids(gold.latest_scorers()) & _ids(gold.silver_players())
     assert _ids(gold.listed_scorers()) == wanted != _ids(gold.silver_players())
+
+
+def test_versions_are_worked_out_for_the_latest_scorers_only(spark, tiny):
+    gold = Gold(spark, tiny)
+    wanted = _ids(gold.latest_scorers()) & _ids(gold.silver_players())
+    assert _ids(gold.current_scorers()) == wanted != _ids(gold.silver_players())
